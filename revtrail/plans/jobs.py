@@ -15,7 +15,7 @@ from revtrail.operators import aggregates as agg
 from revtrail.operators.preview import preview
 from revtrail.operators.ranges import check_range
 from revtrail.operators.snapshot import snapshot_as_of
-from revtrail.operators.timeindex import scan_time_index, write_time_index
+from revtrail.operators.timeindex import read_time_index, scan_time_index, write_time_index
 from revtrail.plans.history import open_history
 from revtrail.sinks.reports import (
     count_lines,
@@ -151,11 +151,53 @@ def preview_job(
 
 
 def build_time_index_job(
-    spark: SparkSession, history_path: str, index_path: str, report_path: str, raw_feed: bool = True
+    spark: SparkSession,
+    feed_path: str,
+    index_path: str,
+    report_path: str,
+    ingested_before: str | None = None,
 ) -> dict:
-    """Write the lossless day-partitioned index of the history and its listing report."""
-    revs = open_history(spark, history_path, raw_feed)
-    write_time_index(revs, index_path)
-    idx = spark.read.parquet(index_path)
-    write_report(index_lines(idx), report_path)
+    """Write the lossless day-partitioned index of the clean history and its listing report.
+
+    The index records which deliveries it reflects, so ``refresh_time_index``
+    can later bring it up to date incrementally.
+    """
+    from revtrail.plans.refresh import build_indexed_history
+
+    feed = read_revision_feed(spark, feed_path)
+    build_indexed_history(spark, feed, index_path, ingested_before)
+    write_report(index_lines(read_time_index(spark, index_path)), report_path)
     return {"index": index_path, "report": report_path}
+
+
+def import_revision_cells_job(spark: SparkSession, cells_path: str, out_dir: str) -> dict:
+    """Decode a revision-cell export into a revision table; quarantine undecodable keys."""
+    from revtrail.operators.cells import cell_key_quarantine, decode_revisions
+    from revtrail.sources.cells import read_cells
+
+    cells = read_cells(spark, cells_path)
+    result = write_table(decode_revisions(cells), f"{out_dir}/result")
+    quarantine = write_table(cell_key_quarantine(cells), f"{out_dir}/quarantine")
+    return {"result": result, "quarantine": quarantine}
+
+
+def import_index_cells_job(spark: SparkSession, cells_path: str, out_dir: str) -> dict:
+    """Reassemble a legacy index from its cells into a day-partitioned index and a listing."""
+    from revtrail.operators.cells import index_entry_quarantine, list_index_entries
+    from revtrail.sources.cells import read_cells
+
+    cells = read_cells(spark, cells_path)
+    index = write_time_index(list_index_entries(cells), f"{out_dir}/index")
+    quarantine = write_table(index_entry_quarantine(cells), f"{out_dir}/quarantine")
+    report = write_report(index_lines(spark.read.parquet(index)), f"{out_dir}/report")
+    return {"index": index, "quarantine": quarantine, "report": report}
+
+
+def delete_orphan_article_cells_job(spark: SparkSession, cells_path: str, out_dir: str) -> dict:
+    """Remove the article cells of index keys that lack a revision cell; write to a new place."""
+    from revtrail.operators.cells import delete_cells, orphan_article_cells
+    from revtrail.sources.cells import read_cells
+
+    cells = read_cells(spark, cells_path)
+    result = write_table(delete_cells(cells, orphan_article_cells(cells)), f"{out_dir}/result")
+    return {"result": result}

@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.operators import aggregates as agg
+from revtrail.operators import cells as cellops
 from revtrail.operators import timeindex as tix
-from revtrail.operators.snapshot import snapshot_as_of, snapshot_diff
+from revtrail.operators.snapshot import snapshot_as_of
+from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
 from revtrail.plans import jobs
+from revtrail.plans import refresh as _refresh
 from revtrail.plans.history import open_history
 from revtrail.sinks.reports import list_lines, snapshot_lines
+from revtrail.sources.cells import read_cells
 from revtrail.sources.feed import delivery_corrections as _delivery_corrections
 from revtrail.sources.feed import read_revision_feed
 from revtrail.sources.feed import revision_quarantine as _revision_quarantine
@@ -117,8 +121,8 @@ def snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_lines(snapshot_as_of(history(spark, tables_dir), INSTANT))
 
 
-def snapshot_diff_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshot_diff(history(spark, tables_dir), "2024-01-01T00:00:00Z", INSTANT)
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _snapshot_diff(history(spark, tables_dir), "2024-01-01T00:00:00Z", INSTANT)
 
 
 def unique_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +131,192 @@ def unique_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tix.index_collisions(history(spark, tables_dir))
+
+
+# --- time index ------------------------------------------------------------
+
+
+INDEX_START_STATE_BEFORE = "2024-01-01 00:00:00"
+CELL_WRITE_TIME = 1735689600000  # 2025-01-01T00:00:00Z in epoch millis
+
+
+def _built_index(spark: SparkSession, tables_dir: str) -> str:
+    folder = fresh_folder(spark, "time-index")
+    out = jobs.build_time_index_job(
+        spark, feed_path(tables_dir), f"{folder}/index", f"{folder}/report"
+    )
+    return out["index"]
+
+
+def build_time_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tix.read_time_index(spark, _built_index(spark, tables_dir))
+
+
+def refresh_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "refresh")
+    index_path = f"{folder}/index"
+    feed = read_revision_feed(spark, feed_path(tables_dir))
+    _refresh.build_indexed_history(spark, feed, index_path, INDEX_START_STATE_BEFORE)
+    _refresh.refresh_time_index(spark, feed, index_path, folder)
+    return tix.read_time_index(spark, index_path)
+
+
+def revisions_in_range_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index_path = _built_index(spark, tables_dir)
+    out = jobs.revisions_in_range_job(
+        spark, None, START, END, fresh_folder(spark, "q1-indexed"), index_path=index_path
+    )
+    return spark.read.parquet(out["result"])
+
+
+def revision_lists_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index_path = _built_index(spark, tables_dir)
+    out = jobs.revision_lists_job(
+        spark, None, START, END, fresh_folder(spark, "q2-indexed"), index_path=index_path
+    )
+    return spark.read.parquet(out["result"])
+
+
+def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index_path = _built_index(spark, tables_dir)
+    out = jobs.frequent_articles_job(
+        spark, None, START, END, MIN_COUNT, fresh_folder(spark, "q3-indexed"), index_path=index_path
+    )
+    return spark.read.parquet(out["result"])
+
+
+def top_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index_path = _built_index(spark, tables_dir)
+    out = jobs.top_articles_job(
+        spark, None, START, END, TOP_K, fresh_folder(spark, "q4-indexed"), index_path=index_path
+    )
+    return spark.read.parquet(out["result"]).orderBy("rank")
+
+
+def snapshot_as_of_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index_path = _built_index(spark, tables_dir)
+    out = jobs.snapshot_as_of_job(
+        spark, None, INSTANT, fresh_folder(spark, "q5-indexed"), index_path=index_path
+    )
+    return spark.read.parquet(out["result"])
+
+
+def index_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revtrail.operators.consistency import compare_answers
+
+    index_path = _built_index(spark, tables_dir)
+    base = history(spark, tables_dir)
+    pairs = [
+        (
+            "revisions_in_range",
+            agg.revisions_in_range(base, START, END),
+            agg.revisions_in_range(tix.scan_time_index(spark, index_path, START, END), START, END),
+        ),
+        (
+            "revision_lists",
+            agg.revision_lists(base, START, END),
+            agg.revision_lists(tix.scan_time_index(spark, index_path, START, END), START, END),
+        ),
+        (
+            "frequent_articles",
+            agg.frequent_articles(base, START, END, MIN_COUNT),
+            agg.frequent_articles(
+                tix.scan_time_index(spark, index_path, START, END), START, END, MIN_COUNT
+            ),
+        ),
+        (
+            "top_articles",
+            agg.top_articles(base, START, END, TOP_K),
+            agg.top_articles(tix.scan_time_index(spark, index_path, START, END), START, END, TOP_K),
+        ),
+        (
+            "snapshot_as_of",
+            snapshot_as_of(base, INSTANT),
+            snapshot_as_of(tix.scan_time_index(spark, index_path, None, INSTANT), INSTANT),
+        ),
+    ]
+    return compare_answers(pairs)
+
+
+# --- cell tables -------------------------------------------------------------
+
+
+def _revision_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_cells(spark, table_path(tables_dir, "revision_cells"))
+
+
+def _index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_cells(spark, table_path(tables_dir, "index_cells"))
+
+
+def cells_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.decode_revisions(_revision_cells(spark, tables_dir))
+
+
+def import_revision_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.import_revision_cells_job(
+        spark, table_path(tables_dir, "revision_cells"), fresh_folder(spark, "cells-import")
+    )
+    return spark.read.parquet(out["result"])
+
+
+def cell_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.cell_key_quarantine(_revision_cells(spark, tables_dir))
+
+
+def select_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.select_cells(_revision_cells(spark, tables_dir), ["WD:len", "WD:minor"])
+
+
+def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.latest_cells(
+        _revision_cells(spark, tables_dir), "WD", cellops.REVISION_QUALIFIERS
+    )
+
+
+def delete_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.delete_orphan_article_cells_job(
+        spark, table_path(tables_dir, "index_cells"), fresh_folder(spark, "cells-delete")
+    )
+    return spark.read.parquet(out["result"])
+
+
+def import_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.import_index_cells_job(
+        spark, table_path(tables_dir, "index_cells"), fresh_folder(spark, "index-import")
+    )
+    return tix.read_time_index(spark, out["index"])
+
+
+def index_entry_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.index_entry_quarantine(_index_cells(spark, tables_dir))
+
+
+def encode_snapshot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snap = snapshot_as_of(history(spark, tables_dir), INSTANT)
+    return cellops.encode_snapshot_cells(snap, CELL_WRITE_TIME)
+
+
+def encode_count_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = agg.revision_counts(history(spark, tables_dir), START, END)
+    return cellops.encode_count_cells(counts, CELL_WRITE_TIME)
+
+
+def encode_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cellops.encode_index_cells(history(spark, tables_dir), CELL_WRITE_TIME)
+
+
+def revisions_in_range_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agg.revisions_in_range(cells_history(spark, tables_dir), START, END)
+
+
+def revision_counts_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agg.revision_counts(cells_history(spark, tables_dir), START, END)
+
+
+def top_articles_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agg.top_articles(cells_history(spark, tables_dir), START, END, TOP_K)
+
+
+def snapshot_as_of_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_as_of(cells_history(spark, tables_dir), INSTANT)

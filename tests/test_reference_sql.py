@@ -7,31 +7,13 @@ from revtrail.plans.reference_sql import REFERENCE_SQL
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
-QUERIES = {
-    "load_revisions": runs.load_revisions,
-    "revisions_in_range_job": runs.revisions_in_range_job,
-    "revision_lists_job": runs.revision_lists_job,
-    "frequent_articles_job": runs.frequent_articles_job,
-    "top_articles_job": runs.top_articles_job,
-    "snapshot_as_of_job": runs.snapshot_as_of_job,
-    "preview_job": runs.preview_job,
-    "revision_counts": runs.revision_counts,
-    "highest_revision_in_range": runs.highest_revision_in_range,
-    "revision_lists_report": runs.revision_lists_report,
-    "snapshot_report": runs.snapshot_report,
-    "snapshot_diff": runs.snapshot_diff_default,
-    "unique_time_index": runs.unique_time_index,
-    "index_collisions": runs.index_collisions,
-    "revision_quarantine": runs.revision_quarantine,
-    "delivery_corrections": runs.delivery_corrections,
-}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n in REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, name, scale):
     folder = tables_dir(scale)
-    got = spark_rows(QUERIES[name](spark, folder))
+    got = spark_rows(getattr(runs, name)(spark, folder))
     want = duck_rows(duck(folder), REFERENCE_SQL[name])
     assert len(got) == len(want)
     assert got == want
