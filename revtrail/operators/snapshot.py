@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.operators.ranges import filter_before
@@ -39,48 +39,77 @@ def snapshot_diff(revs: DataFrame, instant_a: str, instant_b: str) -> DataFrame:
     )
 
 
+# Instants handled in one pass; more are answered in passes of this many.
+INSTANTS_PER_PASS = 1000
+
+
+def _ntz_literal(value) -> Column:
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def snapshots_at_instants(revs: DataFrame, instants: DataFrame) -> DataFrame:
     """Snapshots of every article at many instants at once.
 
-    ``instants`` has one column ``instant`` (TIMESTAMP_NTZ), a short list.
-    Rather than pairing every revision with every instant, each revision is
-    assigned to the first instant after it (its bucket), reduced to the
-    latest revision per (article, bucket), and carried forward per article
-    across the later instants.  The work before the carry is one pass over
-    the history; the carry touches at most one row per article and instant,
-    which is the size of the answer.
+    ``instants`` has one column ``instant`` (TIMESTAMP_NTZ).  Rather than
+    pairing every revision with every instant, each revision is assigned to
+    the first instant after it (its bucket), reduced to the latest revision
+    per (article, bucket), and carried forward per article across the later
+    instants.  The work before the carry is one pass over the history; the
+    carry touches at most one row per article and instant, which is the
+    size of the answer.  The distinct instants are a request list, counted
+    before they are read into the plan as a literal array; past
+    ``INSTANTS_PER_PASS`` they are answered in several passes.
     """
-    ordered = instants.select("instant").distinct().select(
-        "instant", F.row_number().over(Window.orderBy("instant")).alias("pos")
-    )
-    # The sorted instants as one array; its size is the (small) number of instants.
-    bounds = ordered.agg(F.sort_array(F.collect_list("instant")).alias("bounds"))
+    distinct = instants.select("instant").where(F.col("instant").isNotNull()).distinct()
+    if distinct.count() > INSTANTS_PER_PASS:
+        ranked = distinct.select(
+            "instant", (F.dense_rank().over(Window.orderBy("instant")) - 1).alias("_i")
+        )
+        n_passes = -(-distinct.count() // INSTANTS_PER_PASS)
+        parts = [
+            snapshots_at_instants(
+                revs,
+                ranked.where(
+                    F.floor(F.col("_i") / INSTANTS_PER_PASS) == F.lit(p)
+                ).select("instant"),
+            )
+            for p in range(n_passes)
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+    values = sorted(r[0] for r in distinct.collect())
+    if not values:
+        return revs.select(
+            F.lit(None).cast("timestamp_ntz").alias("instant"), "article_id", "revision_id", "ts"
+        ).limit(0)
+    bounds = F.array(*[_ntz_literal(v) for v in values])
+    n = len(values)
     bucketed = (
         revs.select("article_id", "revision_id", "ts")
-        .crossJoin(F.broadcast(bounds))
-        .withColumn(
-            "pos",
-            F.size(F.filter("bounds", lambda x: x <= F.col("ts"))) + F.lit(1),
-        )
-        .where(F.col("pos") <= F.size("bounds"))
-        .drop("bounds")
+        .withColumn("pos", F.size(F.filter(bounds, lambda x: x <= F.col("ts"))) + F.lit(1))
+        .where(F.col("pos") <= F.lit(n))
     )
     per_bucket = latest_per_key(bucketed, ["article_id", "pos"])
-    n_instants = ordered.agg(F.max("pos").alias("n"))
-    first = per_bucket.groupBy("article_id").agg(F.min("pos").alias("first_pos"))
-    grid = first.crossJoin(F.broadcast(n_instants)).select(
-        "article_id", F.explode(F.sequence("first_pos", "n")).alias("pos")
+    grid = (
+        per_bucket.groupBy("article_id")
+        .agg(F.min("pos").alias("first_pos"))
+        .select("article_id", F.explode(F.sequence("first_pos", F.lit(n))).alias("pos"))
     )
     carried = grid.join(per_bucket, ["article_id", "pos"], "left").withColumn(
         "latest",
-        F.last(F.struct("revision_id", "ts"), ignorenulls=True).over(
+        F.last(
+            F.when(F.col("revision_id").isNotNull(), F.struct("revision_id", "ts")),
+            ignorenulls=True,
+        ).over(
             Window.partitionBy("article_id")
             .orderBy("pos")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    return carried.join(F.broadcast(ordered), "pos").select(
-        "instant",
+    return carried.select(
+        F.element_at(bounds, F.col("pos")).alias("instant"),
         "article_id",
         F.col("latest.revision_id").alias("revision_id"),
         F.col("latest.ts").alias("ts"),

@@ -8,7 +8,10 @@ pruned scan, with no second copy of their logic.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import parse_utc_text, utc_day, utc_literal
@@ -46,23 +49,50 @@ def read_time_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIME_INDEX).parquet(path)
 
 
+# A range of at most this many days is read through a glob of its day folders,
+# so only those folders are listed; longer ranges list the index and prune.
+GLOB_DAYS_LIMIT = 400
+
+
+def _day_folders(index_path: str, first: _dt.date, last: _dt.date) -> str | None:
+    n_days = (last - first).days + 1
+    if n_days < 1 or n_days > GLOB_DAYS_LIMIT:
+        return None
+    days = ",".join((first + _dt.timedelta(days=i)).isoformat() for i in range(n_days))
+    return f"{index_path.rstrip('/')}/day={{{days}}}"
+
+
 def scan_time_index(
     spark: SparkSession, path: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """Index rows with start < ts < end, reading only the days that can hold them.
 
-    The day predicate is inclusive (a day holds times after its midnight)
-    and prunes partitions; the strict ts predicate then decides.  Either
-    bound may be omitted.
+    With both bounds, only the day folders between them are listed and read
+    (a day holds times after its midnight, so the day bounds are
+    inclusive); the strict ts predicate then decides.  With one bound the
+    day predicate prunes partitions after listing.  Either bound may be
+    omitted.
     """
-    df = read_time_index(spark, path)
-    if start is not None:
-        day0 = parse_utc_text(start, "start").date().isoformat()
-        df = df.where(F.col("day") >= F.lit(day0).cast("date"))
+    day0 = parse_utc_text(start, "start").date() if start is not None else None
+    day1 = parse_utc_text(end, "end").date() if end is not None else None
+    folders = _day_folders(path, day0, day1) if day0 and day1 else None
+    if folders is not None:
+        try:
+            df = spark.read.schema(TIME_INDEX).option("basePath", path).parquet(folders)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            # No day of the range holds a revision.
+            df = spark.createDataFrame([], TIME_INDEX)
+    elif day0 is not None and day1 is not None and day1 < day0:
+        df = spark.createDataFrame([], TIME_INDEX)
+    else:
+        df = read_time_index(spark, path)
+    if day0 is not None:
+        df = df.where(F.col("day") >= F.lit(day0.isoformat()).cast("date"))
         df = df.where(F.col("ts") > utc_literal(start, "start"))
-    if end is not None:
-        day1 = parse_utc_text(end, "end").date().isoformat()
-        df = df.where(F.col("day") <= F.lit(day1).cast("date"))
+    if day1 is not None:
+        df = df.where(F.col("day") <= F.lit(day1.isoformat()).cast("date"))
         df = df.where(F.col("ts") < utc_literal(end, "end"))
     return df
 

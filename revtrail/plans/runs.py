@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.operators import aggregates as agg
 from revtrail.operators import cells as cellops
+from revtrail.operators import requests as reqops
 from revtrail.operators import timeindex as tix
 from revtrail.operators.snapshot import snapshot_as_of
 from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
@@ -23,6 +24,7 @@ from revtrail.sources.cells import read_cells
 from revtrail.sources.feed import delivery_corrections as _delivery_corrections
 from revtrail.sources.feed import read_revision_feed
 from revtrail.sources.feed import revision_quarantine as _revision_quarantine
+from revtrail.sources.requests import read_requests
 from revtrail.workspace import fresh_folder
 
 # Default bindings of the range, count and instant parameters.
@@ -320,3 +322,56 @@ def top_articles_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_as_of_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_as_of(cells_history(spark, tables_dir), INSTANT)
+
+
+# --- submitted requests ------------------------------------------------------
+
+
+def _checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.validate_requests(read_requests(spark, table_path(tables_dir, "range_requests")))
+
+
+def validate_range_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checked_requests(spark, tables_dir)
+
+
+def revisions_in_range_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.revisions_in_range_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def revision_counts_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.revision_counts_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def revision_lists_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.revision_lists_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def frequent_articles_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.frequent_articles_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def top_articles_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.top_articles_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def snapshot_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.snapshot_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
+
+
+def preview_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reqops.preview_by_request(
+        history(spark, tables_dir), _checked_requests(spark, tables_dir)
+    )
