@@ -201,3 +201,28 @@ def delete_orphan_article_cells_job(spark: SparkSession, cells_path: str, out_di
     cells = read_cells(spark, cells_path)
     result = write_table(delete_cells(cells, orphan_article_cells(cells)), f"{out_dir}/result")
     return {"result": result}
+
+
+def apply_changes_job(spark: SparkSession, feed_path: str, changes_path: str, out_dir: str) -> dict:
+    """Merge the change table into the clean history and write it as a new version.
+
+    Replays are dropped and unknown kinds quarantined (written beside the
+    history); the history is written to ``out_dir``, never over its input.
+    """
+    from revtrail.operators.changes import apply_changes, revision_states
+    from revtrail.sources.changes import change_kind_quarantine, clean_changes, read_changes
+
+    changes = read_changes(spark, changes_path)
+    quarantine = write_table(change_kind_quarantine(changes), f"{out_dir}/quarantine")
+    states = revision_states(clean_changes(changes))
+    merged = apply_changes(open_history(spark, feed_path), states)
+    return {"history": write_table(merged, f"{out_dir}/history"), "quarantine": quarantine}
+
+
+def upsert_results_job(
+    spark: SparkSession, existing: DataFrame, updates: DataFrame, keys, out_dir: str
+) -> dict:
+    """Write the keyed merge of ``updates`` into ``existing`` to a new location."""
+    from revtrail.sinks.results import upsert_results
+
+    return {"result": write_table(upsert_results(existing, updates, keys), f"{out_dir}/result")}

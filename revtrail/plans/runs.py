@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.operators import aggregates as agg
 from revtrail.operators import cells as cellops
+from revtrail.operators import changes as chg
+from revtrail.operators import periods
+from revtrail.operators.chains import chain_roots
 from revtrail.operators import requests as reqops
 from revtrail.operators import timeindex as tix
 from revtrail.operators.snapshot import snapshot_as_of
@@ -25,6 +28,9 @@ from revtrail.sources.feed import delivery_corrections as _delivery_corrections
 from revtrail.sources.feed import read_revision_feed
 from revtrail.sources.feed import revision_quarantine as _revision_quarantine
 from revtrail.sources.requests import read_requests
+from revtrail.sources import changes as changesrc
+from revtrail.sources.feed import clean_history_with_parents
+from revtrail.sinks.results import upsert_results as _upsert_results
 from revtrail.workspace import fresh_folder
 
 # Default bindings of the range, count and instant parameters.
@@ -375,3 +381,63 @@ def preview_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reqops.preview_by_request(
         history(spark, tables_dir), _checked_requests(spark, tables_dir)
     )
+
+
+# --- the change stream as a table -------------------------------------------
+
+CHANGES_INSTANT = "2024-12-15T00:00:00Z"
+
+
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changesrc.read_changes(spark, table_path(tables_dir, "revision_changes"))
+
+
+def change_kind_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changesrc.change_kind_quarantine(_changes(spark, tables_dir))
+
+
+def apply_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.apply_changes_job(
+        spark, feed_path(tables_dir), table_path(tables_dir, "revision_changes"),
+        fresh_folder(spark, "history-with-changes"),
+    )
+    return spark.read.parquet(out["history"])
+
+
+def snapshot_as_of_with_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    states = chg.revision_states(changesrc.clean_changes(_changes(spark, tables_dir)))
+    merged = chg.apply_changes(history(spark, tables_dir), states)
+    return snapshot_as_of(merged, CHANGES_INSTANT)
+
+
+# --- per-period analytics, chains and merges ----------------------------------
+
+
+def revision_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.revision_counts_by_day(history(spark, tables_dir), START, END)
+
+
+def top_articles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.top_articles_by_month(history(spark, tables_dir), TOP_K)
+
+
+def snapshot_series_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    instants = periods.month_starts(spark, "2021-02-01T00:00:00Z", "2025-01-01T00:00:00Z")
+    return periods.snapshot_series(history(spark, tables_dir), instants)
+
+
+def revision_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_revision_feed(spark, feed_path(tables_dir))
+    return chain_roots(clean_history_with_parents(feed))
+
+
+def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = history(spark, tables_dir)
+    out = jobs.upsert_results_job(
+        spark,
+        agg.revision_counts(base, "2024-01-01T00:00:00Z", "2024-03-01T00:00:00Z"),
+        agg.revision_counts(base, "2024-02-01T00:00:00Z", END),
+        ["article_id"],
+        fresh_folder(spark, "upsert"),
+    )
+    return spark.read.parquet(out["result"])

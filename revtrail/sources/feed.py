@@ -30,6 +30,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("revision_id").agg(
         F.max_by("article_id", "ingested_at").alias("article_id"),
         F.max_by("ts", "ingested_at").alias("ts"),
+        F.max_by("parent_id", "ingested_at").alias("parent_id"),
     )
 
 
@@ -45,6 +46,15 @@ def clean_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def clean_history_with_parents(feed: DataFrame) -> DataFrame:
+    """The clean history with the parent link of each revision's latest delivery."""
+    return (
+        latest_deliveries(feed)
+        .where(F.col("article_id").isNotNull() & F.col("ts").isNotNull())
+        .select("revision_id", "article_id", "ts", "parent_id")
+    )
+
+
 def _delivery_rank() -> Column:
     w = Window.partitionBy("revision_id").orderBy(F.col("ingested_at").desc())
     return F.row_number().over(w)
