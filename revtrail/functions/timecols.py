@@ -85,3 +85,20 @@ def second_text(ts: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` text of a TIMESTAMP_NTZ column, cut to whole seconds."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.concat(F.translate(F.substring(col.cast("string"), 1, 19), " ", "T"), F.lit("Z"))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as the TIMESTAMP of the same instant (zone-free).
+
+    Event-time watermarks and windows need TIMESTAMP; going through epoch
+    microseconds keeps the conversion independent of the session zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """A TIMESTAMP as its UTC wall-clock TIMESTAMP_NTZ (zone-free)."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.expr(_EPOCH) + F.make_interval(
+        secs=(F.unix_micros(col).cast("decimal(24,6)") / F.lit(1000000))
+    )

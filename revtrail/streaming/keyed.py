@@ -1,0 +1,78 @@
+"""A keyed table kept up to date by micro-batches, exactly once, without rewriting it.
+
+Each micro-batch's rows go to their own folder, and only then is the batch
+recorded in a commit folder.  A batch whose commit exists is skipped when
+Structured Streaming replays it after a restart, and folders of batches
+that never committed are ignored, so a stop at any point neither loses nor
+duplicates rows.  Reading takes, per key, the row of the latest committed
+batch (a grouped ``max`` on (batch, row), combined map-side).  Nothing is
+ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """(batch_id, folder) of every committed batch, or None before the first commit."""
+    try:
+        return (
+            spark.read.schema("batch_id long, folder string")
+            .option("recursiveFileLookup", "true")
+            .json(f"{path}/commits")
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    commits = _committed(spark, path)
+    return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch of keyed rows and commit it; a committed batch is skipped."""
+    spark = df.sparkSession
+    if is_committed(spark, path, batch_id):
+        return
+    folder = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/data/{folder}")
+    spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(
+        1
+    ).write.json(f"{path}/commits/{batch_id:020d}")
+
+
+def batch_writer(path: str):
+    """A ``foreachBatch`` function that writes every micro-batch to the keyed table at ``path``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, batch_id, path)
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
+    """Per key, the row of the latest committed batch, with the given row schema."""
+    keys = list(keys)
+    commits = _committed(spark, path)
+    empty = spark.createDataFrame([], schema)
+    if commits is None:
+        return empty
+    # One short row per micro-batch: the list of committed folders.
+    folders = [r["folder"] for r in commits.select("folder").distinct().collect()]
+    if not folders:
+        return empty
+    rows = spark.read.schema(schema).parquet(*[f"{path}/data/{f}" for f in folders])
+    batch = F.regexp_extract(F.input_file_name(), r"batch-([0-9]+)-", 1).cast("long")
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.select(*keys, F.struct(batch.alias("_b"), *values).alias("_v")).groupBy(
+        *keys
+    ).agg(F.max("_v").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
