@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.operators import aggregates as agg
+from revtrail.operators import approx
 from revtrail.operators import cells as cellops
 from revtrail.operators import changes as chg
 from revtrail.operators import periods
@@ -441,3 +442,22 @@ def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         fresh_folder(spark, "upsert"),
     )
     return spark.read.parquet(out["result"])
+
+
+# --- approximate statistics ----------------------------------------------------
+
+
+def approx_active_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_articles(history(spark, tables_dir), START, END)
+
+
+def approx_active_articles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_articles_by_day(history(spark, tables_dir), START, END)
+
+
+def approx_top_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_articles(history(spark, tables_dir), START, END, TOP_K)
+
+
+def approx_revision_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_revision_count_quantiles(history(spark, tables_dir), START, END)
