@@ -4,14 +4,21 @@ The index keeps every revision, including revisions that share a time.
 Reading a range prunes to the days that can hold it, then applies the
 strict time bounds; the indexed queries are the base queries run over that
 pruned scan, with no second copy of their logic.
+
+Layout: ``<index>/day=D/gen=G/`` folders of Parquet files, plus a
+versioned manifest (``<index>/_manifest/vNNNNNNNN/``) naming the current
+generation of every day and the delivery bound the index reflects.  A
+write only ever adds folders and a new manifest version, which is the
+commit point; readers follow the newest manifest, so a refresh replaces
+the days it touches without deleting or rewriting anything else.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import parse_utc_text, utc_day, utc_literal
@@ -25,41 +32,104 @@ def index_rows(revs: DataFrame) -> DataFrame:
     return revs.select(*INDEX_COLUMNS, utc_day("ts").alias("day"))
 
 
-def write_time_index(revs: DataFrame, path: str) -> str:
-    """Write the lossless index of a history, partitioned by day.
+# The manifest folder of an index (hidden from Parquet readers by its underscore).
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "day date, gen string, ingested_before string"
+
+
+def new_generation() -> str:
+    """A fresh generation name; every write of day folders uses its own."""
+    return uuid.uuid4().hex[:16]
+
+
+def write_index_days(rows: DataFrame, path: str, gen: str) -> None:
+    """Add day folders ``day=D/gen=<gen>`` holding ``rows`` (ts, article_id, revision_id, day).
 
     Rows are range-partitioned on (day, ts, article_id, revision_id) so each
     task writes a contiguous run of days, sorted by time inside each file;
     a busy day is split across tasks instead of landing on one.  Sorted
     files give the Parquet min/max statistics a narrow range per row group.
+    Existing folders are never touched: the write only adds.
     """
-    rows = index_rows(revs)
     (
-        rows.repartitionByRange("day", *INDEX_COLUMNS)
+        rows.select(*INDEX_COLUMNS, "day")
+        .withColumn("gen", F.lit(gen))
+        .repartitionByRange("day", *INDEX_COLUMNS)
         .sortWithinPartitions("day", *INDEX_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy("day")
+        .write.mode("append")
+        .partitionBy("day", "gen")
         .parquet(path)
     )
+
+
+def write_manifest(
+    spark: SparkSession, path: str, version: int, days: DataFrame, ingested_before: str | None
+) -> None:
+    """Commit a manifest version: which generation holds each day, and the delivery bound."""
+    days.select(
+        "day", "gen", F.lit(ingested_before).cast("string").alias("ingested_before")
+    ).coalesce(1).write.json(f"{path.rstrip('/')}/{MANIFEST}/v{version:08d}")
+
+
+def latest_manifest(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """The newest committed manifest version and its rows (day, gen, ingested_before)."""
+    versions = (
+        spark.read.schema(MANIFEST_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .json(f"{path.rstrip('/')}/{MANIFEST}")
+        .withColumn("_v", F.regexp_extract(F.input_file_name(), r"/v([0-9]+)/", 1).cast("int"))
+    )
+    newest = versions.agg(F.max("_v")).first()[0]
+    if newest is None:
+        raise ValueError(f"{path} holds no committed time index")
+    return newest, versions.where(F.col("_v") == newest).drop("_v")
+
+
+def write_time_index(revs: DataFrame, path: str, ingested_before: str | None = None) -> str:
+    """Write the lossless index of a history at a new path, partitioned by day.
+
+    Every day folder gets one generation; the manifest written last makes
+    the index visible, so a stopped write leaves no half index behind.
+    """
+    spark = revs.sparkSession
+    gen = new_generation()
+    rows = index_rows(revs)
+    write_index_days(rows, path, gen)
+    days = rows.select("day").distinct().select("day", F.lit(gen).alias("gen"))
+    write_manifest(spark, path, 0, days, ingested_before)
     return path
 
 
-def read_time_index(spark: SparkSession, path: str) -> DataFrame:
-    """The whole index with its declared schema."""
-    return spark.read.schema(TIME_INDEX).parquet(path)
+def index_folders(
+    spark: SparkSession, path: str, first: _dt.date | None = None, last: _dt.date | None = None
+) -> list[str]:
+    """The current folder of every indexed day between ``first`` and ``last`` (inclusive).
 
+    The manifest has one row per calendar day of the index, so the list is
+    bounded by the calendar span, not by the data.
+    """
+    _, manifest = latest_manifest(spark, path)
+    if first is not None:
+        manifest = manifest.where(F.col("day") >= F.lit(first.isoformat()).cast("date"))
+    if last is not None:
+        manifest = manifest.where(F.col("day") <= F.lit(last.isoformat()).cast("date"))
+    root = path.rstrip("/")
+    return sorted(
+        f"{root}/day={r['day'].isoformat()}/gen={r['gen']}" for r in manifest.collect()
+    )
 
-# A range of at most this many days is read through a glob of its day folders,
-# so only those folders are listed; longer ranges list the index and prune.
-GLOB_DAYS_LIMIT = 400
 
+def read_index_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], TIME_INDEX)
+    return (
+        spark.read.schema(TIME_INDEX).option("basePath", path.rstrip("/")).parquet(*folders)
+    ).select(*[f.name for f in TIME_INDEX.fields])
 
-def _day_folders(index_path: str, first: _dt.date, last: _dt.date) -> str | None:
-    n_days = (last - first).days + 1
-    if n_days < 1 or n_days > GLOB_DAYS_LIMIT:
-        return None
-    days = ",".join((first + _dt.timedelta(days=i)).isoformat() for i in range(n_days))
-    return f"{index_path.rstrip('/')}/day={{{days}}}"
+
+def read_time_index(spark: SparkSession, path: str) -> DataFrame:
+    """The whole current index with its declared schema."""
+    return read_index_folders(spark, path, index_folders(spark, path))
 
 
 def scan_time_index(
@@ -67,32 +137,18 @@ def scan_time_index(
 ) -> DataFrame:
     """Index rows with start < ts < end, reading only the days that can hold them.
 
-    With both bounds, only the day folders between them are listed and read
-    (a day holds times after its midnight, so the day bounds are
-    inclusive); the strict ts predicate then decides.  With one bound the
-    day predicate prunes partitions after listing.  Either bound may be
-    omitted.
+    Only the day folders between the bounds' days are listed and read (a
+    day holds times after its midnight, so the day bounds are inclusive);
+    the strict ts predicate then decides.  Either bound may be omitted.
     """
     day0 = parse_utc_text(start, "start").date() if start is not None else None
     day1 = parse_utc_text(end, "end").date() if end is not None else None
-    folders = _day_folders(path, day0, day1) if day0 and day1 else None
-    if folders is not None:
-        try:
-            df = spark.read.schema(TIME_INDEX).option("basePath", path).parquet(folders)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            # No day of the range holds a revision.
-            df = spark.createDataFrame([], TIME_INDEX)
-    elif day0 is not None and day1 is not None and day1 < day0:
-        df = spark.createDataFrame([], TIME_INDEX)
-    else:
-        df = read_time_index(spark, path)
-    if day0 is not None:
-        df = df.where(F.col("day") >= F.lit(day0.isoformat()).cast("date"))
+    if day0 is not None and day1 is not None and day1 < day0:
+        return spark.createDataFrame([], TIME_INDEX)
+    df = read_index_folders(spark, path, index_folders(spark, path, day0, day1))
+    if start is not None:
         df = df.where(F.col("ts") > utc_literal(start, "start"))
-    if day1 is not None:
-        df = df.where(F.col("day") <= F.lit(day1.isoformat()).cast("date"))
+    if end is not None:
         df = df.where(F.col("ts") < utc_literal(end, "end"))
     return df
 

@@ -1,48 +1,37 @@
-"""Building the time index with a delivery watermark, and refreshing it incrementally.
-
-The index folder carries a small state record (``_refresh_state``, hidden
-from Parquet readers by its leading underscore) with ``ingested_before``:
-every feed row delivered before it is reflected in the index.  A refresh
-takes the later deliveries, works out which days they touch, stages the
-complete new content of exactly those days, records that staging as
-pending, and only then swaps the staged days into the index with a dynamic
-partition overwrite.  Untouched days are never rewritten.
-
-Restarts: if a run stops before the pending record is written, the next
-run recomputes the same staging; if it stops after, the next run re-applies
-the recorded staging, which replaces whole days and so cannot duplicate or
-lose rows.  Running the refresh again with no new deliveries changes nothing.
+"""Building the time index with a delivery bound, and refreshing it incrementally.
+
+The index manifest records ``ingested_before``: every feed row delivered
+before it is reflected in the index.  A refresh takes the later deliveries,
+works out which days they touch (where their revisions were and where they
+are now), writes the complete new content of exactly those days as a new
+generation of day folders, and then commits a new manifest version that
+points those days at the new generation and advances the bound.  Untouched
+days are never rewritten, and nothing is deleted.
+
+Restarts: a run that stops before its manifest commit leaves only
+unreferenced folders, which readers never see; the next run recomputes the
+same content under a new generation.  A run that stopped after the commit
+has nothing left to do.  Running the refresh again with no new deliveries
+changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.operators.timeindex import INDEX_COLUMNS, index_rows, read_time_index, write_time_index
+from revtrail.operators.timeindex import (
+    index_folders,
+    index_rows,
+    latest_manifest,
+    new_generation,
+    read_index_folders,
+    read_time_index,
+    write_index_days,
+    write_manifest,
+    write_time_index,
+)
 from revtrail.sources.feed import clean_history, latest_deliveries
-from revtrail.sources.schemas import TIME_INDEX
-
-STATE_DIR = "_refresh_state"
-
-
-def _state_path(index_path: str) -> str:
-    return f"{index_path.rstrip('/')}/{STATE_DIR}"
-
-
-def read_state(spark: SparkSession, index_path: str) -> dict:
-    """The index's refresh state (a one-row JSON record)."""
-    row = spark.read.text(_state_path(index_path)).first()
-    return json.loads(row[0])
-
-
-def write_state(spark: SparkSession, index_path: str, state: dict) -> None:
-    spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "value string").coalesce(
-        1
-    ).write.mode("overwrite").text(_state_path(index_path))
 
 
 def _next_bound(feed: DataFrame) -> str | None:
@@ -55,33 +44,30 @@ def _next_bound(feed: DataFrame) -> str | None:
 
 def build_indexed_history(
     spark: SparkSession, feed: DataFrame, index_path: str, ingested_before: str | None = None
-) -> dict:
+) -> str | None:
     """Write the index of the clean history of the feed rows delivered before a bound.
 
     ``ingested_before`` is ``yyyy-MM-dd HH:mm:ss[.ffffff]`` UTC text; without
-    it every row counts and the bound becomes the latest delivery.
+    it every row counts and the bound becomes the latest delivery.  Returns
+    the bound recorded.
     """
     if ingested_before is not None:
         feed = feed.where(F.col("ingested_at") < F.lit(ingested_before).cast("timestamp_ntz"))
         bound = ingested_before
     else:
         bound = _next_bound(feed)
-    write_time_index(clean_history(feed), index_path)
-    state = {"ingested_before": bound}
-    write_state(spark, index_path, state)
-    return state
+    write_time_index(clean_history(feed), index_path, bound)
+    return bound
 
 
-def stage_refresh(
-    spark: SparkSession, feed: DataFrame, index_path: str, staging_path: str
-) -> dict | None:
-    """Stage the new content of every day touched by later deliveries.
-
-    Returns the pending record to apply, or None when nothing is new.
-    """
-    state = read_state(spark, index_path)
-    bound = F.lit(state["ingested_before"]).cast("timestamp_ntz")
-    new = feed.where(F.col("ingested_at") >= bound)
+def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) -> str | None:
+    """Bring the index up to date with the feed; returns the new bound, or None if nothing was new."""
+    version, manifest = latest_manifest(spark, index_path)
+    bound = manifest.select("ingested_before").first()
+    bound = bound[0] if bound is not None else None
+    new = feed if bound is None else feed.where(
+        F.col("ingested_at") >= F.lit(bound).cast("timestamp_ntz")
+    )
     next_bound = _next_bound(new)
     if next_bound is None:
         return None
@@ -89,61 +75,29 @@ def stage_refresh(
     # delivery of a revision is its current state (possibly without a time).
     current = latest_deliveries(new)
     affected = current.select("revision_id")
-    index = read_time_index(spark, index_path)
-    old_rows = index.join(affected, "revision_id", "left_semi")
-    new_rows = index_rows(
-        current.where(F.col("article_id").isNotNull() & F.col("ts").isNotNull())
-    )
+    old_rows = read_time_index(spark, index_path).join(affected, "revision_id", "left_semi")
+    new_rows = index_rows(current.where(F.col("article_id").isNotNull() & F.col("ts").isNotNull()))
     # The touched days: a calendar-bounded list, small whatever the data size.
-    days = [
-        r["day"].isoformat()
-        for r in old_rows.select("day").union(new_rows.select("day")).distinct().collect()
-    ]
-    kept = (
-        index.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-        .join(affected, "revision_id", "left_anti")
+    days = sorted(
+        r["day"] for r in old_rows.select("day").union(new_rows.select("day")).distinct().collect()
     )
-    content = kept.select(*INDEX_COLUMNS, "day").unionByName(new_rows)
-    write_time_index(content, staging_path)
-    pending = {
-        "ingested_before": state["ingested_before"],
-        "pending": {"staging": staging_path, "days": sorted(days), "next": next_bound},
-    }
-    write_state(spark, index_path, pending)
-    return pending
-
-
-def apply_refresh(spark: SparkSession, index_path: str, pending: dict) -> dict:
-    """Swap the staged days into the index and advance the delivery bound."""
-    staged_path = pending["pending"]["staging"]
-    staged = spark.read.schema(TIME_INDEX).parquet(staged_path)
-    (
-        staged.repartitionByRange("day", *INDEX_COLUMNS)
-        .sortWithinPartitions("day", *INDEX_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(index_path)
-    )
-    present = {r["day"].isoformat() for r in staged.select("day").distinct().collect()}
-    empty = spark.createDataFrame([], TIME_INDEX).drop("day")
-    for day in pending["pending"]["days"]:
-        if day not in present:
-            # A day whose every revision moved away: replace its files by an empty one.
-            empty.write.mode("overwrite").parquet(f"{index_path.rstrip('/')}/day={day}")
-    state = {"ingested_before": pending["pending"]["next"]}
-    write_state(spark, index_path, state)
-    return state
-
+    if days:
+        touched = [
+            f for f in index_folders(spark, index_path)
+            if f.split("/day=")[-1].split("/")[0] in {d.isoformat() for d in days}
+        ]
+        kept = read_index_folders(spark, index_path, touched).join(
+            affected, "revision_id", "left_anti"
+        )
+        content = kept.unionByName(new_rows)
+        gen = new_generation()
+        write_index_days(content, index_path, gen)
+        fresh_days = content.select("day").distinct().select("day", F.lit(gen).alias("gen"))
+        day_list = spark.createDataFrame([(d,) for d in days], "day date")
+        untouched = manifest.select("day", "gen").join(day_list, "day", "left_anti")
+        manifest_rows = untouched.unionByName(fresh_days)
+    else:
+        manifest_rows = manifest.select("day", "gen")
+    write_manifest(spark, index_path, version + 1, manifest_rows, next_bound)
+    return next_bound
 
-def refresh_time_index(
-    spark: SparkSession, feed: DataFrame, index_path: str, work_dir: str
-) -> dict:
-    """Bring the index up to date with the feed, resuming a stopped refresh if one is pending."""
-    state = read_state(spark, index_path)
-    if "pending" not in state:
-        staging = f"{work_dir.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-        state = stage_refresh(spark, feed, index_path, staging)
-        if state is None:
-            return read_state(spark, index_path)
-    return apply_refresh(spark, index_path, state)

@@ -166,7 +166,7 @@ def refresh_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     index_path = f"{folder}/index"
     feed = read_revision_feed(spark, feed_path(tables_dir))
     _refresh.build_indexed_history(spark, feed, index_path, INDEX_START_STATE_BEFORE)
-    _refresh.refresh_time_index(spark, feed, index_path, folder)
+    _refresh.refresh_time_index(spark, feed, index_path)
     return tix.read_time_index(spark, index_path)
 
 

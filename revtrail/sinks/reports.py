@@ -50,6 +50,6 @@ def index_lines(df: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> str:
-    """Write report lines as text files; a range-sorted frame keeps its order across files."""
-    lines.write.mode("overwrite").text(path)
+    """Write report lines as text files at a new path; a range-sorted frame keeps its order across files."""
+    lines.write.mode("errorifexists").text(path)
     return path

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> str:
-    """Write a result as Parquet, replacing whatever the path held."""
-    writer = df.write.mode("overwrite")
+    """Write a result as Parquet to a new path (an existing path is an error, never replaced)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
