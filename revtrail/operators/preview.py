@@ -67,3 +67,8 @@ def numbered_all(revs: DataFrame) -> DataFrame:
         "ts",
         (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("bigint").alias("position"),
     )
+
+
+def order_by_key(df: DataFrame, keys=KEY_ORDER) -> DataFrame:
+    """A result in key order: a distributed range sort, so written files keep the order."""
+    return df.orderBy(*keys)

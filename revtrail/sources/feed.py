@@ -115,3 +115,21 @@ def delivery_corrections(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") >= 2)
     )
+
+
+def scan_revisions(
+    source: DataFrame,
+    article_col: str = "article_id",
+    revision_col: str = "revision_id",
+    ts_col: str = "ts",
+) -> DataFrame:
+    """Any table of revisions as (revision_id, article_id, ts), given its column names.
+
+    Rows with a null in any of the three columns are dropped.  Only the
+    three columns are selected, so a Parquet source reads no others.
+    """
+    return source.select(
+        F.col(revision_col).cast("bigint").alias("revision_id"),
+        F.col(article_col).cast("bigint").alias("article_id"),
+        F.col(ts_col).alias("ts"),
+    ).dropna(subset=["revision_id", "article_id", "ts"])
