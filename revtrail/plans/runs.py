@@ -32,7 +32,7 @@ from revtrail.sources.requests import read_requests
 from revtrail.sources import changes as changesrc
 from revtrail.sources.feed import clean_history_with_parents
 from revtrail.sinks.results import upsert_results as _upsert_results
-from revtrail.workspace import fresh_folder
+from revtrail.workspace import checkpoint_root, fresh_folder
 
 # Default bindings of the range, count and instant parameters.
 START = "2024-03-01T00:00:00Z"
@@ -149,6 +149,11 @@ INDEX_START_STATE_BEFORE = "2024-01-01 00:00:00"
 CELL_WRITE_TIME = 1735689600000  # 2025-01-01T00:00:00Z in epoch millis
 
 
+# The time index of each feed, per checkpoint root, built once in this process
+# and refreshed before each use.
+_INDEXES: dict[tuple[str, str], str] = {}
+
+
 def _built_index(spark: SparkSession, tables_dir: str) -> str:
     folder = fresh_folder(spark, "time-index")
     out = jobs.build_time_index_job(
@@ -157,6 +162,22 @@ def _built_index(spark: SparkSession, tables_dir: str) -> str:
     return out["index"]
 
 
+def _current_index(spark: SparkSession, tables_dir: str) -> str:
+    """The feed's time index for the indexed queries, brought up to date with the feed.
+
+    The first indexed query in a process builds the index; later ones
+    reuse it after an incremental refresh, which finds nothing to do when
+    the feed has not changed.
+    """
+    key = (checkpoint_root(spark), feed_path(tables_dir))
+    index_path = _INDEXES.get(key)
+    if index_path is None:
+        index_path = _INDEXES[key] = _built_index(spark, tables_dir)
+    else:
+        _refresh.refresh_time_index(spark, read_revision_feed(spark, feed_path(tables_dir)), index_path)
+    return index_path
+
+
 def build_time_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tix.read_time_index(spark, _built_index(spark, tables_dir))
 
@@ -171,7 +192,7 @@ def refresh_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revisions_in_range_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     out = jobs.revisions_in_range_job(
         spark, None, START, END, fresh_folder(spark, "q1-indexed"), index_path=index_path
     )
@@ -179,7 +200,7 @@ def revisions_in_range_indexed_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def revision_lists_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     out = jobs.revision_lists_job(
         spark, None, START, END, fresh_folder(spark, "q2-indexed"), index_path=index_path
     )
@@ -187,7 +208,7 @@ def revision_lists_indexed_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     out = jobs.frequent_articles_job(
         spark, None, START, END, MIN_COUNT, fresh_folder(spark, "q3-indexed"), index_path=index_path
     )
@@ -195,7 +216,7 @@ def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def top_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     out = jobs.top_articles_job(
         spark, None, START, END, TOP_K, fresh_folder(spark, "q4-indexed"), index_path=index_path
     )
@@ -203,7 +224,7 @@ def top_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_as_of_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     out = jobs.snapshot_as_of_job(
         spark, None, INSTANT, fresh_folder(spark, "q5-indexed"), index_path=index_path
     )
@@ -213,7 +234,7 @@ def snapshot_as_of_indexed_job(spark: SparkSession, tables_dir: str) -> DataFram
 def index_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revtrail.operators.consistency import compare_answers
 
-    index_path = _built_index(spark, tables_dir)
+    index_path = _current_index(spark, tables_dir)
     base = history(spark, tables_dir)
     pairs = [
         (
