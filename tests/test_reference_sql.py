@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the same multiset of rows as DuckDB."""
+"""Every query with a DuckDB statement returns the same multiset of rows as that statement."""
 
 import pytest
 
