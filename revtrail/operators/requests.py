@@ -35,6 +35,15 @@ EXACT_INTEGER_TEXT = r"^-?[0-9]+\z"
 BROADCAST_REQUEST_DAYS = 500_000
 
 
+# Request tables joined by broadcast when they have at most this many rows.
+BROADCAST_REQUESTS = 100_000
+
+
+def _broadcast_if_small(df: DataFrame, limit: int = BROADCAST_REQUESTS) -> DataFrame:
+    """Mark a request-sized side for broadcast only after counting it; else leave it to a shuffle."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def parse_utc_column(text: Column) -> Column:
     """TIMESTAMP_NTZ of exact ``yyyy-MM-ddTHH:mm:ssZ`` text naming a real UTC time, else null."""
     wall = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
@@ -138,7 +147,7 @@ def frequent_articles_by_request(revs: DataFrame, checked: DataFrame) -> DataFra
     ranges = valid_requests(checked, "frequent_articles")
     counts = count_revisions(revisions_per_request(revs, ranges), ["request_id", "article_id"])
     return (
-        counts.join(F.broadcast(ranges.select("request_id", "n")), "request_id")
+        counts.join(_broadcast_if_small(ranges.select("request_id", "n")), "request_id")
         .where(F.col("revision_count") >= F.col("n"))
         .select("request_id", "article_id", "revision_count")
     )
@@ -161,7 +170,7 @@ def top_articles_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
         .where(F.col("rank") <= F.lit(int(largest)))
     )
     return (
-        ranked.join(F.broadcast(ranges.select("request_id", "n")), "request_id")
+        ranked.join(_broadcast_if_small(ranges.select("request_id", "n")), "request_id")
         .where(F.col("rank") <= F.col("n"))
         .select("request_id", "rank", "article_id", "revision_count")
     )
@@ -173,7 +182,7 @@ def snapshot_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
         "request_id", F.col("instant_ts").alias("instant")
     )
     snaps = snapshots_at_instants(revs, asks.select("instant"))
-    return snaps.join(F.broadcast(asks), "instant").select(
+    return snaps.join(_broadcast_if_small(asks), "instant").select(
         "request_id", "article_id", "revision_id", "ts"
     )
 

@@ -145,3 +145,16 @@ def test_top_requests_cut_ties_to_smaller_ids(spark):
         (3, 3, 3, 3),
         (3, 4, 4, 3),
     ]
+
+
+def test_scan_revisions_maps_columns_and_drops_incomplete_rows(spark):
+    from revtrail.operators.preview import order_by_key
+    from revtrail.sources.feed import scan_revisions
+
+    raw = spark.createDataFrame(
+        [(1, "a", 5, T), (2, "b", None, T), (3, "c", 4, None), (4, "d", 4, T)],
+        "rev int, name string, page int, at timestamp_ntz",
+    )
+    got = order_by_key(scan_revisions(raw, "page", "rev", "at")).collect()
+    assert [tuple(r) for r in got] == [(4, 4, T), (1, 5, T)]
+    assert scan_revisions(raw, "page", "rev", "at").columns == ["revision_id", "article_id", "ts"]
