@@ -132,6 +132,11 @@ def read_revision_states(spark: SparkSession, states_path: str) -> DataFrame:
     return state_columns(keyed.read_latest(spark, states_path, ["revision_id"], STATE_SCHEMA))
 
 
+def compact_revision_states(spark: SparkSession, states_path: str) -> None:
+    """Write the current revision states as a base so later reads skip older batches."""
+    keyed.compact(spark, states_path, ["revision_id"], STATE_SCHEMA)
+
+
 def live_counts_view(spark: SparkSession, states_path: str) -> DataFrame:
     return live_revision_counts(read_revision_states(spark, states_path))
 

@@ -6,7 +6,9 @@ Structured Streaming replays it after a restart, and folders of batches
 that never committed are ignored, so a stop at any point neither loses nor
 duplicates rows.  Reading takes, per key, the row of the latest committed
 batch (a grouped ``max`` on (batch, row), combined map-side).  Nothing is
-ever deleted or overwritten.
+ever deleted or overwritten.  ``compact`` writes the current rows as a
+base; reads then start from the newest base and the batches after it, so
+their cost stays bounded by the table size plus the recent batches.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT_SCHEMA = "batch_id long, folder string, base boolean"
+
+
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     """(batch_id, folder) of every committed batch, or None before the first commit."""
     try:
         return (
-            spark.read.schema("batch_id long, folder string")
+            spark.read.schema(COMMIT_SCHEMA)
             .option("recursiveFileLookup", "true")
             .json(f"{path}/commits")
         )
@@ -44,9 +49,13 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
         return
     folder = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/data/{folder}")
-    spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(
-        1
-    ).write.json(f"{path}/commits/{batch_id:020d}")
+    _commit(spark, path, f"{batch_id:020d}", batch_id, folder, False)
+
+
+def _commit(spark: SparkSession, path: str, name: str, batch_id: int, folder: str, base: bool):
+    spark.createDataFrame([(batch_id, folder, base)], COMMIT_SCHEMA).coalesce(1).write.json(
+        f"{path}/commits/{name}"
+    )
 
 
 def batch_writer(path: str):
@@ -65,7 +74,12 @@ def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
     empty = spark.createDataFrame([], schema)
     if commits is None:
         return empty
-    # One short row per micro-batch: the list of committed folders.
+    # The newest base and the batches after it: one short row per micro-batch.
+    newest_base = commits.where(F.col("base")).agg(F.max("batch_id")).first()[0]
+    if newest_base is not None:
+        commits = commits.where(
+            (F.col("batch_id") > newest_base) | (F.col("base") & (F.col("batch_id") == newest_base))
+        )
     folders = [r["folder"] for r in commits.select("folder").distinct().collect()]
     if not folders:
         return empty
@@ -76,3 +90,17 @@ def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
         *keys
     ).agg(F.max("_v").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys, schema) -> None:
+    """Write the current rows as a base at the newest committed batch."""
+    commits = _committed(spark, path)
+    if commits is None:
+        return
+    newest = commits.where(~F.col("base")).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    rows = read_latest(spark, path, keys, schema)
+    folder = f"batch-{newest:020d}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{path}/data/{folder}")
+    _commit(spark, path, f"base-{newest:020d}-{uuid.uuid4().hex[:8]}", newest, folder, True)
