@@ -13,8 +13,8 @@ def _key(article, revision):
 
 
 def test_decode_takes_the_first_cell_in_column_order(spark):
+    # Cells made up for the test: (row_key, family, qualifier, cell_ts, value).
     cells = [
-        # (row_key, family, qualifier, cell_ts, value)
         (_key(1, 10), "WD", "len", 1_700_000_000_000, b"\x00\x00\x00\x05"),
         (_key(1, 10), "WD", "comment", 1_700_000_005_000, b"newer hidden summary"),
         (_key(1, 10), "WD", "comment", 1_700_000_001_000, b"first"),

@@ -44,6 +44,7 @@ def test_refresh_moves_and_removes_rows(spark):
         "is_minor boolean, byte_len int, comment string, ingested_at timestamp_ntz"
     )
     d = dt.datetime
+    # Feed rows made up for the test: three early deliveries, then corrections.
     first = [
         (1, 10, d(2024, 1, 1, 5), None, "a", False, 1, None, d(2024, 1, 2)),
         (2, 10, d(2024, 1, 3, 5), 1, "a", False, 1, None, d(2024, 1, 4)),

@@ -21,6 +21,7 @@ def _history(spark, rows):
 
 
 def test_reasons_follow_the_first_failing_check(spark):
+    # Requests made up for the test, one malformed field each.
     good = "2024-03-01T00:00:00Z"
     rows = [
         ("revision_counts", good, "2024-04-01T00:00:00Z", None, None),  # valid
