@@ -53,7 +53,7 @@ def revisions_in_range_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Q1: every revision strictly inside the range, as a table and a report."""
+    """Every revision strictly inside the range, as a table and a report."""
     check_range(start, end)
     revs = _range_source(spark, history_path, start, end, raw_feed, index_path)
     result = write_table(agg.revisions_in_range(revs, start, end), f"{out_dir}/result")
@@ -70,7 +70,7 @@ def revision_lists_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Q2: per article, the count and ascending list of its revisions in the range."""
+    """Per article, the count and ascending list of its revisions in the range."""
     check_range(start, end)
     revs = _range_source(spark, history_path, start, end, raw_feed, index_path)
     result = write_table(agg.revision_lists(revs, start, end), f"{out_dir}/result")
@@ -88,7 +88,7 @@ def frequent_articles_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Q3: articles with at least min_count revisions in the range."""
+    """Articles with at least min_count revisions in the range."""
     check_range(start, end)
     check_count(min_count, "min_count")
     revs = _range_source(spark, history_path, start, end, raw_feed, index_path)
@@ -109,7 +109,7 @@ def top_articles_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Q4: store every article's count in the range, then the top k, and report them.
+    """Store every article's count in the range, then the top k, and report them.
 
     The counts are written once and the top k is taken from the written
     counts, so the history is scanned and aggregated a single time.
@@ -131,7 +131,7 @@ def snapshot_as_of_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Q5: each article's current revision at the instant, as a table and a report."""
+    """Each article's current revision at the instant, as a table and a report."""
     parse_utc_text(instant, "instant")
     if index_path is not None:
         revs = scan_time_index(spark, index_path, None, instant)
