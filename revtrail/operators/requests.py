@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtrail.functions.timecols import UTC_TEXT_PATTERN, utc_day
+from revtrail.functions.timecols import UTC_TEXT_PATTERN, utc_day, utc_month
 from revtrail.operators.aggregates import count_revisions, list_revisions
 from revtrail.operators.preview import numbered_all, numbered_prefix
 from revtrail.operators.snapshot import snapshots_at_instants
@@ -103,26 +103,40 @@ def valid_requests(checked: DataFrame, query: str) -> DataFrame:
     return checked.where(F.col("valid") & (F.col("query") == F.lit(query)))
 
 
+def _request_buckets(ranges: DataFrame, bucket) -> DataFrame:
+    """(request_id, start_ts, end_ts, bucket) for every bucket a non-empty range touches."""
+    step = F.expr("INTERVAL 1 DAY") if bucket is utc_day else F.expr("INTERVAL 1 MONTH")
+    return ranges.where(F.col("start_ts") < F.col("end_ts")).select(
+        "request_id",
+        "start_ts",
+        "end_ts",
+        F.explode(F.sequence(bucket("start_ts"), bucket("end_ts"), step)).alias("_bucket"),
+    )
+
+
 def revisions_per_request(revs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pairs (request, revision) with start_ts < ts < end_ts, for many ranges at once.
 
     Each range is cut into the UTC days it spans and joined to the history
-    on the day, then the strict bounds decide.  The history is never
-    shuffled when the (request, day) table is within the broadcast limit,
-    which is checked with a count; beyond it both sides are shuffled on the
-    day and adaptive execution splits busy days.
+    on the day, then the strict bounds decide.  If the (request, day) rows
+    exceed the broadcast limit (ranges spanning centuries, say), months are
+    used instead of days; the history is never shuffled while the bucket
+    table is within the limit, which is checked with a count.  Beyond it
+    both sides are shuffled on the bucket and adaptive execution splits
+    busy buckets.
     """
-    request_days = ranges.where(F.col("start_ts") < F.col("end_ts")).select(
-        "request_id",
-        "start_ts",
-        "end_ts",
-        F.explode(F.sequence(utc_day("start_ts"), utc_day("end_ts"))).alias("day"),
-    )
-    if request_days.count() <= BROADCAST_REQUEST_DAYS:
-        request_days = F.broadcast(request_days)
-    days = revs.select("article_id", "revision_id", "ts", utc_day("ts").alias("day"))
+    bucket = utc_day
+    buckets = _request_buckets(ranges, bucket)
+    n = buckets.count()
+    if n > BROADCAST_REQUEST_DAYS:
+        bucket = utc_month
+        buckets = _request_buckets(ranges, bucket)
+        n = buckets.count()
+    if n <= BROADCAST_REQUEST_DAYS:
+        buckets = F.broadcast(buckets)
+    keyed = revs.select("article_id", "revision_id", "ts", bucket("ts").alias("_bucket"))
     return (
-        days.join(request_days, "day")
+        keyed.join(buckets, "_bucket")
         .where((F.col("ts") > F.col("start_ts")) & (F.col("ts") < F.col("end_ts")))
         .select("request_id", "article_id", "revision_id", "ts")
     )

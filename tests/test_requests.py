@@ -159,3 +159,26 @@ def test_scan_revisions_maps_columns_and_drops_incomplete_rows(spark):
     got = order_by_key(scan_revisions(raw, "page", "rev", "at")).collect()
     assert [tuple(r) for r in got] == [(4, 4, T), (1, 5, T)]
     assert scan_revisions(raw, "page", "rev", "at").columns == ["revision_id", "article_id", "ts"]
+
+
+def test_long_ranges_switch_to_month_buckets(spark, monkeypatch):
+    monkeypatch.setattr(reqops, "BROADCAST_REQUEST_DAYS", 50)
+    hist = _history(
+        spark,
+        [
+            (1, 7, dt.datetime(2021, 1, 1)),
+            (2, 7, dt.datetime(2023, 6, 30, 23, 59, 59)),
+            (3, 8, dt.datetime(2024, 12, 31, 12)),
+        ],
+    )
+    checked = reqops.validate_requests(
+        _requests(
+            spark,
+            [
+                ("revision_counts", "2000-01-01T00:00:00Z", "2099-01-01T00:00:00Z", None, None),
+                ("revision_counts", "2023-06-30T23:59:59Z", "2024-12-31T12:00:01Z", None, None),
+            ],
+        )
+    )
+    got = sorted(tuple(r) for r in reqops.revision_counts_by_request(hist, checked).collect())
+    assert got == [(1, 7, 2), (1, 8, 1), (2, 8, 1)]
