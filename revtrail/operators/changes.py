@@ -24,6 +24,11 @@ def revision_state_aggregates():
         F.max(
             F.when(F.col("kind") == "create", F.struct("ts", "change_id", "article_id"))
         ).alias("last_create"),
+        # Every article a create of the revision has named (almost always one),
+        # so a change can tell which articles' answers it may alter.
+        F.collect_set(F.when(F.col("kind") == "create", F.col("article_id"))).alias(
+            "create_articles"
+        ),
     ]
 
 

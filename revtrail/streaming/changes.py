@@ -46,8 +46,10 @@ REPLAY_HORIZON = "1 day"
 
 STATE_SCHEMA = (
     "revision_id long, last_change struct<ts: timestamp_ntz, change_id: long, kind: string>, "
-    "last_create struct<ts: timestamp_ntz, change_id: long, article_id: long>"
+    "last_create struct<ts: timestamp_ntz, change_id: long, article_id: long>, "
+    "create_articles array<long>"
 )
+CURRENT_SCHEMA = "article_id long, revision_id long, ts timestamp_ntz"
 HOURLY_SCHEMA = "article_id long, hour timestamp_ntz, creates long"
 
 
@@ -137,6 +139,58 @@ def compact_revision_states(spark: SparkSession, states_path: str) -> None:
     keyed.compact(spark, states_path, ["revision_id"], STATE_SCHEMA)
 
 
+def _current_batch_writer(states_path: str, current_path: str):
+    """foreachBatch: record the revision states, then upsert the touched articles' current revision.
+
+    The articles a batch can alter are those its revisions' creates named.
+    Their current revision is recomputed from the revision states (which
+    now include the batch) and written as one keyed batch; an article left
+    without a live revision gets a row with null revision, which removes it.
+    Both writes skip a batch they already committed, and the recomputation
+    gives the same rows when a batch is replayed, so a restart between the
+    two commits is safe.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        keyed.write_batch(batch, batch_id, states_path)
+        touched = batch.select(F.explode("create_articles").alias("article_id")).distinct()
+        current = current_revisions(read_revision_states(spark, states_path)).join(
+            touched, "article_id", "left_semi"
+        )
+        rows = touched.join(current, "article_id", "left").select(
+            "article_id", "revision_id", "ts"
+        )
+        keyed.write_batch(rows, batch_id, current_path)
+        batch.unpersist()
+
+    return write
+
+
+def maintain_current_revisions(
+    spark: SparkSession,
+    landing: str,
+    states_path: str,
+    current_path: str,
+    checkpoint: str,
+    files_per_trigger=None,
+) -> StreamingQuery:
+    """Keep the revision states and, upserted per batch, each article's current revision."""
+    changes = normalise_changes(drop_replays(read_change_stream(spark, landing, files_per_trigger)))
+    states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
+    writer = states.writeStream.outputMode("update").foreachBatch(
+        _current_batch_writer(states_path, current_path)
+    )
+    return _run(writer, checkpoint)
+
+
+def read_current_revisions(spark: SparkSession, current_path: str) -> DataFrame:
+    """The upserted current revision of every article that has one."""
+    latest = keyed.read_latest(spark, current_path, ["article_id"], CURRENT_SCHEMA)
+    return latest.where(F.col("revision_id").isNotNull())
+
+
 def live_counts_view(spark: SparkSession, states_path: str) -> DataFrame:
     return live_revision_counts(read_revision_states(spark, states_path))
 

@@ -81,3 +81,19 @@ def test_late_changes_are_routed(spark):
     stream.route_late_changes(spark, files, out, ckpt)
     got = sorted((r["change_id"], r["lateness_us"]) for r in spark.read.parquet(out).collect())
     assert got == [(7, 127800000000), (8, 140401000000), (9, 86402000000)]
+
+
+def test_current_revisions_are_upserted_per_batch(spark):
+    work = tempfile.mkdtemp(prefix="revtrail-test-")
+    landing = f"{work}/landing"
+    files = f"{landing}/*"
+    args = (f"{work}/states", f"{work}/current", f"{work}/ckpt")
+    _land(spark, landing, "a", FIRST)
+    stream.maintain_current_revisions(spark, files, *args)
+    first = sorted(tuple(r) for r in stream.read_current_revisions(spark, args[1]).collect())
+    assert first == [(7, 100, D(2024, 11, 1, 10)), (8, 102, D(2024, 11, 1, 12))]
+    _land(spark, landing, "b", SECOND)
+    stream.maintain_current_revisions(spark, files, *args)  # a restart
+    got = sorted(tuple(r) for r in stream.read_current_revisions(spark, args[1]).collect())
+    # Deleting 100 and restoring 101 makes 101 current for article 7.
+    assert got == [(7, 101, D(2024, 11, 1, 11)), (8, 102, D(2024, 11, 1, 12))]
