@@ -50,6 +50,7 @@ STATE_SCHEMA = (
     "create_articles array<long>"
 )
 CURRENT_SCHEMA = "article_id long, revision_id long, ts timestamp_ntz"
+COUNTS_SCHEMA = "article_id long, live_revisions long"
 HOURLY_SCHEMA = "article_id long, hour timestamp_ntz, creates long"
 
 
@@ -139,13 +140,14 @@ def compact_revision_states(spark: SparkSession, states_path: str) -> None:
     keyed.compact(spark, states_path, ["revision_id"], STATE_SCHEMA)
 
 
-def _current_batch_writer(states_path: str, current_path: str):
-    """foreachBatch: record the revision states, then upsert the touched articles' current revision.
+def _current_batch_writer(states_path: str, current_path: str, counts_path: str | None = None):
+    """foreachBatch: record the revision states, then upsert the touched articles' answers.
 
     The articles a batch can alter are those its revisions' creates named.
-    Their current revision is recomputed from the revision states (which
-    now include the batch) and written as one keyed batch; an article left
-    without a live revision gets a row with null revision, which removes it.
+    Their current revision (and, with ``counts_path``, their live-revision
+    count) is recomputed from the revision states (which now include the
+    batch) and written as one keyed batch; an article left without a live
+    revision gets a row with nulls, which removes it.
     Both writes skip a batch they already committed, and the recomputation
     gives the same rows when a batch is replayed, so a restart between the
     two commits is safe.
@@ -156,13 +158,19 @@ def _current_batch_writer(states_path: str, current_path: str):
         batch = batch.persist()
         keyed.write_batch(batch, batch_id, states_path)
         touched = batch.select(F.explode("create_articles").alias("article_id")).distinct()
-        current = current_revisions(read_revision_states(spark, states_path)).join(
-            touched, "article_id", "left_semi"
-        )
+        states = read_revision_states(spark, states_path)
+        current = current_revisions(states).join(touched, "article_id", "left_semi")
         rows = touched.join(current, "article_id", "left").select(
             "article_id", "revision_id", "ts"
         )
         keyed.write_batch(rows, batch_id, current_path)
+        if counts_path is not None:
+            counts = live_revision_counts(states).join(touched, "article_id", "left_semi")
+            keyed.write_batch(
+                touched.join(counts, "article_id", "left").select("article_id", "live_revisions"),
+                batch_id,
+                counts_path,
+            )
         batch.unpersist()
 
     return write
@@ -175,12 +183,16 @@ def maintain_current_revisions(
     current_path: str,
     checkpoint: str,
     files_per_trigger=None,
+    counts_path: str | None = None,
 ) -> StreamingQuery:
-    """Keep the revision states and, upserted per batch, each article's current revision."""
+    """Keep the revision states and, upserted per batch, each article's current revision.
+
+    With ``counts_path``, each article's number of live revisions is upserted too.
+    """
     changes = normalise_changes(drop_replays(read_change_stream(spark, landing, files_per_trigger)))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
     writer = states.writeStream.outputMode("update").foreachBatch(
-        _current_batch_writer(states_path, current_path)
+        _current_batch_writer(states_path, current_path, counts_path)
     )
     return _run(writer, checkpoint)
 
@@ -191,6 +203,12 @@ def read_current_revisions(spark: SparkSession, current_path: str) -> DataFrame:
     return latest.where(F.col("revision_id").isNotNull())
 
 
+def read_live_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The upserted live-revision count of every article that has live revisions."""
+    latest = keyed.read_latest(spark, counts_path, ["article_id"], COUNTS_SCHEMA)
+    return latest.where(F.col("live_revisions").isNotNull())
+
+
 def live_counts_view(spark: SparkSession, states_path: str) -> DataFrame:
     return live_revision_counts(read_revision_states(spark, states_path))
 

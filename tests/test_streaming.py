@@ -88,12 +88,15 @@ def test_current_revisions_are_upserted_per_batch(spark):
     landing = f"{work}/landing"
     files = f"{landing}/*"
     args = (f"{work}/states", f"{work}/current", f"{work}/ckpt")
+    counts = f"{work}/counts"
     _land(spark, landing, "a", FIRST)
-    stream.maintain_current_revisions(spark, files, *args)
+    stream.maintain_current_revisions(spark, files, *args, counts_path=counts)
     first = sorted(tuple(r) for r in stream.read_current_revisions(spark, args[1]).collect())
     assert first == [(7, 100, D(2024, 11, 1, 10)), (8, 102, D(2024, 11, 1, 12))]
     _land(spark, landing, "b", SECOND)
-    stream.maintain_current_revisions(spark, files, *args)  # a restart
+    stream.maintain_current_revisions(spark, files, *args, counts_path=counts)  # a restart
     got = sorted(tuple(r) for r in stream.read_current_revisions(spark, args[1]).collect())
     # Deleting 100 and restoring 101 makes 101 current for article 7.
     assert got == [(7, 101, D(2024, 11, 1, 11)), (8, 102, D(2024, 11, 1, 12))]
+    live = sorted(tuple(r) for r in stream.read_live_counts(spark, counts).collect())
+    assert live == [(7, 1), (8, 2)]
