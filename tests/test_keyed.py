@@ -1,0 +1,32 @@
+"""The keyed micro-batch table: replays are skipped, uncommitted folders ignored, compaction exact."""
+
+import tempfile
+
+from revtrail.streaming import keyed
+
+SCHEMA = "k long, v string"
+
+
+def _rows(spark, path):
+    return sorted(tuple(r) for r in keyed.read_latest(spark, path, ["k"], SCHEMA).collect())
+
+
+def test_latest_row_per_key_across_batches(spark):
+    path = tempfile.mkdtemp(prefix="revtrail-test-") + "/table"
+    keyed.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), 0, path)
+    keyed.write_batch(spark.createDataFrame([(2, "c")], SCHEMA), 1, path)
+    # A replay of batch 1 with other content is skipped: batch 1 is committed.
+    keyed.write_batch(spark.createDataFrame([(2, "x"), (3, "x")], SCHEMA), 1, path)
+    # Rows of a batch that stopped before its commit are never read.
+    spark.createDataFrame([(1, "lost")], SCHEMA).write.parquet(
+        f"{path}/data/batch-{2:020d}-uncommitted"
+    )
+    assert _rows(spark, path) == [(1, "a"), (2, "c")]
+    keyed.compact(spark, path, ["k"], SCHEMA)
+    keyed.write_batch(spark.createDataFrame([(1, "d")], SCHEMA), 2, path)
+    assert _rows(spark, path) == [(1, "d"), (2, "c")]
+
+
+def test_empty_table_reads_as_no_rows(spark):
+    path = tempfile.mkdtemp(prefix="revtrail-test-") + "/table"
+    assert _rows(spark, path) == []
