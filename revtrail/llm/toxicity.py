@@ -89,7 +89,7 @@ class FactorizationMachine:
 
     def __init__(self, terms: np.ndarray):
         self.terms = np.sort(terms)
-        self.bias, self.weights, self.factors = 0.0, np.zeros(len(terms)), np.zeros((len(terms), FACTORS))
+        self.bias, self.weights, self.factors = -5.0, np.zeros(len(terms)), np.zeros((len(terms), FACTORS))
 
     def presence(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(text, term) pairs, each once, for the terms that each text has."""
