@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from revtrail.workspace import ensure_checkpoint_dir
 
+# Links in a file of a round, so that a small graph isn't written as hundreds of tiny files.
+PER_FILE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable from each node that has a link.
@@ -15,13 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, on the smallest of them, which keeps
     all components and ends in stars after a few rounds. Rounds are written to
     the shared checkpoint folder, so plans stay short and a lost executor
-    costs no earlier round. Links to itself and null ends count for nothing.
+    costs no earlier round. `links` is read twice. Links to itself and null ends count for nothing.
     """
     ensure_checkpoint_dir(links.sparkSession)
+    files = 1 + links.count() // PER_FILE
     edges = (
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
+        .coalesce(files)
         .checkpoint()
     )
     state = _summary(edges)
@@ -38,6 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("other").alias("high"), F.col("root").alias("low"))
             .union(lowest.select("node", "root"))
             .distinct()
+            .coalesce(1 + state["n"] // PER_FILE)
             .checkpoint()
         )
         before, state = state, _summary(edges)
