@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.args import check_count
+from revtrail.operators.preview import LARGEST_LIMIT, number_rows
 from revtrail.operators.ranges import filter_between
 
 
@@ -63,10 +64,16 @@ def rank_top(counts: DataFrame, k: int) -> DataFrame:
     Ties at the cut are not expanded.  ``orderBy().limit()`` plans as
     ``TakeOrderedAndProject``: each task keeps its own k best rows, so only
     k rows per task reach the final merge.  The rank is numbered over at most
-    k rows.  k <= 0 gives no rows.
+    k rows.  Beyond ``LARGEST_LIMIT`` the ranks are numbered across partitions
+    instead.  k <= 0 gives no rows.
     """
     k = max(check_count(k, "k"), 0)
     order = [F.col("revision_count").desc(), F.col("article_id").asc()]
+    if k > LARGEST_LIMIT:
+        ranked = number_rows(counts.select("article_id", "revision_count"), order)
+        return ranked.where(F.col("position") <= F.lit(k)).select(
+            F.col("position").alias("rank"), "article_id", "revision_count"
+        )
     top = counts.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),

@@ -25,7 +25,7 @@ from revtrail.operators.ranges import filter_between
 # range (2% allowed) and 1 in 50 per day (5% allowed); the allowed errors
 # are then two and a half standard deviations or more.
 RANGE_RSD = 0.008
-DAY_RSD = 0.02
+DAY_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)

@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.args import check_nonnegative
+from revtrail.workspace import ensure_checkpoint_dir
 
 KEY_ORDER = ("article_id", "revision_id")
 
+# The most rows that a limit is used for; more are numbered across partitions.
+# Beside it a top-n keeps n rows in one task, which a million short rows allow.
+LARGEST_LIMIT = 1_000_000
+
 
 def preview(revs: DataFrame, n: int = 10) -> DataFrame:
     """The first n rows by (article_id, revision_id); n = 0 means all rows.
 
     A negative n raises ValueError.  For n > 0 this is a top-n
-    (``TakeOrderedAndProject``); for n = 0 a distributed range sort.
+    (``TakeOrderedAndProject``) up to ``LARGEST_LIMIT`` rows and numbered
+    across partitions beyond; for n = 0 a distributed range sort.
     """
     n = check_nonnegative(n, "n")
     rows = revs.select("article_id", "revision_id", "ts")
     if n == 0:
         return rows.orderBy(*KEY_ORDER)
+    if n > LARGEST_LIMIT:
+        first = numbered_all(rows).where(F.col("position") <= F.lit(n))
+        return first.drop("position").orderBy(*KEY_ORDER)
     return rows.orderBy(*KEY_ORDER).limit(n)
 
 
@@ -32,7 +41,12 @@ def numbered_prefix(revs: DataFrame, n: int) -> DataFrame:
 
 
 def numbered_all(revs: DataFrame) -> DataFrame:
-    """Every row with its global ``position`` in key order, without a one-task window.
+    """Every row with its global ``position`` in key order, without a one-task window."""
+    return number_rows(revs.select("article_id", "revision_id", "ts"), KEY_ORDER)
+
+
+def number_rows(rows: DataFrame, order) -> DataFrame:
+    """Every row with its ``position`` from 1 in the given order.
 
     The rows are range-partitioned and sorted on the key; within each
     partition ``monotonically_increasing_id`` counts rows in order (its low
@@ -40,10 +54,10 @@ def numbered_all(revs: DataFrame) -> DataFrame:
     (one row per partition) give each partition's offset.  The numbered rows
     are checkpointed first so both uses see the same partitioning.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     sorted_rows = (
-        revs.select("article_id", "revision_id", "ts")
-        .repartitionByRange(*KEY_ORDER)
-        .sortWithinPartitions(*KEY_ORDER)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .select(
             "*",
@@ -62,9 +76,7 @@ def numbered_all(revs: DataFrame) -> DataFrame:
         ).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     return sorted_rows.join(F.broadcast(offsets), "_part").select(
-        "article_id",
-        "revision_id",
-        "ts",
+        *rows.columns,
         (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("bigint").alias("position"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import UTC_TEXT_PATTERN, utc_day, utc_month
 from revtrail.operators.aggregates import count_revisions, list_revisions
-from revtrail.operators.preview import numbered_all, numbered_prefix
+from revtrail.operators.preview import LARGEST_LIMIT, numbered_all, numbered_prefix
 from revtrail.operators.snapshot import snapshots_at_instants
 
 RANGE_QUERIES = (
@@ -45,9 +45,13 @@ def _broadcast_if_small(df: DataFrame, limit: int = BROADCAST_REQUESTS) -> DataF
 
 
 def parse_utc_column(text: Column) -> Column:
-    """TIMESTAMP_NTZ of exact ``yyyy-MM-ddTHH:mm:ssZ`` text naming a real UTC time, else null."""
+    """TIMESTAMP_NTZ of exact ``yyyy-MM-ddTHH:mm:ssZ`` text naming a real UTC time, else null.
+
+    Years start at 0001, as for the arguments of the single queries.
+    """
     wall = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
-    return F.when(text.rlike(EXACT_UTC_TEXT), wall.try_cast("timestamp_ntz"))
+    real = text.rlike(EXACT_UTC_TEXT) & ~text.startswith("0000")
+    return F.when(real, wall.try_cast("timestamp_ntz"))
 
 
 def parse_count_column(text: Column) -> Column:
@@ -207,7 +211,7 @@ PREVIEWS_PER_PASS = 1000
 
 def _preview_pass(revs: DataFrame, asks: list[tuple[int, int]]) -> DataFrame:
     """Number the rows once, then hand each row to every request whose n covers it."""
-    wants_all = any(n == 0 for _, n in asks)
+    wants_all = any(n == 0 or n > LARGEST_LIMIT for _, n in asks)
     numbered = numbered_all(revs) if wants_all else numbered_prefix(revs, max(n for _, n in asks))
     wanted = F.array(
         *[

@@ -18,8 +18,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revtrail.functions.timecols import parse_utc_text, utc_day, utc_literal
 from revtrail.sources.schemas import TIME_INDEX
@@ -65,19 +67,30 @@ def write_index_days(rows: DataFrame, path: str, gen: str) -> None:
 def write_manifest(
     spark: SparkSession, path: str, version: int, days: DataFrame, ingested_before: str | None
 ) -> None:
-    """Commit a manifest version: which generation holds each day, and the delivery bound."""
-    days.select(
-        "day", "gen", F.lit(ingested_before).cast("string").alias("ingested_before")
-    ).coalesce(1).write.json(f"{path.rstrip('/')}/{MANIFEST}/v{version:08d}")
+    """Commit a manifest version: which generation holds each day, and the delivery bound.
+
+    A row without a day carries the bound, so an index without days is one
+    too.  Each attempt has its own folder: one that a stop left half-written
+    shows no rows and is no obstacle to the next.
+    """
+    head = spark.createDataFrame([(None, None)], "day date, gen string")
+    head.unionByName(days.select("day", "gen")).withColumn(
+        "ingested_before", F.lit(ingested_before).cast("string")
+    ).coalesce(1).write.json(
+        f"{path.rstrip('/')}/{MANIFEST}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    )
 
 
 def latest_manifest(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
-    """The newest committed manifest version and its rows (day, gen, ingested_before)."""
+    """The newest committed manifest version and its rows (day, gen, ingested_before).
+
+    One row has no day: it carries the bound alone.
+    """
     versions = (
         spark.read.schema(MANIFEST_SCHEMA)
         .option("recursiveFileLookup", "true")
         .json(f"{path.rstrip('/')}/{MANIFEST}")
-        .withColumn("_v", F.regexp_extract(F.input_file_name(), r"/v([0-9]+)/", 1).cast("int"))
+        .withColumn("_v", F.regexp_extract(F.input_file_name(), r"/v([0-9]+)-", 1).cast("int"))
     )
     newest = versions.agg(F.max("_v")).first()[0]
     if newest is None:
@@ -95,11 +108,23 @@ def write_time_index(revs: DataFrame, path: str, ingested_before: str | None = N
     gen = new_generation()
     rows = index_rows(revs)
     write_index_days(rows, path, gen)
-    days = rows.select("day").distinct().select("day", F.lit(gen).alias("gen"))
-    write_manifest(spark, path, 0, days, ingested_before)
+    write_manifest(spark, path, 0, written_days(spark, path, gen), ingested_before)
     return path
 
 
+def written_days(spark: SparkSession, path: str, gen: str) -> DataFrame:
+    """The days that a generation has folders for, read from the folders' names."""
+    root = path.rstrip("/")
+    schema = StructType([*TIME_INDEX.fields, StructField("gen", StringType())])
+    try:
+        rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/day=*/gen={gen}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], "day date, gen string")
+        raise
+    return rows.select("day", "gen").distinct()
+
+
 def index_folders(
     spark: SparkSession, path: str, first: _dt.date | None = None, last: _dt.date | None = None
 ) -> list[str]:
@@ -108,7 +133,7 @@ def index_folders(
     The manifest has one row per calendar day of the index, so the list is
     bounded by the calendar span, not by the data.
     """
-    _, manifest = latest_manifest(spark, path)
+    manifest = latest_manifest(spark, path)[1].where(F.col("day").isNotNull())
     if first is not None:
         manifest = manifest.where(F.col("day") >= F.lit(first.isoformat()).cast("date"))
     if last is not None:
@@ -137,12 +162,15 @@ def scan_time_index(
 ) -> DataFrame:
     """Index rows with start < ts < end, reading only the days that can hold them.
 
-    Only the day folders between the bounds' days are listed and read (a
-    day holds times after its midnight, so the day bounds are inclusive);
-    the strict ts predicate then decides.  Either bound may be omitted.
+    The last day is that of the microsecond before ``end``: an end at midnight
+    needs nothing of its own day.  The strict ts predicate then decides.
+    Either bound may be omitted.
     """
     day0 = parse_utc_text(start, "start").date() if start is not None else None
-    day1 = parse_utc_text(end, "end").date() if end is not None else None
+    last = parse_utc_text(end, "end") if end is not None else None
+    if last == _dt.datetime.min:
+        return spark.createDataFrame([], TIME_INDEX)
+    day1 = (last - _dt.timedelta(microseconds=1)).date() if last is not None else None
     if day0 is not None and day1 is not None and day1 < day0:
         return spark.createDataFrame([], TIME_INDEX)
     df = read_index_folders(spark, path, index_folders(spark, path, day0, day1))

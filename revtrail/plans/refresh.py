@@ -30,6 +30,7 @@ from revtrail.operators.timeindex import (
     write_index_days,
     write_manifest,
     write_time_index,
+    written_days,
 )
 from revtrail.sources.feed import clean_history, latest_deliveries
 
@@ -63,8 +64,8 @@ def build_indexed_history(
 def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) -> str | None:
     """Bring the index up to date with the feed; returns the new bound, or None if nothing was new."""
     version, manifest = latest_manifest(spark, index_path)
-    bound = manifest.select("ingested_before").first()
-    bound = bound[0] if bound is not None else None
+    bound = manifest.agg(F.max("ingested_before")).first()[0]
+    manifest = manifest.where(F.col("day").isNotNull())
     new = feed if bound is None else feed.where(
         F.col("ingested_at") >= F.lit(bound).cast("timestamp_ntz")
     )
@@ -92,7 +93,7 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
         content = kept.unionByName(new_rows)
         gen = new_generation()
         write_index_days(content, index_path, gen)
-        fresh_days = content.select("day").distinct().select("day", F.lit(gen).alias("gen"))
+        fresh_days = written_days(spark, index_path, gen)
         day_list = spark.createDataFrame([(d,) for d in days], "day date")
         untouched = manifest.select("day", "gen").join(day_list, "day", "left_anti")
         manifest_rows = untouched.unionByName(fresh_days)

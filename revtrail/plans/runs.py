@@ -14,6 +14,7 @@ from revtrail.operators import aggregates as agg
 from revtrail.operators import approx
 from revtrail.operators import cells as cellops
 from revtrail.operators import changes as chg
+from revtrail.operators import contributors as people
 from revtrail.operators import periods
 from revtrail.operators.chains import chain_roots
 from revtrail.operators import requests as reqops
@@ -23,14 +24,14 @@ from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
 from revtrail.plans import jobs
 from revtrail.plans import refresh as _refresh
 from revtrail.plans.history import open_history
-from revtrail.sinks.reports import list_lines, snapshot_lines
+from revtrail.sinks.reports import list_lines, snapshot_lines, write_report
 from revtrail.sources.cells import read_cells
 from revtrail.sources.feed import delivery_corrections as _delivery_corrections
 from revtrail.sources.feed import read_revision_feed
 from revtrail.sources.feed import revision_quarantine as _revision_quarantine
 from revtrail.sources.requests import read_requests
 from revtrail.sources import changes as changesrc
-from revtrail.sources.feed import clean_history_with_parents
+from revtrail.sources.feed import clean_history_with_details, clean_history_with_parents
 from revtrail.sinks.results import upsert_results as _upsert_results
 from revtrail.workspace import checkpoint_root, fresh_folder
 
@@ -122,12 +123,20 @@ def highest_revision_in_range(spark: SparkSession, tables_dir: str) -> DataFrame
     return agg.highest_revision_in_range(history(spark, tables_dir), START, END)
 
 
+def _written_report(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    return spark.read.text(write_report(lines, fresh_folder(spark, name))).toDF("line")
+
+
 def revision_lists_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return list_lines(agg.revision_lists(history(spark, tables_dir), START, END))
+    """The report as written text files, read back."""
+    lines = list_lines(agg.revision_lists(history(spark, tables_dir), START, END))
+    return _written_report(spark, lines, "lists-report")
 
 
 def snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshot_lines(snapshot_as_of(history(spark, tables_dir), INSTANT))
+    """The report as written text files, read back."""
+    lines = snapshot_lines(snapshot_as_of(history(spark, tables_dir), INSTANT))
+    return _written_report(spark, lines, "snapshot-report")
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +151,29 @@ def index_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tix.index_collisions(history(spark, tables_dir))
 
 
+# --- contributors and article growth -----------------------------------------
+
+
+def _detailed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_history_with_details(read_revision_feed(spark, feed_path(tables_dir)))
+
+
+def contributor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.contributor_activity(_detailed_history(spark, tables_dir), START, END)
+
+
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.contributor_retention(_detailed_history(spark, tables_dir))
+
+
+def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.edit_sessions(_detailed_history(spark, tables_dir))
+
+
+def revision_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.revision_size_changes(_detailed_history(spark, tables_dir), START, END)
+
+
 # --- time index ------------------------------------------------------------
 
 

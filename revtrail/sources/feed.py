@@ -55,6 +55,17 @@ def clean_history_with_parents(feed: DataFrame) -> DataFrame:
     )
 
 
+def clean_history_with_details(feed: DataFrame) -> DataFrame:
+    """The clean history with the contributor and size of each revision's latest delivery."""
+    latest = F.max_by(F.struct("article_id", "ts", "contributor", "byte_len"), "ingested_at")
+    return (
+        feed.groupBy("revision_id")
+        .agg(latest.alias("_latest"))
+        .select("revision_id", "_latest.*")
+        .where(F.col("article_id").isNotNull() & F.col("ts").isNotNull())
+    )
+
+
 def _delivery_rank() -> Column:
     w = Window.partitionBy("revision_id").orderBy(F.col("ingested_at").desc())
     return F.row_number().over(w)

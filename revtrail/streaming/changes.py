@@ -3,9 +3,9 @@
 The stream is a landing folder of Parquet files with the change schema,
 read in arrival order.  Delivery is at least once: a replay is an identical
 copy of a change (same change_id and arrival time) that follows it
-shortly, so replays are dropped with ``dropDuplicatesWithinWatermark`` on
-change_id under a watermark on ``arrived_at``, which keeps only a bounded
-window of change ids in the state store.
+at any distance.  Per-revision states are maxima and sets, which a replay
+does not alter; the other jobs keep the change ids seen in the state store
+and drop a change whose id they hold, however late it or its replay comes.
 
 Every job runs with a checkpoint folder, so a stopped job resumes from its
 last committed micro-batch.  Sinks are exactly once: the Parquet file sink
@@ -41,9 +41,6 @@ from revtrail.sources.changes import is_valid_kind, normalise_changes, normalise
 from revtrail.sources.schemas import CHANGES
 from revtrail.streaming import keyed
 
-# How long after a change its replays may still arrive (arrival time).
-REPLAY_HORIZON = "1 day"
-
 STATE_SCHEMA = (
     "revision_id long, last_change struct<ts: timestamp_ntz, change_id: long, kind: string>, "
     "last_create struct<ts: timestamp_ntz, change_id: long, article_id: long>, "
@@ -64,14 +61,12 @@ def read_change_stream(
     return reader.parquet(landing)
 
 
-def drop_replays(changes: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """One row per change_id; replays within ``horizon`` of arrival are dropped."""
-    return (
-        changes.withColumn("_arrival", as_instant("arrived_at"))
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .drop("_arrival")
-    )
+def drop_replays(changes: DataFrame) -> DataFrame:
+    """One row per change_id, whatever the delay of a change or of its replays.
+
+    The state holds every change id, spread over the shuffle partitions.
+    """
+    return changes.dropDuplicates(["change_id"])
 
 
 def _run(writer, checkpoint: str, target: str | None = None, wait: bool = True) -> StreamingQuery:
@@ -124,7 +119,7 @@ def maintain_revision_states(
     spark: SparkSession, landing: str, states_path: str, checkpoint: str, files_per_trigger=None
 ) -> StreamingQuery:
     """Keep every revision's last change and last create up to date, exactly once."""
-    changes = normalise_changes(drop_replays(read_change_stream(spark, landing, files_per_trigger)))
+    changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
     writer = states.writeStream.outputMode("update").foreachBatch(keyed.batch_writer(states_path))
     return _run(writer, checkpoint)
@@ -189,7 +184,7 @@ def maintain_current_revisions(
 
     With ``counts_path``, each article's number of live revisions is upserted too.
     """
-    changes = normalise_changes(drop_replays(read_change_stream(spark, landing, files_per_trigger)))
+    changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
     writer = states.writeStream.outputMode("update").foreachBatch(
         _current_batch_writer(states_path, current_path, counts_path)
@@ -271,24 +266,25 @@ def count_creates_by_hour_watermarked(
 ) -> StreamingQuery:
     """Hourly create counts finalised by an event-time watermark, appended once per window.
 
-    Replays are dropped under the same watermark.  A change whose hour has
-    already been finalised when it arrives is dropped, which is what keeps
-    the state bounded.
+    A change counts as long as its hour is open.  One whose hour has been
+    finalised when it arrives is dropped, and the change ids of an hour are
+    forgotten with it, which is what keeps the state bounded.
     """
     rows = (
         read_change_stream(spark, landing, files_per_trigger)
         .withColumn("_event", as_instant("ts"))
         .withWatermark("_event", delay)
-        .dropDuplicatesWithinWatermark(["change_id"])
+        .withColumn("_hour", F.window("_event", "1 hour"))
+        .dropDuplicates(["change_id", "_hour"])
     )
     creates = normalise_changes(rows).where(F.col("kind") == "create")
-    counts = creates.groupBy(F.window("_event", "1 hour"), "article_id").agg(
+    counts = creates.groupBy("_hour", "article_id").agg(
         F.count(F.lit(1)).alias("creates")
     )
     result = counts.select(
         "article_id",
-        as_wall_clock("window.start").alias("window_start"),
-        as_wall_clock("window.end").alias("window_end"),
+        as_wall_clock("_hour.start").alias("window_start"),
+        as_wall_clock("_hour.end").alias("window_end"),
         "creates",
     )
     writer = result.writeStream.format("parquet").outputMode("append")

@@ -53,8 +53,9 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def _commit(spark: SparkSession, path: str, name: str, batch_id: int, folder: str, base: bool):
+    """Record a batch.  Each attempt has its own folder, so one that a stop left half-written is no obstacle."""
     spark.createDataFrame([(batch_id, folder, base)], COMMIT_SCHEMA).coalesce(1).write.json(
-        f"{path}/commits/{name}"
+        f"{path}/commits/{name}-{uuid.uuid4().hex[:8]}"
     )
 
 
@@ -103,4 +104,4 @@ def compact(spark: SparkSession, path: str, keys, schema) -> None:
     rows = read_latest(spark, path, keys, schema)
     folder = f"batch-{newest:020d}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(f"{path}/data/{folder}")
-    _commit(spark, path, f"base-{newest:020d}-{uuid.uuid4().hex[:8]}", newest, folder, True)
+    _commit(spark, path, f"base-{newest:020d}", newest, folder, True)

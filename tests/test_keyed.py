@@ -1,5 +1,6 @@
 """The keyed micro-batch table: replays are skipped, uncommitted folders ignored, compaction exact."""
 
+import os
 import tempfile
 
 from revtrail.streaming import keyed
@@ -30,3 +31,12 @@ def test_latest_row_per_key_across_batches(spark):
 def test_empty_table_reads_as_no_rows(spark):
     path = tempfile.mkdtemp(prefix="revtrail-test-") + "/table"
     assert _rows(spark, path) == []
+
+
+def test_a_half_written_commit_is_no_obstacle(spark):
+    path = tempfile.mkdtemp(prefix="revtrail-test-") + "/table"
+    keyed.write_batch(spark.createDataFrame([(1, "a")], SCHEMA), 0, path)
+    # What a stop during the commit of batch 1 leaves: a folder with an unfinished file.
+    os.makedirs(f"{path}/commits/{1:020d}-stopped/_temporary/0")
+    keyed.write_batch(spark.createDataFrame([(1, "b")], SCHEMA), 1, path)
+    assert _rows(spark, path) == [(1, "b")]

@@ -10,6 +10,7 @@ from revtrail.operators.timeindex import (
     index_rows,
     new_generation,
     read_time_index,
+    scan_time_index,
     write_index_days,
 )
 from revtrail.plans.refresh import build_indexed_history, refresh_time_index
@@ -65,3 +66,44 @@ def test_refresh_moves_and_removes_rows(spark):
     assert got == [(1, 10), (2, 10), (4, 12)]
     days = {r["revision_id"]: r["day"] for r in read_time_index(spark, index).collect()}
     assert days[2] == dt.date(2024, 1, 5)
+
+
+FEED = (
+    "revision_id long, article_id long, ts timestamp_ntz, parent_id long, contributor string, "
+    "is_minor boolean, byte_len int, comment string, ingested_at timestamp_ntz"
+)
+
+
+def _feed(spark, rows):
+    """Made-up deliveries from (revision_id, article_id, ts, ingested_at)."""
+    return spark.createDataFrame([(r, a, ts, None, "a", False, 1, None, at) for r, a, ts, at in rows], FEED)
+
+
+def test_an_index_can_become_empty_and_grow_again(spark):
+    d, index = dt.datetime, tempfile.mkdtemp(prefix="revtrail-test-") + "/index"
+    rows = [(1, 10, d(2024, 1, 1), d(2024, 1, 2))]
+    build_indexed_history(spark, _feed(spark, rows), index)
+    # What a stop during the manifest of the next version leaves.
+    os.makedirs(f"{index}/_manifest/v00000001-stopped/_temporary/0")
+    rows.append((1, None, d(2024, 1, 1), d(2024, 1, 3)))
+    refresh_time_index(spark, _feed(spark, rows), index)
+    assert _rows(read_time_index(spark, index)) == []
+    rows.append((2, 11, d(2024, 1, 5), d(2024, 1, 6)))
+    refresh_time_index(spark, _feed(spark, rows), index)
+    assert [r[2] for r in _rows(read_time_index(spark, index))] == [2]
+
+
+def test_refresh_from_an_index_without_rows(spark):
+    d, index = dt.datetime, tempfile.mkdtemp(prefix="revtrail-test-") + "/index"
+    feed = _feed(spark, [(1, 10, d(2024, 1, 1), d(2024, 1, 2))])
+    build_indexed_history(spark, feed, index, "2023-01-01 00:00:00")
+    refresh_time_index(spark, feed, index)
+    assert [r[2] for r in _rows(read_time_index(spark, index))] == [1]
+
+
+def test_an_end_at_midnight_reads_no_day_of_its_own(spark):
+    d, index = dt.datetime, tempfile.mkdtemp(prefix="revtrail-test-") + "/index"
+    build_indexed_history(spark, _feed(spark, [(i, 10, d(2024, 3, 30 + i), d(2024, 5, 1)) for i in (0, 1)] + [(2, 10, d(2024, 4, 1), d(2024, 5, 1))]), index)
+    rows = scan_time_index(spark, index, "2024-03-30T00:00:00Z", "2024-04-01T00:00:00Z")
+    assert not any("day=2024-04-01" in f for f in rows.inputFiles())
+    assert [r.revision_id for r in rows.collect()] == [1]

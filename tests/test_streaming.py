@@ -100,3 +100,30 @@ def test_current_revisions_are_upserted_per_batch(spark):
     assert got == [(7, 101, D(2024, 11, 1, 11)), (8, 102, D(2024, 11, 1, 12))]
     live = sorted(tuple(r) for r in stream.read_live_counts(spark, counts).collect())
     assert live == [(7, 1), (8, 2)]
+
+
+def _change(i, ts, arrived, kind="create"):
+    """A made-up change of revision 200 + i of article 7."""
+    return (i, 200 + i, 7, kind, ts, 1, arrived)
+
+
+def test_a_change_that_lands_days_late_is_kept_and_its_replay_dropped(spark):
+    work = tempfile.mkdtemp(prefix="revtrail-test-")
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    late = _change(1, D(2024, 11, 1), D(2024, 11, 1))
+    for name, rows in (("a", [_change(2, D(2024, 11, 9), D(2024, 11, 9))]), ("b", [late]), ("c", [_change(3, D(2024, 11, 20), D(2024, 11, 20))]), ("d", [late])):
+        _land(spark, landing, name, rows)
+        stream.ingest_changes(spark, f"{landing}/*", out, ckpt)
+    assert sorted(r["change_id"] for r in stream.read_ingested(spark, out).collect()) == [1, 2, 3]
+
+
+def test_an_open_hour_counts_its_changes_once(spark):
+    work = tempfile.mkdtemp(prefix="revtrail-test-")
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    early, now = _change(1, D(2024, 11, 1, 11, 10), D(2024, 11, 1, 13)), D(2024, 11, 1, 12, 31)
+    # The watermark stands at 11:31 when the change of 11:10 comes, twice; the last change closes its hour.
+    for name, rows in (("a", [_change(2, now, now)]), ("b", [early, early]), ("c", [early]), ("d", [_change(3, D(2024, 11, 2), D(2024, 11, 2))]), ("e", [_change(4, D(2024, 11, 3), D(2024, 11, 3))])):
+        _land(spark, landing, name, rows)
+        stream.count_creates_by_hour_watermarked(spark, f"{landing}/*", out, ckpt)
+    counts = {r["window_start"]: r["creates"] for r in spark.read.parquet(out).collect()}
+    assert counts[D(2024, 11, 1, 11)] == 1 and counts[D(2024, 11, 1, 12)] == 1
