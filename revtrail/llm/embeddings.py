@@ -2,7 +2,7 @@
 
 A vector is turned by fast Hadamard rotations with random signs; its bucket
 is the axis that it comes to lie nearest to. Each table joins the buckets of
-two rotations, and a vector is also filed under the next best choices, so
+three rotations, and a vector is also filed under the next best choices, so
 that pairs on either side of a border still meet. All pairs that meet are
 verified by their cosine. Buckets are compared in tiles of bounded size, and
 a pair counts only where it first meets, so no list of pairs is ever made.
@@ -22,8 +22,8 @@ from revtrail.llm.components import connected_components
 from revtrail.llm.runs import run_bounds, whole_runs
 from revtrail.workspace import ensure_checkpoint_dir
 
-TABLES = 5
-ROTATIONS = 2
+TABLES = 8
+ROTATIONS = 3
 PROBES = 1 + ROTATIONS
 TILE = 1024
 
@@ -117,7 +117,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, tables: int = TABLES)
     repeated rows count as equal vectors. Other columns are not read.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select("vec_id", "label", "embedding")
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
 
     @F.pandas_udf("array<long>")
@@ -151,7 +151,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, tables: int = TABLES)
         for frame in whole_runs(batches, tile):
             for start, stop in run_bounds(frame, tile):
                 run = frame.iloc[start:stop]
-                own = np.stack(run["embedding"].to_list())
+                own = np.stack(run["embedding"].to_list()).astype(float)
                 own = own / np.abs(own).max(axis=1, keepdims=True)
                 own /= np.linalg.norm(own, axis=1, keepdims=True)
                 ids, links, roots = compare(
