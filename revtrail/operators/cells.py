@@ -240,3 +240,39 @@ def encode_index_cells(revs: DataFrame, cell_ts: int) -> DataFrame:
         F.lit(cell_ts).cast("bigint").alias("cell_ts"),
         "value",
     )
+
+
+def encode_result_cells(
+    lists: DataFrame, top: DataFrame, snapshot: DataFrame, min_count: int, cell_ts: int
+) -> DataFrame:
+    """The results of the range queries and the snapshot as cells of one row per article.
+
+    From ``lists`` (article_id, revision_count, revision_ids): the greatest
+    revision id, the count and ids as text, and the count, also under the
+    threshold's column if it is at least ``min_count`` and under the top's
+    column if the article is in ``top``.  The snapshot's cells are those of
+    ``encode_snapshot_cells``.
+    """
+    count = int32_to_bytes("revision_count")
+    ids = F.array_join(F.transform("revision_ids", lambda x: x.cast("string")), " ")
+    text = F.concat_ws(" ", F.col("revision_count").cast("string"), ids)
+
+    def cell(family: str, qualifier: str, value: Column) -> Column:
+        return F.struct(
+            F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), value.alias("value")
+        )
+
+    cells = F.array(
+        cell("q1", "revid", int64_to_bytes(F.element_at("revision_ids", -1))),
+        cell("q2", "revstr", text.cast("binary")),
+        cell("q4", "modify_int", count),
+        cell("q3", "modify", F.when(F.col("revision_count") >= F.lit(min_count), count)),
+        cell("q4", "modify", F.when(F.col("_top"), count)),
+    )
+    marked = lists.join(top.select("article_id", F.lit(True).alias("_top")), "article_id", "left")
+    ranged = marked.select(int64_to_bytes("article_id").alias("row_key"), F.inline(cells)).where(
+        "value is not null"
+    )
+    return ranged.select(
+        "row_key", "family", "qualifier", F.lit(cell_ts).cast("bigint").alias("cell_ts"), "value"
+    ).unionByName(encode_snapshot_cells(snapshot, cell_ts))

@@ -111,3 +111,29 @@ def late_changes(changes: DataFrame, max_delay_us: int = 86_400_000_000) -> Data
         "arrived_at",
         lateness.alias("lateness_us"),
     ).where(F.col("lateness_us") > F.lit(max_delay_us))
+
+
+def live_article_sizes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """(article_id, revision_id, ts, byte_len) of each article's current revision after the changes.
+
+    ``history`` carries byte_len.  A revision has the size of its last
+    create, so a restore, which names none, keeps it; a revision without a
+    create keeps that of the history.
+    """
+    created = F.when(
+        F.col("kind") == "create", F.struct("ts", "change_id", "article_id", "byte_len")
+    )
+    states = changes.groupBy("revision_id").agg(
+        (F.max(F.struct("ts", "change_id", "kind"))["kind"] == "delete").alias("deleted"),
+        F.max(created).alias("made"),
+    )
+    columns = ["revision_id", "article_id", "ts", "byte_len"]
+    live = states.where(~F.col("deleted") & F.col("made").isNotNull()).select(
+        "revision_id", "made.article_id", "made.ts", "made.byte_len"
+    )
+    replaced = states.where(F.col("deleted") | F.col("made").isNotNull()).select("revision_id")
+    merged = history.select(*columns).join(replaced, "revision_id", "left_anti").unionByName(live)
+    latest = F.max(F.struct("ts", "revision_id", "byte_len"))
+    return merged.groupBy("article_id").agg(latest.alias("_v")).select(
+        "article_id", "_v.revision_id", "_v.ts", "_v.byte_len"
+    )

@@ -226,3 +226,40 @@ def upsert_results_job(
     from revtrail.sinks.results import upsert_results
 
     return {"result": write_table(upsert_results(existing, updates, keys), f"{out_dir}/result")}
+
+
+def export_result_cells_job(
+    spark: SparkSession,
+    history_path: str,
+    start: str,
+    end: str,
+    min_count: int,
+    k: int,
+    instant: str,
+    cell_ts: int,
+    out_dir: str,
+    stored_path: str | None = None,
+    raw_feed: bool = True,
+) -> dict:
+    """Store the results of the five queries as cells, as a new version of the result table.
+
+    Cells of ``stored_path``, an earlier version, stay unless this run has a
+    value for the same row and column.
+    """
+    from revtrail.operators.cells import encode_result_cells
+    from revtrail.sinks.results import upsert_results
+
+    check_range(start, end)
+    check_count(min_count, "min_count")
+    check_count(k, "k")
+    parse_utc_text(instant, "instant")
+    revs = open_history(spark, history_path, raw_feed)
+    lists = spark.read.parquet(write_table(agg.revision_lists(revs, start, end), f"{out_dir}/lists"))
+    top = agg.rank_top(lists, k)
+    cells = encode_result_cells(lists, top, snapshot_as_of(revs, instant), min_count, cell_ts)
+    if stored_path is not None:
+        new = spark.read.parquet(write_table(cells, f"{out_dir}/new"))
+        cells = upsert_results(
+            spark.read.parquet(stored_path), new, ["row_key", "family", "qualifier"]
+        )
+    return {"result": write_table(cells, f"{out_dir}/result")}

@@ -368,6 +368,14 @@ def encode_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cellops.encode_index_cells(history(spark, tables_dir), CELL_WRITE_TIME)
 
 
+def export_result_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.export_result_cells_job(
+        spark, feed_path(tables_dir), START, END, MIN_COUNT, TOP_K, INSTANT, CELL_WRITE_TIME,
+        fresh_folder(spark, "result-cells"),
+    )
+    return spark.read.parquet(out["result"])
+
+
 def revisions_in_range_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.revisions_in_range(cells_history(spark, tables_dir), START, END)
 
@@ -464,6 +472,11 @@ def snapshot_as_of_with_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return snapshot_as_of(merged, CHANGES_INSTANT)
 
 
+def live_article_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes = changesrc.clean_changes(_changes(spark, tables_dir))
+    return chg.live_article_sizes(_detailed_history(spark, tables_dir), changes)
+
+
 # --- per-period analytics, chains and merges ----------------------------------
 
 
