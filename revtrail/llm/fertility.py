@@ -86,7 +86,7 @@ def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
 
 def word_counts(text: str) -> dict:
     """Words, their characters, symbols, lines that repeat an earlier one, and repeated words."""
-    hashes, chars = [np.empty(0, np.uint64)], 0
+    hashes = [np.empty(0, np.uint64)]
     for part in sections(text):
         words = part.encode("utf-8", "replace").split()
         hashes.append(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64))

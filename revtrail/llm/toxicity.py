@@ -170,7 +170,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     for i, own in enumerate(seen["terms"]):
         has[i, own] = True
     if len(seen):
-        order = np.lexsort(np.packbits(has, axis=1).T) if has.shape[1] else slice(None)
+        # Rows arrive in any order; sorted, they give the same sums in every run.
+        order = np.lexsort((seen["toxic"].to_numpy(), *np.packbits(has, axis=1).T))
         model.fit(has[order], seen["toxic"].to_numpy()[order], share)
     return model
 
