@@ -219,6 +219,15 @@ def apply_changes_job(spark: SparkSession, feed_path: str, changes_path: str, ou
     return {"history": write_table(merged, f"{out_dir}/history"), "quarantine": quarantine}
 
 
+def repair_parent_links_job(spark: SparkSession, feed_path: str, out_dir: str) -> dict:
+    """Write the history with repaired parent links, the recorded ones and what was wrong with them."""
+    from revtrail.operators.links import repair_parent_links
+    from revtrail.sources.feed import clean_history_with_parents
+
+    revs = clean_history_with_parents(read_revision_feed(spark, feed_path))
+    return {"history": write_table(repair_parent_links(revs), f"{out_dir}/history")}
+
+
 def upsert_results_job(
     spark: SparkSession, existing: DataFrame, updates: DataFrame, keys, out_dir: str
 ) -> dict:

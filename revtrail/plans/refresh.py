@@ -2,11 +2,12 @@
 
 The index manifest records ``ingested_before``: every feed row delivered
 before it is reflected in the index.  A refresh takes the later deliveries,
-works out which days they touch (where their revisions were and where they
-are now), writes the complete new content of exactly those days as a new
+finds the revisions whose index row they alter and the days these were and are
+on, writes the complete new content of exactly those days as a new
 generation of day folders, and then commits a new manifest version that
-points those days at the new generation and advances the bound.  Untouched
-days are never rewritten, and nothing is deleted.
+points those days at the new generation and advances the bound.  Other days
+are never rewritten, also not for a delivery that only changed a comment, and
+nothing is deleted.
 
 Restarts: a run that stops before its manifest commit leaves only
 unreferenced folders, which readers never see; the next run recomputes the
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.timecols import utc_day
 from revtrail.operators.timeindex import (
     index_folders,
     index_rows,
@@ -33,6 +35,7 @@ from revtrail.operators.timeindex import (
     written_days,
 )
 from revtrail.sources.feed import clean_history, latest_deliveries
+from revtrail.workspace import ensure_checkpoint_dir
 
 
 def _next_bound(feed: DataFrame) -> str | None:
@@ -75,20 +78,31 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
     # Later deliveries all postdate the indexed ones, so the latest new
     # delivery of a revision is its current state (possibly without a time).
     current = latest_deliveries(new)
-    affected = current.select("revision_id")
-    old_rows = read_time_index(spark, index_path).join(affected, "revision_id", "left_semi")
-    new_rows = index_rows(current.where(F.col("article_id").isNotNull() & F.col("ts").isNotNull()))
-    # The touched days: a calendar-bounded list, small whatever the data size.
-    days = sorted(
-        r["day"] for r in old_rows.select("day").union(new_rows.select("day")).distinct().collect()
+    was = F.struct("ts", "article_id")
+    indexed = (
+        read_time_index(spark, index_path)
+        .join(current.select("revision_id"), "revision_id", "left_semi")
+        .select("revision_id", was.alias("was"))
+    )
+    valid = F.col("article_id").isNotNull() & F.col("ts").isNotNull()
+    delivered = current.select("revision_id", F.when(valid, was).alias("now"))
+    ensure_checkpoint_dir(spark)
+    altered = (
+        delivered.join(indexed, "revision_id", "left")
+        .where(~F.col("was").eqNullSafe(F.col("now")))
+        .checkpoint()
     )
+    new_rows = index_rows(altered.where("now is not null").select("revision_id", "now.*"))
+    # The touched days: a calendar-bounded list, small whatever the data size.
+    touched_days = altered.select(F.explode(F.array(utc_day("was.ts"), utc_day("now.ts"))).alias("day"))
+    days = sorted(r["day"] for r in touched_days.where("day is not null").distinct().collect())
     if days:
         touched = [
             f for f in index_folders(spark, index_path)
             if f.split("/day=")[-1].split("/")[0] in {d.isoformat() for d in days}
         ]
         kept = read_index_folders(spark, index_path, touched).join(
-            affected, "revision_id", "left_anti"
+            altered, "revision_id", "left_anti"
         )
         content = kept.unionByName(new_rows)
         gen = new_generation()
@@ -102,3 +116,51 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
     write_manifest(spark, index_path, version + 1, manifest_rows, next_bound)
     return next_bound
 
+
+def refresh_report(feed: DataFrame, ingested_before: str) -> DataFrame:
+    """What a refresh alters in an index of the deliveries before a bound, per day that it rewrites.
+
+    (day, rows_before, rows_after, arrived, departed, moved_in, moved_out,
+    corrected).  ``corrected`` revisions stay on their day with another time
+    or article.  One pass over the feed: a revision's state before and after
+    are two aggregates of its deliveries.
+    """
+    early = F.col("ingested_at") < F.lit(ingested_before).cast("timestamp_ntz")
+    state = F.struct("ts", "article_id")
+    states = feed.groupBy("revision_id").agg(
+        F.max_by(state, F.when(early, F.col("ingested_at"))).alias("was"),
+        F.max_by(state, "ingested_at").alias("now"),
+    )
+
+    def if_valid(name: str):
+        valid = F.col(f"{name}.ts").isNotNull() & F.col(f"{name}.article_id").isNotNull()
+        return F.when(valid, F.col(name)).alias(name)
+
+    states = states.select(if_valid("was"), if_valid("now"))
+    old_day, new_day = utc_day("was.ts"), utc_day("now.ts")
+    same_day = F.coalesce(old_day == new_day, F.lit(False))
+    corrected = same_day & (F.col("was") != F.col("now"))
+    left = F.struct(
+        old_day.alias("day"),
+        F.when(new_day.isNull(), "departed").when(~same_day, "moved_out").when(corrected, "corrected").alias("event"),
+        F.lit(1).alias("before"),
+        F.when(same_day, 1).otherwise(0).alias("after"),
+    )
+    came = F.struct(
+        new_day.alias("day"),
+        F.when(old_day.isNull(), "arrived").otherwise("moved_in").alias("event"),
+        F.lit(0).alias("before"),
+        F.lit(1).alias("after"),
+    )
+    sides = F.array(F.when(old_day.isNotNull(), left), F.when(new_day.isNotNull() & ~same_day, came))
+    counts = [
+        F.count_if(F.coalesce(F.col("event") == name, F.lit(False))).alias(name)
+        for name in ("arrived", "departed", "moved_in", "moved_out", "corrected")
+    ]
+    return (
+        states.select(F.inline(F.filter(sides, lambda s: s.isNotNull())))
+        .groupBy("day")
+        .agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), *counts, F.count("event").alias("_events"))
+        .where("_events > 0")
+        .drop("_events")
+    )

@@ -19,6 +19,7 @@ from revtrail.operators import periods
 from revtrail.operators.chains import chain_roots
 from revtrail.operators import requests as reqops
 from revtrail.operators import timeindex as tix
+from revtrail.operators.related import related_articles as _related_articles
 from revtrail.operators.snapshot import snapshot_as_of
 from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
 from revtrail.plans import jobs
@@ -174,6 +175,10 @@ def revision_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.revision_size_changes(_detailed_history(spark, tables_dir), START, END)
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _related_articles(_detailed_history(spark, tables_dir), START, END)
+
+
 # --- time index ------------------------------------------------------------
 
 
@@ -223,6 +228,11 @@ def refresh_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tix.read_time_index(spark, index_path)
 
 
+def index_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_revision_feed(spark, feed_path(tables_dir))
+    return _refresh.refresh_report(feed, INDEX_START_STATE_BEFORE)
+
+
 def revisions_in_range_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     index_path = _current_index(spark, tables_dir)
     out = jobs.revisions_in_range_job(
@@ -498,6 +508,11 @@ def revision_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain_roots(clean_history_with_parents(feed))
 
 
+def repair_parent_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.repair_parent_links_job(spark, feed_path(tables_dir), fresh_folder(spark, "parent-links"))
+    return spark.read.parquet(out["history"]).drop("ts")
+
+
 def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = history(spark, tables_dir)
     out = jobs.upsert_results_job(

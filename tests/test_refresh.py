@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from revtrail.operators.timeindex import (
     index_rows,
+    latest_manifest,
     new_generation,
     read_time_index,
     scan_time_index,
     write_index_days,
 )
-from revtrail.plans.refresh import build_indexed_history, refresh_time_index
+from revtrail.plans.refresh import build_indexed_history, refresh_report, refresh_time_index
 from revtrail.sources.feed import clean_history, read_revision_feed
 from tests.conftest import tables_dir
 
@@ -107,3 +108,26 @@ def test_an_end_at_midnight_reads_no_day_of_its_own(spark):
     rows = scan_time_index(spark, index, "2024-03-30T00:00:00Z", "2024-04-01T00:00:00Z")
     assert not any("day=2024-04-01" in f for f in rows.inputFiles())
     assert [r.revision_id for r in rows.collect()] == [1]
+
+
+def test_report_names_the_rewritten_days(spark):
+    """Deliveries made up for the test: one each that arrives, leaves, moves, is corrected, only repeats."""
+    d, index = dt.datetime, tempfile.mkdtemp(prefix="revtrail-test-") + "/index"
+    first, later = d(2024, 2, 1), d(2024, 3, 1)
+    rows = [
+        (1, 10, d(2024, 1, 1, 5), first), (1, 10, d(2024, 1, 2, 5), later),
+        (2, 10, d(2024, 1, 3, 5), first), (2, None, d(2024, 1, 3, 5), later),
+        (3, 10, d(2024, 1, 4, 5), first), (3, 11, d(2024, 1, 4, 5), later),
+        (4, 10, d(2024, 1, 5, 5), first), (4, 10, d(2024, 1, 5, 5), later),
+        (5, 10, d(2024, 1, 4, 6), later),
+    ]
+    feed = _feed(spark, rows)
+    report = {r.day.day: tuple(r)[1:] for r in refresh_report(feed, "2024-02-15 00:00:00").collect()}
+    assert report == {
+        1: (1, 0, 0, 0, 0, 1, 0), 2: (0, 1, 0, 0, 1, 0, 0), 3: (1, 0, 0, 1, 0, 0, 0), 4: (1, 2, 1, 0, 0, 0, 1),
+    }
+    build_indexed_history(spark, feed, index, "2024-02-15 00:00:00")
+    before = dict(latest_manifest(spark, index)[1].where("day is not null").select("day", "gen").collect())
+    refresh_time_index(spark, feed, index)
+    after = dict(latest_manifest(spark, index)[1].where("day is not null").select("day", "gen").collect())
+    assert {day.day for day in before | after if before.get(day) != after.get(day)} == set(report)
