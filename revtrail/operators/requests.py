@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import UTC_TEXT_PATTERN, utc_day, utc_month
-from revtrail.operators.aggregates import count_revisions, list_revisions
-from revtrail.operators.preview import LARGEST_LIMIT, numbered_all, numbered_prefix
+from revtrail.operators.aggregates import list_revisions
+from revtrail.operators.preview import LARGEST_LIMIT, number_rows, numbered_all, numbered_prefix
 from revtrail.operators.snapshot import snapshots_at_instants
 
 RANGE_QUERIES = (
@@ -31,7 +31,7 @@ KNOWN_QUERIES = RANGE_QUERIES + INSTANT_QUERIES + ("preview",)
 EXACT_UTC_TEXT = UTC_TEXT_PATTERN.removesuffix("$") + r"\z"
 EXACT_INTEGER_TEXT = r"^-?[0-9]+\z"
 
-# Request days joined by broadcast when there are at most this many (request, day) rows.
+# Months or days of requests joined by broadcast when there are at most this many rows.
 BROADCAST_REQUEST_DAYS = 500_000
 
 
@@ -107,42 +107,71 @@ def valid_requests(checked: DataFrame, query: str) -> DataFrame:
     return checked.where(F.col("valid") & (F.col("query") == F.lit(query)))
 
 
-def _request_buckets(ranges: DataFrame, bucket) -> DataFrame:
-    """(request_id, start_ts, end_ts, bucket) for every bucket a non-empty range touches."""
-    step = F.expr("INTERVAL 1 DAY") if bucket is utc_day else F.expr("INTERVAL 1 MONTH")
-    return ranges.where(F.col("start_ts") < F.col("end_ts")).select(
+def _pieces(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The months that lie wholly inside each range, and the days before and after those.
+
+    (request_id, _month) and (request_id, start_ts, end_ts, _day).  A range has
+    at most about sixty such days, however long it is.
+    """
+    first, end = F.add_months(utc_month("start_ts"), 1), utc_month("end_ts")
+    first_day, last_day = utc_day("start_ts"), utc_day("end_ts")
+    day, month = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 MONTH")
+    around = F.concat(F.sequence(first_day, F.date_sub(first, 1), day), F.sequence(end, last_day, day))
+    # Each case says when its sequence runs forwards: Spark may build it before it drops empty ranges.
+    spans_months = first < end
+    pieces = ranges.where(F.col("start_ts") < F.col("end_ts")).select(
         "request_id",
         "start_ts",
         "end_ts",
-        F.explode(F.sequence(bucket("start_ts"), bucket("end_ts"), step)).alias("_bucket"),
+        F.when(spans_months, F.sequence(first, F.add_months(end, -1), month)).alias("_months"),
+        F.when(spans_months, around)
+        .when(first_day <= last_day, F.sequence(first_day, last_day, day))
+        .alias("_days"),
     )
+    months = pieces.select("request_id", F.explode("_months").alias("_month"))
+    days = pieces.select("request_id", "start_ts", "end_ts", F.explode("_days").alias("_day"))
+    return (
+        _broadcast_if_small(months, BROADCAST_REQUEST_DAYS),
+        _broadcast_if_small(days, BROADCAST_REQUEST_DAYS),
+    )
+
+
+def _on_days(revs: DataFrame, days: DataFrame) -> DataFrame:
+    """Pairs (request, revision) on the given days, within the request's strict bounds."""
+    inside = (F.col("ts") > F.col("start_ts")) & (F.col("ts") < F.col("end_ts"))
+    return revs.withColumn("_day", utc_day("ts")).join(days, "_day").where(inside)
 
 
 def revisions_per_request(revs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pairs (request, revision) with start_ts < ts < end_ts, for many ranges at once.
 
-    Each range is cut into the UTC days it spans and joined to the history
-    on the day, then the strict bounds decide.  If the (request, day) rows
-    exceed the broadcast limit (ranges spanning centuries, say), months are
-    used instead of days; the history is never shuffled while the bucket
-    table is within the limit, which is checked with a count.  Beyond it
-    both sides are shuffled on the bucket and adaptive execution splits
-    busy buckets.
+    Revisions meet the ranges on whole months, and on days beside those, where
+    the strict bounds decide.  The history is not shuffled while the months and
+    days of the requests are few enough for a broadcast, which is checked with a
+    count; beyond it adaptive execution splits busy months.
+    """
+    months, days = _pieces(ranges)
+    columns = ["request_id", "article_id", "revision_id", "ts"]
+    whole = revs.withColumn("_month", utc_month("ts")).join(months, "_month")
+    return whole.select(*columns).unionByName(_on_days(revs, days).select(*columns))
+
+
+def counts_per_request(revs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(request_id, article_id, revision_count) for many ranges at once.
+
+    The revisions are counted per article and month first, and a range adds up
+    the months that lie wholly inside it.  Only the days beside those are
+    matched revision by revision, so the work follows the number of articles
+    and months rather than that of revisions times requests.
     """
-    bucket = utc_day
-    buckets = _request_buckets(ranges, bucket)
-    n = buckets.count()
-    if n > BROADCAST_REQUEST_DAYS:
-        bucket = utc_month
-        buckets = _request_buckets(ranges, bucket)
-        n = buckets.count()
-    if n <= BROADCAST_REQUEST_DAYS:
-        buckets = F.broadcast(buckets)
-    keyed = revs.select("article_id", "revision_id", "ts", bucket("ts").alias("_bucket"))
+    months, days = _pieces(ranges)
+    monthly = revs.groupBy("article_id", utc_month("ts").alias("_month")).agg(F.count("*").alias("_n"))
+    whole = monthly.join(months, "_month").select("request_id", "article_id", "_n")
+    beside = _on_days(revs, days).select("request_id", "article_id", F.lit(1).cast("bigint").alias("_n"))
     return (
-        keyed.join(buckets, "_bucket")
-        .where((F.col("ts") > F.col("start_ts")) & (F.col("ts") < F.col("end_ts")))
-        .select("request_id", "article_id", "revision_id", "ts")
+        whole.unionByName(beside)
+        .groupBy("request_id", "article_id")
+        .agg(F.sum("_n").alias("revision_count"))
     )
 
 
@@ -153,7 +182,7 @@ def revisions_in_range_by_request(revs: DataFrame, checked: DataFrame) -> DataFr
 
 def revision_counts_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
     ranges = valid_requests(checked, "revision_counts")
-    return count_revisions(revisions_per_request(revs, ranges), ["request_id", "article_id"])
+    return counts_per_request(revs, ranges)
 
 
 def revision_lists_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
@@ -163,30 +192,42 @@ def revision_lists_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
 
 def frequent_articles_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
     ranges = valid_requests(checked, "frequent_articles")
-    counts = count_revisions(revisions_per_request(revs, ranges), ["request_id", "article_id"])
     return (
-        counts.join(_broadcast_if_small(ranges.select("request_id", "n")), "request_id")
+        counts_per_request(revs, ranges)
+        .join(_broadcast_if_small(ranges.select("request_id", "n")), "request_id")
         .where(F.col("revision_count") >= F.col("n"))
         .select("request_id", "article_id", "revision_count")
     )
 
 
+# Up to this many articles a request, each task forwards only its own best ones.
+SHORT_TOP = 1000
+
+
 def top_articles_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
-    """Each request's top n articles; the largest n bounds a partial limit before the shuffle."""
-    ranges = valid_requests(checked, "top_articles")
-    largest = ranges.agg(F.max("n")).first()[0]
-    counts = count_revisions(revisions_per_request(revs, ranges), ["request_id", "article_id"])
-    if largest is None or largest <= 0:
-        return counts.select(
-            "request_id", F.lit(0).cast("bigint").alias("rank"), "article_id", "revision_count"
-        ).limit(0)
-    w = Window.partitionBy("request_id").orderBy(
-        F.col("revision_count").desc(), F.col("article_id").asc()
-    )
+    """Each request's top n articles.
+
+    Short lists are ranked per request after each task has cut its rows to
+    ``SHORT_TOP``.  Requests for more are ranked by a sort across partitions,
+    so no task holds all articles of a request, and the short ones don't wait for them.
+    """
+    ranges = valid_requests(checked, "top_articles").where(F.col("n") > 0)
+    order = [F.col("revision_count").desc(), F.col("article_id").asc()]
+    w = Window.partitionBy("request_id").orderBy(*order)
     ranked = (
-        counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
-        .where(F.col("rank") <= F.lit(int(largest)))
+        counts_per_request(revs, ranges.where(F.col("n") <= SHORT_TOP))
+        .withColumn("rank", F.row_number().over(w).cast("bigint"))
+        .where(F.col("rank") <= SHORT_TOP)
     )
+    long = ranges.where(F.col("n") > SHORT_TOP)
+    if not long.isEmpty():
+        placed = number_rows(counts_per_request(revs, long), ["request_id", *order])
+        before = placed.groupBy("request_id").agg((F.min("position") - 1).alias("_before"))
+        ranked = ranked.unionByName(
+            placed.join(_broadcast_if_small(before), "request_id")
+            .withColumn("rank", F.col("position") - F.col("_before"))
+            .select(*ranked.columns)
+        )
     return (
         ranked.join(_broadcast_if_small(ranges.select("request_id", "n")), "request_id")
         .where(F.col("rank") <= F.col("n"))
@@ -205,46 +246,32 @@ def snapshot_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-# Preview requests handled in one pass; more are answered in passes of this many.
-PREVIEWS_PER_PASS = 1000
-
-
-def _preview_pass(revs: DataFrame, asks: list[tuple[int, int]]) -> DataFrame:
-    """Number the rows once, then hand each row to every request whose n covers it."""
-    wants_all = any(n == 0 or n > LARGEST_LIMIT for _, n in asks)
-    numbered = numbered_all(revs) if wants_all else numbered_prefix(revs, max(n for _, n in asks))
-    wanted = F.array(
-        *[
-            F.named_struct(
-                F.lit("rid"), F.lit(rid).cast("bigint"), F.lit("n"), F.lit(n).cast("bigint")
-            )
-            for rid, n in asks
-        ]
-    )
-    takers = F.filter(wanted, lambda r: (r["n"] == 0) | (r["n"] >= F.col("position")))
-    return numbered.select(
-        F.explode(takers).alias("_taker"), "position", "article_id", "revision_id", "ts"
-    ).select(F.col("_taker.rid").alias("request_id"), "position", "article_id", "revision_id", "ts")
+# Positions are matched to preview requests in blocks of this many.
+PREVIEW_BLOCK = 10_000
 
 
 def preview_by_request(revs: DataFrame, checked: DataFrame) -> DataFrame:
     """Each valid preview request's first n rows with their positions (n = 0: all rows).
 
-    The requests are a short control list: it is counted, then read into
-    the plan as a literal array (in passes of ``PREVIEWS_PER_PASS``).  The
-    history is numbered once per pass, up to the largest n (or fully, when
-    a request asks for all rows), and each row is copied once per request
-    that wants it; no join is needed.
+    The history is numbered once, up to the largest n (or fully, when a request
+    asks for more than ``LARGEST_LIMIT`` or all rows).  Rows and requests then
+    meet on blocks of positions: all but a request's last block belong to it whole.
     """
     asks = valid_requests(checked, "preview").select("request_id", "n")
-    cols = ["request_id", "position", "article_id", "revision_id", "ts"]
-    if asks.count() == 0:
-        return numbered_prefix(revs, 1).select(
-            F.lit(None).cast("bigint").alias("request_id"), *cols[1:]
-        ).limit(0)
-    pairs = sorted((int(r["request_id"]), int(r["n"])) for r in asks.collect())
-    passes = [pairs[i : i + PREVIEWS_PER_PASS] for i in range(0, len(pairs), PREVIEWS_PER_PASS)]
-    out = _preview_pass(revs, passes[0])
-    for chunk in passes[1:]:
-        out = out.unionByName(_preview_pass(revs, chunk))
-    return out.select(*cols)
+    most = asks.agg(F.max("n").alias("n"), F.min("n").alias("least")).first()
+    if most["least"] == 0 or (most["n"] or 0) > LARGEST_LIMIT:
+        numbered = numbered_all(revs)
+        rows = numbered.count()
+    else:
+        rows = most["n"] or 1
+        numbered = numbered_prefix(revs, rows)
+    everything = (F.col("n") == 0) | (F.col("n") > rows)
+    taken = asks.withColumn("n", F.when(everything, F.lit(rows)).otherwise(F.col("n")))
+    last_block = F.floor((F.col("n") - 1) / PREVIEW_BLOCK)
+    blocks = taken.where("n > 0").select("request_id", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"))
+    return (
+        numbered.withColumn("_block", F.floor((F.col("position") - 1) / PREVIEW_BLOCK))
+        .join(_broadcast_if_small(blocks), "_block")
+        .where(F.col("position") <= F.col("n"))
+        .select("request_id", "position", "article_id", "revision_id", "ts")
+    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revtrail.functions.timecols import utc_day
 from revtrail.operators.ranges import filter_before
 
 
@@ -39,12 +40,24 @@ def snapshot_diff(revs: DataFrame, instant_a: str, instant_b: str) -> DataFrame:
     )
 
 
-# Instants handled in one pass; more are answered in passes of this many.
-INSTANTS_PER_PASS = 1000
+# The list of instants is joined by broadcast when it has at most this many.
+BROADCAST_INSTANTS = 100_000
 
 
-def _ntz_literal(value) -> Column:
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def _next_instants(revs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Per UTC day of the history: the instants on it in order, and the position of the first after it.
+
+    Days and instants are calendar-sized lists, whatever the number of revisions.
+    """
+    by_day = numbered.groupBy(utc_day("instant").alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("instant", "pos"))).alias("that_day"),
+        F.min("pos").alias("first_pos"),
+    )
+    days = revs.select(utc_day("ts").alias("day")).distinct()
+    later = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    return days.join(by_day, "day", "full").select(
+        "day", "that_day", F.min("first_pos").over(later).alias("after_day")
+    )
 
 
 def snapshots_at_instants(revs: DataFrame, instants: DataFrame) -> DataFrame:
@@ -52,65 +65,31 @@ def snapshots_at_instants(revs: DataFrame, instants: DataFrame) -> DataFrame:
 
     ``instants`` has one column ``instant`` (TIMESTAMP_NTZ).  Rather than
     pairing every revision with every instant, each revision is assigned to
-    the first instant after it (its bucket), reduced to the latest revision
-    per (article, bucket), and carried forward per article across the later
-    instants.  The work before the carry is one pass over the history; the
-    carry touches at most one row per article and instant, which is the
-    size of the answer.  The distinct instants are a request list, counted
-    before they are read into the plan as a literal array; past
-    ``INSTANTS_PER_PASS`` they are answered in several passes.
+    the first instant after it, found by its day, reduced to the latest revision
+    per article and instant, and carried forward per article across the later
+    instants.  The carry touches at most one row per article and instant,
+    which is the size of the answer.
     """
-    distinct = instants.select("instant").where(F.col("instant").isNotNull()).distinct()
-    if distinct.count() > INSTANTS_PER_PASS:
-        ranked = distinct.select(
-            "instant", (F.dense_rank().over(Window.orderBy("instant")) - 1).alias("_i")
-        )
-        n_passes = -(-distinct.count() // INSTANTS_PER_PASS)
-        parts = [
-            snapshots_at_instants(
-                revs,
-                ranked.where(
-                    F.floor(F.col("_i") / INSTANTS_PER_PASS) == F.lit(p)
-                ).select("instant"),
-            )
-            for p in range(n_passes)
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-    values = sorted(r[0] for r in distinct.collect())
-    if not values:
-        return revs.select(
-            F.lit(None).cast("timestamp_ntz").alias("instant"), "article_id", "revision_id", "ts"
-        ).limit(0)
-    bounds = F.array(*[_ntz_literal(v) for v in values])
-    n = len(values)
+    numbered = (
+        instants.select("instant")
+        .where(F.col("instant").isNotNull())
+        .distinct()
+        .withColumn("pos", F.row_number().over(Window.orderBy("instant")))
+    )
+    n = numbered.count()
+    if n <= BROADCAST_INSTANTS:
+        numbered = F.broadcast(numbered)
+    same_day = F.get(F.filter("that_day", lambda x: x["instant"] > F.col("ts")), F.lit(0))["pos"]
     bucketed = (
-        revs.select("article_id", "revision_id", "ts")
-        .withColumn("pos", F.size(F.filter(bounds, lambda x: x <= F.col("ts"))) + F.lit(1))
-        .where(F.col("pos") <= F.lit(n))
+        revs.select("article_id", "revision_id", "ts", utc_day("ts").alias("day"))
+        .join(_next_instants(revs, numbered), "day")
+        .withColumn("pos", F.coalesce(same_day, "after_day"))
+        .where(F.col("pos").isNotNull())
+        .select("article_id", "revision_id", "ts", "pos")
     )
     per_bucket = latest_per_key(bucketed, ["article_id", "pos"])
-    grid = (
-        per_bucket.groupBy("article_id")
-        .agg(F.min("pos").alias("first_pos"))
-        .select("article_id", F.explode(F.sequence("first_pos", F.lit(n))).alias("pos"))
-    )
-    carried = grid.join(per_bucket, ["article_id", "pos"], "left").withColumn(
-        "latest",
-        F.last(
-            F.when(F.col("revision_id").isNotNull(), F.struct("revision_id", "ts")),
-            ignorenulls=True,
-        ).over(
-            Window.partitionBy("article_id")
-            .orderBy("pos")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    return carried.select(
-        F.element_at(bounds, F.col("pos")).alias("instant"),
-        "article_id",
-        F.col("latest.revision_id").alias("revision_id"),
-        F.col("latest.ts").alias("ts"),
+    following = F.lead("pos", 1, n + 1).over(Window.partitionBy("article_id").orderBy("pos"))
+    carried = per_bucket.withColumn("_until", following - 1).select(
+        "article_id", "revision_id", "ts", F.explode(F.sequence("pos", "_until")).alias("pos")
     )
+    return carried.join(numbered, "pos").select("instant", "article_id", "revision_id", "ts")

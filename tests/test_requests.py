@@ -1,6 +1,7 @@
 """Request checking and batched answers on small hand-made requests."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Row
 
@@ -161,7 +162,7 @@ def test_scan_revisions_maps_columns_and_drops_incomplete_rows(spark):
     assert scan_revisions(raw, "page", "rev", "at").columns == ["revision_id", "article_id", "ts"]
 
 
-def test_long_ranges_switch_to_month_buckets(spark, monkeypatch):
+def test_long_ranges_by_months_and_days(spark, monkeypatch):
     monkeypatch.setattr(reqops, "BROADCAST_REQUEST_DAYS", 50)
     hist = _history(
         spark,
@@ -182,3 +183,28 @@ def test_long_ranges_switch_to_month_buckets(spark, monkeypatch):
     )
     got = sorted(tuple(r) for r in reqops.revision_counts_by_request(hist, checked).collect())
     assert got == [(1, 7, 2), (1, 8, 1), (2, 8, 1)]
+
+
+def test_ranges_of_any_length_match_a_direct_count(spark):
+    """Made-up ranges with bounds on and beside the edges of days and months."""
+    edges = [dt.datetime(2024, m, d, h) for m, d, h in [(1, 1, 0), (1, 1, 1), (1, 31, 23), (2, 1, 0), (2, 2, 0), (3, 1, 0), (4, 30, 5)]]
+    revs = [(i, i % 2, t + dt.timedelta(microseconds=us)) for i, (t, us) in enumerate((t, us) for t in edges for us in (-1, 0, 1))]
+    spans = [(a, b) for a in edges for b in edges]
+    text = "%Y-%m-%dT%H:%M:%SZ"
+    for query, answer in [("revisions_in_range", reqops.revisions_in_range_by_request), ("revision_counts", reqops.revision_counts_by_request)]:
+        asked = _requests(spark, [(query, a.strftime(text), b.strftime(text), None, None) for a, b in spans])
+        got = sorted(tuple(r) for r in answer(_history(spark, revs), reqops.validate_requests(asked)).collect())
+        inside = [(i + 1, article, rev) for i, (a, b) in enumerate(spans) for rev, article, ts in revs if a < ts < b]
+        if query == "revision_counts":
+            inside = [(*key, n) for key, n in Counter((request, article) for request, article, _ in inside).items()]
+        assert got == sorted(inside)
+
+
+def test_long_top_lists_are_ranked_like_short_ones(spark, monkeypatch):
+    hist = _history(spark, [(i, i % 13 % 5, dt.datetime(2024, 3, 2, i % 24)) for i in range(60)])
+    span = ("2024-03-01T00:00:00Z", "2024-04-01T00:00:00Z", None)
+    asked = reqops.validate_requests(_requests(spark, [("top_articles", *span, n) for n in ("2", "4", "-1", "9")]))
+    short = sorted(tuple(r) for r in reqops.top_articles_by_request(hist, asked).collect())
+    assert [r[:2] for r in short] == [(1, 1), (1, 2)] + [(2, i) for i in range(1, 5)] + [(4, i) for i in range(1, 6)]
+    monkeypatch.setattr(reqops, "SHORT_TOP", 3)
+    assert sorted(tuple(r) for r in reqops.top_articles_by_request(hist, asked).collect()) == short
