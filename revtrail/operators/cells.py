@@ -43,34 +43,6 @@ def select_cells(cells: DataFrame, columns) -> DataFrame:
     return cells.where(_columns_predicate(columns))
 
 
-# Column tables joined by broadcast when they name at most this many columns.
-BROADCAST_COLUMNS = 10_000
-# Packing constants as exact decimals: ranks step by 10^20, and 2^63 minus a
-# version is always in (0, 2^64), below one step.
-def _exact(value: int) -> Column:
-    return F.lit(str(value)).cast("decimal(38,0)")
-
-
-_SHIFT = 10**20
-_OFFSET = 2**63
-
-
-def _column_ranks(cells: DataFrame) -> DataFrame:
-    """Each (family, qualifier) of the table with its rank in ascending order.
-
-    The distinct column names of a cell table are few (its schema), so the
-    ranking window runs over a handful of rows; they are counted before
-    being marked for broadcast.
-    """
-    names = cells.select("family", "qualifier").distinct()
-    ranked = names.select(
-        "family",
-        "qualifier",
-        F.row_number().over(Window.orderBy("family", "qualifier")).alias("_rank"),
-    )
-    return F.broadcast(ranked) if names.count() <= BROADCAST_COLUMNS else ranked
-
-
 def decode_revisions(cells: DataFrame) -> DataFrame:
     """Revisions of a revision-cell table: (article_id, revision_id, ts).
 
@@ -80,23 +52,19 @@ def decode_revisions(cells: DataFrame) -> DataFrame:
     general.  Keys of other lengths are left out (see ``cell_key_quarantine``).
     Exact repeated cells change nothing.
 
-    The column order is replaced by the column's rank, and (rank, newest
-    first) is packed into one exact DECIMAL(38,0), so the per-key minimum is
-    a hash aggregation with a fixed-width buffer, combined map-side, rather
-    than a sort of all cells.
+    One pass over the cells: the first cell is a minimum, combined map-side.
+    The complement of a version orders the newest first without overflow.
     """
-    keyed = cells.where(F.length("row_key") == REVISION_KEY_BYTES).join(
-        _column_ranks(cells), ["family", "qualifier"]
-    )
-    code = F.col("_rank").cast("decimal(38,0)") * _exact(_SHIFT) + (
-        _exact(_OFFSET) - F.col("cell_ts").cast("decimal(38,0)")
-    )
-    per_key = keyed.groupBy("row_key").agg(F.min(code).alias("_first"))
-    first_ts = _exact(_OFFSET) - F.pmod(F.col("_first"), _exact(_SHIFT))
-    return per_key.select(
-        int64_from_bytes(F.substring("row_key", 1, 8)).alias("article_id"),
-        int64_from_bytes(F.substring("row_key", 9, 8)).alias("revision_id"),
-        from_epoch_millis(first_ts.cast("bigint")).alias("ts"),
+    first = F.min(F.struct("family", "qualifier", F.bitwise_not("cell_ts").alias("newest")))
+    return (
+        cells.where(F.length("row_key") == REVISION_KEY_BYTES)
+        .groupBy("row_key")
+        .agg(first.alias("_first"))
+        .select(
+            int64_from_bytes(F.substring("row_key", 1, 8)).alias("article_id"),
+            int64_from_bytes(F.substring("row_key", 9, 8)).alias("revision_id"),
+            from_epoch_millis(F.bitwise_not("_first.newest")).alias("ts"),
+        )
     )
 
 

@@ -14,6 +14,7 @@ from revtrail.functions.timecols import UTC_TEXT_PATTERN, utc_day, utc_month
 from revtrail.operators.aggregates import list_revisions
 from revtrail.operators.preview import LARGEST_LIMIT, number_rows, numbered_all, numbered_prefix
 from revtrail.operators.snapshot import snapshots_at_instants
+from revtrail.workspace import ensure_checkpoint_dir
 
 RANGE_QUERIES = (
     "revisions_in_range",
@@ -111,8 +112,12 @@ def _pieces(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The months that lie wholly inside each range, and the days before and after those.
 
     (request_id, _month) and (request_id, start_ts, end_ts, _day).  A range has
-    at most about sixty such days, however long it is.
+    at most about sixty such days, however long it is.  The ranges are
+    checkpointed, so that their texts are parsed once and not in every
+    expression below.
     """
+    ensure_checkpoint_dir(ranges.sparkSession)
+    ranges = ranges.select("request_id", "start_ts", "end_ts").checkpoint()
     first, end = F.add_months(utc_month("start_ts"), 1), utc_month("end_ts")
     first_day, last_day = utc_day("start_ts"), utc_day("end_ts")
     day, month = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 MONTH")
