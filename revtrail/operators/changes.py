@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtrail.functions.timecols import epoch_micros, utc_day
+from revtrail.functions.timecols import epoch_micros
 from revtrail.operators.snapshot import latest_per_key
 
 
@@ -92,13 +92,6 @@ def current_revisions(states: DataFrame) -> DataFrame:
     )
 
 
-def live_time_index(states: DataFrame) -> DataFrame:
-    """The live revisions as time-index rows: ts, article_id, revision_id, day."""
-    return live_revisions(states).select(
-        "ts", "article_id", "revision_id", utc_day("ts").alias("day")
-    )
-
-
 def late_changes(changes: DataFrame, max_delay_us: int = 86_400_000_000) -> DataFrame:
     """Changes that arrived more than ``max_delay_us`` after they happened, with the delay."""
     lateness = epoch_micros("arrived_at") - epoch_micros("ts")

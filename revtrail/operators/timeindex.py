@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from revtrail.functions.timecols import parse_utc_text, utc_day, utc_literal
 from revtrail.sources.schemas import TIME_INDEX
+from revtrail.workspace import ensure_checkpoint_dir
 
 INDEX_COLUMNS = ("ts", "article_id", "revision_id")
 
@@ -157,6 +158,57 @@ def read_time_index(spark: SparkSession, path: str) -> DataFrame:
     return read_index_folders(spark, path, index_folders(spark, path))
 
 
+def start_index(spark: SparkSession, path: str) -> None:
+    """Write an index without days at a path that holds none yet."""
+    try:
+        latest_manifest(spark, path)
+        return
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    except ValueError:
+        pass  # an attempt that never committed
+    write_manifest(spark, path, 0, spark.createDataFrame([], "day date, gen string"), None)
+
+
+def update_index(
+    spark: SparkSession, path: str, states: DataFrame, version: int, ingested_before: str | None = None
+) -> None:
+    """Commit a version in which some revisions have new rows, or none.
+
+    ``states`` has one row per revision: revision_id and ``now``, a struct of ts
+    and article_id, null for a revision that leaves.  Only days on which a row
+    changes are written, complete and as a new generation.
+    """
+    ensure_checkpoint_dir(spark)
+    indexed = (
+        read_time_index(spark, path)
+        .join(states.select("revision_id"), "revision_id", "left_semi")
+        .select("revision_id", F.struct("ts", "article_id").alias("was"))
+    )
+    altered = (
+        states.join(indexed, "revision_id", "left")
+        .where(~F.col("was").eqNullSafe(F.col("now")))
+        .select("revision_id", "was", "now")
+        .checkpoint()
+    )
+    touched = altered.select(F.explode(F.array(utc_day("was.ts"), utc_day("now.ts"))).alias("day"))
+    # A calendar-bounded list, small whatever the data size.
+    days = {r["day"] for r in touched.where("day is not null").distinct().collect()}
+    manifest = latest_manifest(spark, path)[1].where(F.col("day").isNotNull()).select("day", "gen")
+    if days:
+        names = {f"day={d.isoformat()}" for d in days}
+        folders = [f for f in index_folders(spark, path) if f.split("/")[-2] in names]
+        kept = read_index_folders(spark, path, folders).join(altered, "revision_id", "left_anti")
+        new_rows = index_rows(altered.where("now is not null").select("revision_id", "now.*"))
+        gen = new_generation()
+        write_index_days(kept.unionByName(new_rows), path, gen)
+        day_list = spark.createDataFrame([(d,) for d in sorted(days)], "day date")
+        untouched = manifest.join(day_list, "day", "left_anti")
+        manifest = untouched.unionByName(written_days(spark, path, gen))
+    write_manifest(spark, path, version, manifest, ingested_before)
+
+
 def scan_time_index(
     spark: SparkSession, path: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:

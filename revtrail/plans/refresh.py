@@ -22,20 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import utc_day
-from revtrail.operators.timeindex import (
-    index_folders,
-    index_rows,
-    latest_manifest,
-    new_generation,
-    read_index_folders,
-    read_time_index,
-    write_index_days,
-    write_manifest,
-    write_time_index,
-    written_days,
-)
+from revtrail.operators.timeindex import latest_manifest, update_index, write_time_index
 from revtrail.sources.feed import clean_history, latest_deliveries
-from revtrail.workspace import ensure_checkpoint_dir
 
 
 def _next_bound(feed: DataFrame) -> str | None:
@@ -68,7 +56,6 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
     """Bring the index up to date with the feed; returns the new bound, or None if nothing was new."""
     version, manifest = latest_manifest(spark, index_path)
     bound = manifest.agg(F.max("ingested_before")).first()[0]
-    manifest = manifest.where(F.col("day").isNotNull())
     new = feed if bound is None else feed.where(
         F.col("ingested_at") >= F.lit(bound).cast("timestamp_ntz")
     )
@@ -78,42 +65,9 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
     # Later deliveries all postdate the indexed ones, so the latest new
     # delivery of a revision is its current state (possibly without a time).
     current = latest_deliveries(new)
-    was = F.struct("ts", "article_id")
-    indexed = (
-        read_time_index(spark, index_path)
-        .join(current.select("revision_id"), "revision_id", "left_semi")
-        .select("revision_id", was.alias("was"))
-    )
     valid = F.col("article_id").isNotNull() & F.col("ts").isNotNull()
-    delivered = current.select("revision_id", F.when(valid, was).alias("now"))
-    ensure_checkpoint_dir(spark)
-    altered = (
-        delivered.join(indexed, "revision_id", "left")
-        .where(~F.col("was").eqNullSafe(F.col("now")))
-        .checkpoint()
-    )
-    new_rows = index_rows(altered.where("now is not null").select("revision_id", "now.*"))
-    # The touched days: a calendar-bounded list, small whatever the data size.
-    touched_days = altered.select(F.explode(F.array(utc_day("was.ts"), utc_day("now.ts"))).alias("day"))
-    days = sorted(r["day"] for r in touched_days.where("day is not null").distinct().collect())
-    if days:
-        touched = [
-            f for f in index_folders(spark, index_path)
-            if f.split("/day=")[-1].split("/")[0] in {d.isoformat() for d in days}
-        ]
-        kept = read_index_folders(spark, index_path, touched).join(
-            altered, "revision_id", "left_anti"
-        )
-        content = kept.unionByName(new_rows)
-        gen = new_generation()
-        write_index_days(content, index_path, gen)
-        fresh_days = written_days(spark, index_path, gen)
-        day_list = spark.createDataFrame([(d,) for d in days], "day date")
-        untouched = manifest.select("day", "gen").join(day_list, "day", "left_anti")
-        manifest_rows = untouched.unionByName(fresh_days)
-    else:
-        manifest_rows = manifest.select("day", "gen")
-    write_manifest(spark, index_path, version + 1, manifest_rows, next_bound)
+    states = current.select("revision_id", F.when(valid, F.struct("ts", "article_id")).alias("now"))
+    update_index(spark, index_path, states, version + 1, next_bound)
     return next_bound
 
 

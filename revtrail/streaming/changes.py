@@ -31,12 +31,10 @@ from revtrail.operators.changes import (
     current_revisions,
     late_changes,
     live_revision_counts,
-    live_time_index,
     revision_state_aggregates,
     state_columns,
 )
-from revtrail.operators.timeindex import write_time_index
-from revtrail.sinks.results import write_table
+from revtrail.operators.timeindex import latest_manifest, start_index, update_index
 from revtrail.sources.changes import is_valid_kind, normalise_changes, normalised_kind
 from revtrail.sources.schemas import CHANGES
 from revtrail.streaming import keyed
@@ -47,6 +45,7 @@ STATE_SCHEMA = (
     "create_articles array<long>"
 )
 CURRENT_SCHEMA = "article_id long, revision_id long, ts timestamp_ntz"
+MERGED_SCHEMA = "revision_id long, article_id long, ts timestamp_ntz"
 COUNTS_SCHEMA = "article_id long, live_revisions long"
 HOURLY_SCHEMA = "article_id long, hour timestamp_ntz, creates long"
 
@@ -212,18 +211,72 @@ def current_revision_view(spark: SparkSession, states_path: str) -> DataFrame:
     return current_revisions(read_revision_states(spark, states_path))
 
 
-def write_stream_time_index(spark: SparkSession, states_path: str, index_path: str) -> str:
-    """Write the day-partitioned index of the live revisions to a new location."""
-    return write_time_index(
-        live_time_index(read_revision_states(spark, states_path)).drop("day"), index_path
-    )
+# --- the index and the history, kept up to date per micro-batch ------------------
+
+
+def _run_on_states(spark: SparkSession, landing: str, checkpoint: str, files_per_trigger, write) -> StreamingQuery:
+    """Hand ``write`` the states of the revisions that each micro-batch changes."""
+    changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
+    states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
+
+    def write_states(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(state_columns(batch), batch_id)
+        batch.unpersist()
+
+    return _run(states.writeStream.outputMode("update").foreachBatch(write_states), checkpoint)
+
+
+def maintain_time_index(
+    spark: SparkSession, landing: str, index_path: str, checkpoint: str, files_per_trigger=None
+) -> StreamingQuery:
+    """Keep a day-partitioned index of the live revisions; a micro-batch writes only the days it alters.
+
+    Each batch commits the index version after its own number, so one that is
+    replayed after a stop finds its version and is skipped.
+    """
+    start_index(spark, index_path)
+
+    def write(states: DataFrame, batch_id: int) -> None:
+        session = states.sparkSession
+        if latest_manifest(session, index_path)[0] > batch_id:
+            return
+        now = F.when(F.col("live"), F.struct("ts", "article_id")).alias("now")
+        update_index(session, index_path, states.select("revision_id", now), batch_id + 1)
+
+    return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
+
+
+def maintain_merged_history(
+    spark: SparkSession,
+    history: DataFrame,
+    landing: str,
+    merged_path: str,
+    checkpoint: str,
+    files_per_trigger=None,
+) -> StreamingQuery:
+    """Keep the history with the stream merged in; a micro-batch writes only the revisions it changes.
+
+    The history is the first batch of a keyed table.  A deleted revision gets a
+    row with nulls; one that no create in the stream describes has the values
+    of ``history`` again once it is restored.
+    """
+    columns = ["revision_id", "article_id", "ts"]
+    keyed.write_batch(history.select(*columns), 0, merged_path)
+
+    def write(states: DataFrame, batch_id: int) -> None:
+        touched = states.select("revision_id")
+        before = history.join(touched, "revision_id", "left_semi")
+        rows = touched.join(apply_changes(before, states), "revision_id", "left")
+        keyed.write_batch(rows.select(*columns), batch_id + 1, merged_path)
+
+    return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
 
 
-def write_merged_history(
-    spark: SparkSession, history: DataFrame, states_path: str, out: str
-) -> str:
-    """Write the history with the streamed changes applied, as a new version at ``out``."""
-    return write_table(apply_changes(history, read_revision_states(spark, states_path)), out)
+def read_merged_history(spark: SparkSession, merged_path: str) -> DataFrame:
+    """The history with all changes so far: (revision_id, article_id, ts)."""
+    latest = keyed.read_latest(spark, merged_path, ["revision_id"], MERGED_SCHEMA)
+    return latest.where(F.col("ts").isNotNull())
 
 
 # --- late data and hourly counts ---------------------------------------------

@@ -3,7 +3,8 @@
 import datetime as dt
 import tempfile
 
-from revtrail.operators.changes import revision_states
+from revtrail.operators.changes import apply_changes, live_revisions, revision_states
+from revtrail.operators.timeindex import latest_manifest, read_time_index
 from revtrail.sources.changes import clean_changes
 from revtrail.sources.schemas import CHANGES
 from revtrail.streaming import changes as stream
@@ -127,3 +128,32 @@ def test_an_open_hour_counts_its_changes_once(spark):
         stream.count_creates_by_hour_watermarked(spark, f"{landing}/*", out, ckpt)
     counts = {r["window_start"]: r["creates"] for r in spark.read.parquet(out).collect()}
     assert counts[D(2024, 11, 1, 11)] == 1 and counts[D(2024, 11, 1, 12)] == 1
+
+
+def test_index_and_history_follow_every_batch_and_a_restart(spark):
+    """The made-up changes, and a revision of the history that is deleted and restored without a create."""
+    work = tempfile.mkdtemp(prefix="revtrail-test-")
+    landing, index, merged = f"{work}/landing", f"{work}/index", f"{work}/merged"
+    rows = [(1, 7, D(2024, 1, 1)), (2, 9, D(2024, 1, 2)), (100, 7, D(2020, 1, 1))]
+    history = spark.createDataFrame(rows, "revision_id long, article_id long, ts timestamp_ntz")
+    third = [
+        (20, 1, 7, "restore", D(2024, 12, 2), None, D(2024, 12, 2)),
+        (21, 104, 9, "create", D(2024, 12, 2), 1, D(2024, 12, 2)),
+    ]
+    seen, days = [], []
+    deleted = (19, 1, 7, "delete", D(2024, 12, 1), None, D(2024, 12, 1))
+    for name, changes in (("a", [*FIRST, deleted]), ("b", SECOND), ("c", third)):
+        _land(spark, landing, name, changes)
+        seen += changes
+        for _ in range(2):  # the second run finds nothing new
+            stream.maintain_time_index(spark, f"{landing}/*", index, f"{work}/ckpt-index")
+            stream.maintain_merged_history(spark, history, f"{landing}/*", merged, f"{work}/ckpt-merged")
+        states = revision_states(clean_changes(spark.createDataFrame(seen, CHANGES)))
+        live = {(r.revision_id, r.article_id, r.ts) for r in live_revisions(states).collect()}
+        got = read_time_index(spark, index).select("revision_id", "article_id", "ts").collect()
+        assert len(got) == len(live) and {tuple(r) for r in got} == live
+        want = sorted(tuple(r) for r in apply_changes(history, states).collect())
+        assert sorted(tuple(r) for r in stream.read_merged_history(spark, merged).collect()) == want
+        days.append({r.day.isoformat(): r.gen for r in latest_manifest(spark, index)[1].where("day is not null").collect()})
+    # The last batch has created a revision on a day of its own and left the other day as it was.
+    assert days[2].keys() == {"2024-11-01", "2024-12-02"} and days[2]["2024-11-01"] == days[1]["2024-11-01"]
