@@ -33,7 +33,6 @@ from revtrail.sources.feed import revision_quarantine as _revision_quarantine
 from revtrail.sources.requests import read_requests
 from revtrail.sources import changes as changesrc
 from revtrail.sources.feed import clean_history_with_details, clean_history_with_parents
-from revtrail.sinks.results import upsert_results as _upsert_results
 from revtrail.workspace import checkpoint_root, fresh_folder
 
 # Default bindings of the range, count and instant parameters.
