@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from revtrail.llm.texts import bounded_sample, sections
 
-# Labelled texts to learn from, at most about, and the characters used of each.
+# Labelled texts to learn from, at most about, and the characters used of each, from anywhere in it.
 SAMPLE = 3_000
 EXCERPT = 2_000
 DICTIONARY = 1 << 20
@@ -83,11 +83,13 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     and texts are left out. Without texts of both kinds every text gets 0.5.
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)")
+    # The same place in every run, and no text's beginning rather than its end.
+    begin = 1 + F.pmod(F.xxhash64(F.lit("begin"), "doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1)
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
     chosen = bounded_sample(labels.where("quality = 1"), "doc_id", sample // 2).union(bounded_sample(labels.where("quality = 0"), "doc_id", sample // 2))
     texts = (
         documents.where("text is not null")
-        .select("doc_id", F.substring("text", 1, EXCERPT).alias("text"))
+        .select("doc_id", F.substring("text", begin.cast("int"), F.lit(EXCERPT)).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "quality", F.xxhash64(F.lit("order"), "doc_id").alias("order"))
         .toPandas()
