@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +154,12 @@ def read_index_folders(spark: SparkSession, path: str, folders: list[str]) -> Da
     ).select(*[f.name for f in TIME_INDEX.fields])
 
 
+def folders_of_days(spark: SparkSession, path: str, days: Iterable[_dt.date]) -> list[str]:
+    """The current folders of those of the days that the index holds."""
+    names = {f"day={d.isoformat()}" for d in days}
+    return [f for f in index_folders(spark, path) if f.split("/")[-2] in names]
+
+
 def read_time_index(spark: SparkSession, path: str) -> DataFrame:
     """The whole current index with its declared schema."""
     return read_index_folders(spark, path, index_folders(spark, path))
@@ -172,17 +179,28 @@ def start_index(spark: SparkSession, path: str) -> None:
 
 
 def update_index(
-    spark: SparkSession, path: str, states: DataFrame, version: int, ingested_before: str | None = None
+    spark: SparkSession,
+    path: str,
+    states: DataFrame,
+    version: int,
+    ingested_before: str | None = None,
+    earlier_days: Iterable[_dt.date] | None = None,
 ) -> None:
     """Commit a version in which some revisions have new rows, or none.
 
     ``states`` has one row per revision: revision_id and ``now``, a struct of ts
     and article_id, null for a revision that leaves.  Only days on which a row
-    changes are written, complete and as a new generation.
+    changes are written, complete and as a new generation.  ``earlier_days``
+    are those that can hold the revisions' present rows; without them the
+    whole index is searched.
     """
     ensure_checkpoint_dir(spark)
+    if earlier_days is None:
+        searched = read_time_index(spark, path)
+    else:
+        searched = read_index_folders(spark, path, folders_of_days(spark, path, earlier_days))
     indexed = (
-        read_time_index(spark, path)
+        searched
         .join(states.select("revision_id"), "revision_id", "left_semi")
         .select("revision_id", F.struct("ts", "article_id").alias("was"))
     )
@@ -197,9 +215,9 @@ def update_index(
     days = {r["day"] for r in touched.where("day is not null").distinct().collect()}
     manifest = latest_manifest(spark, path)[1].where(F.col("day").isNotNull()).select("day", "gen")
     if days:
-        names = {f"day={d.isoformat()}" for d in days}
-        folders = [f for f in index_folders(spark, path) if f.split("/")[-2] in names]
-        kept = read_index_folders(spark, path, folders).join(altered, "revision_id", "left_anti")
+        kept = read_index_folders(spark, path, folders_of_days(spark, path, days)).join(
+            altered, "revision_id", "left_anti"
+        )
         new_rows = index_rows(altered.where("now is not null").select("revision_id", "now.*"))
         gen = new_generation()
         write_index_days(kept.unionByName(new_rows), path, gen)

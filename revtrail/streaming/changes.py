@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revtrail.functions.timecols import as_instant, as_wall_clock, utc_hour
+from revtrail.functions.timecols import as_instant, as_wall_clock, utc_day, utc_hour
 from revtrail.operators.changes import (
     apply_changes,
     current_revisions,
@@ -120,7 +120,9 @@ def maintain_revision_states(
     """Keep every revision's last change and last create up to date, exactly once."""
     changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
-    writer = states.writeStream.outputMode("update").foreachBatch(keyed.batch_writer(states_path))
+    writer = states.writeStream.outputMode("update").foreachBatch(
+        keyed.batch_writer(states_path, ["revision_id"])
+    )
     return _run(writer, checkpoint)
 
 
@@ -150,20 +152,21 @@ def _current_batch_writer(states_path: str, current_path: str, counts_path: str
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        keyed.write_batch(batch, batch_id, states_path)
+        keyed.write_batch(batch, batch_id, states_path, ["revision_id"])
         touched = batch.select(F.explode("create_articles").alias("article_id")).distinct()
         states = read_revision_states(spark, states_path)
         current = current_revisions(states).join(touched, "article_id", "left_semi")
         rows = touched.join(current, "article_id", "left").select(
             "article_id", "revision_id", "ts"
         )
-        keyed.write_batch(rows, batch_id, current_path)
+        keyed.write_batch(rows, batch_id, current_path, ["article_id"])
         if counts_path is not None:
             counts = live_revision_counts(states).join(touched, "article_id", "left_semi")
             keyed.write_batch(
                 touched.join(counts, "article_id", "left").select("article_id", "live_revisions"),
                 batch_id,
                 counts_path,
+                ["article_id"],
             )
         batch.unpersist()
 
@@ -215,13 +218,17 @@ def current_revision_view(spark: SparkSession, states_path: str) -> DataFrame:
 
 
 def _run_on_states(spark: SparkSession, landing: str, checkpoint: str, files_per_trigger, write) -> StreamingQuery:
-    """Hand ``write`` the states of the revisions that each micro-batch changes."""
+    """Hand ``write`` the aggregated states of the revisions that each micro-batch changes.
+
+    They include ``create_days``, the days of all creates of a revision so far.
+    """
     changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
-    states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
+    create_days = F.collect_set(F.when(F.col("kind") == "create", utc_day("ts"))).alias("create_days")
+    states = changes.groupBy("revision_id").agg(*revision_state_aggregates(), create_days)
 
     def write_states(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write(state_columns(batch), batch_id)
+        write(batch, batch_id)
         batch.unpersist()
 
     return _run(states.writeStream.outputMode("update").foreachBatch(write_states), checkpoint)
@@ -232,17 +239,20 @@ def maintain_time_index(
 ) -> StreamingQuery:
     """Keep a day-partitioned index of the live revisions; a micro-batch writes only the days it alters.
 
+    It also reads no more than the days on which its revisions were ever created.
     Each batch commits the index version after its own number, so one that is
     replayed after a stop finds its version and is skipped.
     """
     start_index(spark, index_path)
 
-    def write(states: DataFrame, batch_id: int) -> None:
-        session = states.sparkSession
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         if latest_manifest(session, index_path)[0] > batch_id:
             return
         now = F.when(F.col("live"), F.struct("ts", "article_id")).alias("now")
-        update_index(session, index_path, states.select("revision_id", now), batch_id + 1)
+        states = state_columns(batch).select("revision_id", now)
+        days = batch.select(F.explode("create_days").alias("day")).distinct().collect()
+        update_index(session, index_path, states, batch_id + 1, earlier_days=[r["day"] for r in days])
 
     return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
 
@@ -264,11 +274,12 @@ def maintain_merged_history(
     columns = ["revision_id", "article_id", "ts"]
     keyed.write_batch(history.select(*columns), 0, merged_path)
 
-    def write(states: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        states = state_columns(batch)
         touched = states.select("revision_id")
         before = history.join(touched, "revision_id", "left_semi")
         rows = touched.join(apply_changes(before, states), "revision_id", "left")
-        keyed.write_batch(rows.select(*columns), batch_id + 1, merged_path)
+        keyed.write_batch(rows.select(*columns), batch_id + 1, merged_path, ["revision_id"])
 
     return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
 
@@ -301,7 +312,9 @@ def count_creates_by_hour(
         .groupBy("article_id", utc_hour("ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("creates"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(keyed.batch_writer(counts_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        keyed.batch_writer(counts_path, ["article_id", "hour"])
+    )
     return _run(writer, checkpoint)
 
 

@@ -7,8 +7,9 @@ that never committed are ignored, so a stop at any point neither loses nor
 duplicates rows.  Reading takes, per key, the row of the latest committed
 batch (a grouped ``max`` on (batch, row), combined map-side).  Nothing is
 ever deleted or overwritten.  ``compact`` writes the current rows as a
-base; reads then start from the newest base and the batches after it, so
-their cost stays bounded by the table size plus the recent batches.
+base; reads then start from the newest base and the batches after it.  A
+writer that names the keys does so itself now and then, so the cost of a
+read stays bounded by the table size plus the recent batches.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 
 COMMIT_SCHEMA = "batch_id long, folder string, base boolean"
+# Batches between two bases.
+COMPACT_EVERY = 100
 
 
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,14 +45,26 @@ def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
     return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of keyed rows and commit it; a committed batch is skipped."""
+def write_batch(df: DataFrame, batch_id: int, path: str, keys=None) -> None:
+    """Write one micro-batch of keyed rows and commit it; a committed batch is skipped.
+
+    With ``keys``, every so many batches the table is compacted as well.
+    """
     spark = df.sparkSession
     if is_committed(spark, path, batch_id):
         return
     folder = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/data/{folder}")
     _commit(spark, path, f"{batch_id:020d}", batch_id, folder, False)
+    if keys is not None and (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(spark, path, keys, df.schema)
+
+
+def append(df: DataFrame, path: str, keys) -> None:
+    """Write rows as the next batch of a table that one job at a time writes."""
+    commits = _committed(df.sparkSession, path)
+    newest = commits.agg(F.max("batch_id")).first()[0] if commits is not None else None
+    write_batch(df, 0 if newest is None else newest + 1, path, keys)
 
 
 def _commit(spark: SparkSession, path: str, name: str, batch_id: int, folder: str, base: bool):
@@ -59,11 +74,11 @@ def _commit(spark: SparkSession, path: str, name: str, batch_id: int, folder: st
     )
 
 
-def batch_writer(path: str):
+def batch_writer(path: str, keys):
     """A ``foreachBatch`` function that writes every micro-batch to the keyed table at ``path``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, path)
+        write_batch(df, batch_id, path, keys)
 
     return write
 
@@ -85,6 +100,8 @@ def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
     if not folders:
         return empty
     rows = spark.read.schema(schema).parquet(*[f"{path}/data/{f}" for f in folders])
+    if len(folders) == 1:
+        return rows  # a batch has each key once
     batch = F.regexp_extract(F.input_file_name(), r"batch-([0-9]+)-", 1).cast("long")
     values = [c for c in rows.columns if c not in keys]
     latest = rows.select(*keys, F.struct(batch.alias("_b"), *values).alias("_v")).groupBy(

@@ -40,3 +40,13 @@ def test_a_half_written_commit_is_no_obstacle(spark):
     os.makedirs(f"{path}/commits/{1:020d}-stopped/_temporary/0")
     keyed.write_batch(spark.createDataFrame([(1, "b")], SCHEMA), 1, path)
     assert _rows(spark, path) == [(1, "b")]
+
+
+def test_a_table_compacts_itself_now_and_then(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="revtrail-test-") + "/table"
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
+    for value in ("a", "b", "c"):
+        keyed.append(spark.createDataFrame([(1, value), (ord(value), value)], SCHEMA), path, ["k"])
+    assert _rows(spark, path) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
+    latest = keyed.read_latest(spark, path, ["k"], SCHEMA)
+    assert len({os.path.dirname(f) for f in latest.inputFiles()}) == 2  # the base and the batch after it
