@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.functions.timecols import parse_utc_text, utc_day, utc_month
+from revtrail.functions.timecols import parse_utc_text, utc_day, utc_hour, utc_month
 from revtrail.operators.aggregates import rank_top_per_group
 from revtrail.operators.ranges import filter_between
 from revtrail.operators.snapshot import snapshots_at_instants
@@ -20,6 +20,20 @@ def revision_counts_by_day(revs: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def burst_edits(revs: DataFrame, least: int = 5, times: int = 5) -> DataFrame:
+    """(article_id, hour, revisions, usual) of UTC hours with a burst of edits, as in an edit war.
+
+    An hour counts with at least ``least`` revisions and ``times`` as many as
+    ``usual``, the article's mean over all hours in which it was edited.
+    """
+    hours = revs.groupBy("article_id", utc_hour("ts").alias("hour")).agg(F.count("*").alias("revisions"))
+    whole = hours.groupBy("article_id").agg(F.sum("revisions").alias("all"), F.count("*").alias("hours"))
+    busy = hours.where(F.col("revisions") >= least).join(whole, "article_id")
+    return busy.where(F.col("revisions") * F.col("hours") >= times * F.col("all")).select(
+        "article_id", "hour", "revisions", (F.col("all") / F.col("hours")).alias("usual")
+    )
+
+
 def top_articles_by_month(revs: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC month of the history, its k most revised articles, ties to the smaller id."""
     counts = revs.groupBy(utc_month("ts").alias("month"), "article_id").agg(

@@ -8,7 +8,11 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtrail.operators import aggregates as agg
 from revtrail.operators import approx
@@ -19,6 +23,7 @@ from revtrail.operators import periods
 from revtrail.operators.chains import chain_roots
 from revtrail.operators import requests as reqops
 from revtrail.operators import timeindex as tix
+from revtrail.operators.ranges import check_range
 from revtrail.operators.related import related_articles as _related_articles
 from revtrail.operators.snapshot import snapshot_as_of
 from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
@@ -86,14 +91,14 @@ def revision_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.revision_lists_job(
         spark, feed_path(tables_dir), START, END, fresh_folder(spark, "q2")
     )
-    return spark.read.parquet(out["result"])
+    return jobs.read_stored(spark, out["result"], jobs.LISTS_SCHEMA)
 
 
 def frequent_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.frequent_articles_job(
         spark, feed_path(tables_dir), START, END, MIN_COUNT, fresh_folder(spark, "q3")
     )
-    return spark.read.parquet(out["result"])
+    return jobs.read_stored(spark, out["result"], jobs.COUNTS_SCHEMA)
 
 
 def top_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +171,10 @@ def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.contributor_retention(_detailed_history(spark, tables_dir))
 
 
+def contributor_overlap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.contributor_overlap_by_month(_detailed_history(spark, tables_dir))
+
+
 def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.edit_sessions(_detailed_history(spark, tables_dir))
 
@@ -185,9 +194,16 @@ INDEX_START_STATE_BEFORE = "2024-01-01 00:00:00"
 CELL_WRITE_TIME = 1735689600000  # 2025-01-01T00:00:00Z in epoch millis
 
 
-# The time index of each feed, per checkpoint root, built once in this process
-# and refreshed before each use.
-_INDEXES: dict[tuple[str, str], str] = {}
+class _FeedIndex(NamedTuple):
+    """An index, and the state of the feed's files that it reflects: rows, and the latest change."""
+
+    path: str
+    rows: int
+    changed: dt.datetime | None
+
+
+# The time index of each feed, per checkpoint root, built once in this process.
+_INDEXES: dict[tuple[str, str], _FeedIndex] = {}
 
 
 def _built_index(spark: SparkSession, tables_dir: str) -> str:
@@ -201,17 +217,25 @@ def _built_index(spark: SparkSession, tables_dir: str) -> str:
 def _current_index(spark: SparkSession, tables_dir: str) -> str:
     """The feed's time index for the indexed queries, brought up to date with the feed.
 
-    The first indexed query in a process builds the index; later ones
-    reuse it after an incremental refresh, which finds nothing to do when
-    the feed has not changed.
+    The first indexed query in a process builds it.  Later ones use it as it
+    is, refresh it if the feed has new files, and build it anew if files were
+    replaced.  Rows and times come from the files' footers and the listing.
     """
+    check_range(START, END)
     key = (checkpoint_root(spark), feed_path(tables_dir))
-    index_path = _INDEXES.get(key)
-    if index_path is None:
-        index_path = _INDEXES[key] = _built_index(spark, tables_dir)
+    changed = F.col("_metadata.file_modification_time")
+    files = spark.read.parquet(feed_path(tables_dir)).select(changed.alias("changed"))
+    known = _INDEXES.get(key)
+    before = F.count_if(F.col("changed") <= F.lit(known.changed if known else None).cast("timestamp"))
+    rows, latest, old_rows = files.agg(F.count("*"), F.max("changed"), before).first()
+    if known is None or old_rows != known.rows:
+        path = _built_index(spark, tables_dir)
     else:
-        _refresh.refresh_time_index(spark, read_revision_feed(spark, feed_path(tables_dir)), index_path)
-    return index_path
+        path = known.path
+        if rows > old_rows:
+            _refresh.refresh_time_index(spark, read_revision_feed(spark, feed_path(tables_dir)), path)
+    _INDEXES[key] = _FeedIndex(path, rows, latest)
+    return path
 
 
 def build_time_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +269,7 @@ def revision_lists_indexed_job(spark: SparkSession, tables_dir: str) -> DataFram
     out = jobs.revision_lists_job(
         spark, None, START, END, fresh_folder(spark, "q2-indexed"), index_path=index_path
     )
-    return spark.read.parquet(out["result"])
+    return jobs.read_stored(spark, out["result"], jobs.LISTS_SCHEMA)
 
 
 def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +277,7 @@ def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataF
     out = jobs.frequent_articles_job(
         spark, None, START, END, MIN_COUNT, fresh_folder(spark, "q3-indexed"), index_path=index_path
     )
-    return spark.read.parquet(out["result"])
+    return jobs.read_stored(spark, out["result"], jobs.COUNTS_SCHEMA)
 
 
 def top_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,6 +517,10 @@ def revision_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.revision_counts_by_day(history(spark, tables_dir), START, END)
 
 
+def burst_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.burst_edits(history(spark, tables_dir))
+
+
 def top_articles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.top_articles_by_month(history(spark, tables_dir), TOP_K)
 

@@ -60,3 +60,9 @@ def test_size_changes(spark):
 def test_size_changes_match_duckdb(spark):
     folder = os.path.join(tables_dir("odd"))
     assert spark_rows(runs.revision_size_changes(spark, folder)) == duck_rows(duck(folder), SIZE_CHANGES)
+
+
+def test_overlap_counts_names_active_in_both_months(spark):
+    rows = [*ROWS, (7, 9, D(2024, 2, 3), "Bo", 1), (8, 9, D(2024, 4, 3), "bo", 1), (9, 9, D(2024, 4, 4), "ana", 1)]
+    got = {(r.month.month, r.later_month.month): r.contributors for r in people.contributor_overlap_by_month(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(1, 2): 1, (1, 4): 1, (2, 4): 2}
