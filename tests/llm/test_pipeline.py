@@ -1,7 +1,7 @@
 """The corpus pipeline over a small folder of documents."""
 
 import corpus_pipeline
-from tests.llm.rows import documents, prose
+from tests.llm.rows import documents, odd_documents, prose
 
 LETTERS = "eeeeaattooiinnsshhrrddluc"
 
@@ -20,3 +20,20 @@ def test_stages_return_the_columns_of_documents(spark, scratch):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, table, scratch).schema.names == table.schema.names
         assert stage(spark, table.limit(0), scratch).count() == 0
+
+
+def test_stages_take_odd_documents(spark, scratch):
+    """Short texts go by the rules; without labels those with a letter stay; of the wordless texts one stays."""
+    table = odd_documents(spark)
+    kept = {name: [r.doc_id for r in stage(spark, table, scratch).collect()] for name, stage in corpus_pipeline.STAGES}
+    assert kept["quality_rules"] == []
+    assert sorted(i for i in kept["language_id"] if i is not None) == [3, 3, 7, 8, 9, 10]
+    assert kept["simhash_near_dedup"].count(None) == 2 and kept["simhash_near_dedup"].count(3) == 2
+    assert not {1, 2} & set(kept["simhash_near_dedup"]) and 0 in kept["simhash_near_dedup"]
+    assert len(kept["best_fit_packing"]) == table.count()
+
+
+def test_repeated_rows_of_a_kept_document_stay(spark, scratch):
+    table = documents(spark, [prose(1, 200, LETTERS)] * 2)
+    stage = dict(corpus_pipeline.STAGES)["simhash_near_dedup"]
+    assert [r.doc_id for r in stage(spark, table.union(table), scratch).collect()] == [0, 0]
