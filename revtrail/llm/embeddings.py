@@ -28,15 +28,21 @@ PROBES = 1 + ROTATIONS
 TILE = 1024
 
 
+@lru_cache(maxsize=16)
+def hadamard_matrix(size: int) -> np.ndarray:
+    return np.ones((1, 1)) if size == 1 else np.kron([[1, 1], [1, -1]], hadamard_matrix(size // 2))
+
+
 def hadamard(rows: np.ndarray) -> np.ndarray:
-    """Each row times the Hadamard matrix of its length, a power of two."""
+    """Each row times the Hadamard matrix of its length, a power of two.
+
+    The matrix is the Kronecker product of two of about the root of its size,
+    applied one after the other to the row as a rectangle.
+    """
     n, size = rows.shape
-    half = 1
-    while half < size:
-        pairs = rows.reshape(n, size // (2 * half), 2, half)
-        rows = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2)
-        half *= 2
-    return rows.reshape(n, size)
+    height = 1 << (size.bit_length() - 1) // 2
+    wide = (rows.reshape(-1, size // height) @ hadamard_matrix(size // height)).reshape(n, height, -1)
+    return np.matmul(hadamard_matrix(height), wide).reshape(n, size)
 
 
 @lru_cache(maxsize=8)
