@@ -29,13 +29,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in a known language, learned from the labelled ones among them.
 
-    Where none is labelled, no language can be told and all with a letter stay.
+    Texts unlike the labelled ones of their likeliest language are in none of
+    them. Where none is labelled, no language can be told and all with a letter stay.
     """
     model = learn_languages(docs)
     if not len(model.prior):
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = language_of(spark, model)
-    return docs.where(found("text")["score"] >= LEAST_CERTAIN)
+    found = language_of(spark, model)("text")
+    return docs.where((found["score"] >= LEAST_CERTAIN) & (found["fit"] >= 0))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,3 +37,12 @@ def test_repeated_rows_of_a_kept_document_stay(spark, scratch):
     table = documents(spark, [prose(1, 200, LETTERS)] * 2)
     stage = dict(corpus_pipeline.STAGES)["simhash_near_dedup"]
     assert [r.doc_id for r in stage(spark, table.union(table), scratch).collect()] == [0, 0]
+
+
+def test_unlearned_languages_go(spark, scratch):
+    """Made up: two languages are labelled; the last texts are in a third, in another script, and letters drawn at random."""
+    learned = [prose(i, 150, "aeioutnr" if i % 2 else "uoiyklmp") for i in range(80)]
+    others = [prose(90, 150, "bcdfghjqvwxz"), prose(91, 150, "абвгдежзик"), prose(92, 150, "0123456789abcdef")]
+    table = documents(spark, learned + others, ["aa", "bb"] * 40 + [None] * 3)
+    stage = dict(corpus_pipeline.STAGES)["language_id"]
+    assert {r.doc_id for r in stage(spark, table, scratch).collect()} == set(range(80))
