@@ -28,14 +28,21 @@ MOST_REPEATED = 20  # percent of the words
 
 
 class Band(NamedTuple):
-    """What is accepted: characters per token from and to, share of byte tokens to, bits of token entropy from."""
+    """What is accepted: characters per token from and to, share of byte tokens to, bits of token entropy from.
+
+    The bits are one number, or one for each of ENTROPY_AT, as longer texts reach more.
+    """
 
     shortest: float
     longest: float
     bytes_share: float
-    entropy: float
+    entropy: float | tuple[float, ...]
 
 
+# Numbers of tokens.
+ENTROPY_AT = (64, 128, 256, 512, 1024, 2048, 4096)
+# Four standard deviations below the mean of good labelled texts of about that many tokens.
+LATIN_ENTROPY = (4.87, 5.43, 5.8, 6.11, 6.3, 6.44, 6.54)
 # By the script of most letters, with its first and last code point.
 SCRIPTS = {
     "latin": (0x41, 0x24F),
@@ -46,7 +53,7 @@ SCRIPTS = {
     "east_asian": (0x2E80, 0xD7FF),
 }
 BANDS = {
-    "latin": Band(1.95, 12.0, 0.15, 5.55),
+    "latin": Band(1.95, 12.0, 0.15, LATIN_ENTROPY),
     "greek": Band(0.8, 12.0, 0.6, 5.0),
     "cyrillic": Band(0.8, 12.0, 0.6, 5.0),
     "semitic": Band(0.6, 12.0, 0.7, 5.0),
@@ -118,13 +125,21 @@ def token_measures(text: str, encoding: tiktoken.Encoding, byte_ids: np.ndarray)
     }
 
 
+def least_entropy(n_tokens: int, band: Band) -> float:
+    """The bits that a text of so many tokens needs; short texts need fewer, as they cannot have more."""
+    if isinstance(band.entropy, tuple):
+        return float(np.interp(np.log2(n_tokens), np.log2(ENTROPY_AT), band.entropy))
+    return min(band.entropy, 0.72 * float(np.log2(n_tokens)))
+
+
 def in_band(tokens: dict, band: Band) -> bool:
-    """Whether the measures lie in the band; short texts need less entropy, as they cannot have more."""
+    """Whether the measures lie in the band; texts of fewer than LEAST_TOKENS always do."""
     if tokens["n_tokens"] < LEAST_TOKENS:
         return True
-    reachable = 0.72 * np.log2(tokens["n_tokens"])
     return bool(
-        band.shortest <= tokens["token_chars"] <= band.longest and tokens["byte_share"] <= band.bytes_share and tokens["entropy"] >= min(band.entropy, reachable)
+        band.shortest <= tokens["token_chars"] <= band.longest
+        and tokens["byte_share"] <= band.bytes_share
+        and tokens["entropy"] >= least_entropy(tokens["n_tokens"], band)
     )
 
 

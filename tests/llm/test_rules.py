@@ -1,6 +1,7 @@
 """Quality rules, url verdicts and chat formatting against plain Python."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -42,6 +43,18 @@ def test_prose_stays_and_symbols_go(spark):
     assert [r.kept for r in documents(spark, texts).orderBy("doc_id").select(judged("text")["kept"].alias("kept")).collect()] == [True, False]
 
 
+def test_long_lists_of_headings_go(spark):
+    """Made up: short headings from one stock with signs between them, against prose of as many words."""
+    stock = prose(7, 300, "eeeeaattooiinnsshhrrddluc").split()
+    own = random.Random(8)
+    headings = " | ".join(own.choice(stock) for _ in range(900))
+    judged = quality_rules(spark)
+    table = documents(spark, [headings, prose(9, 900, "eeeeaattooiinnsshhrrddluc")])
+    found = [r.r for r in table.orderBy("doc_id").select(judged("text").alias("r")).collect()]
+    assert not any(r.base_failed for r in found)
+    assert [r.kept for r in found] == [False, True]
+
+
 RULES = [Rule(True, "com", "/"), Rule(False, "example.com", "/en/"), Rule(True, "www.example.com", "/en/"), Rule(False, "net", "/")]
 
 
