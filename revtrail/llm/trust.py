@@ -1,8 +1,8 @@
 """URL verdicts from rules and, where none fits, from trust and distrust spread over links between hosts.
 
-Hosts whose pages the rules mostly allow pass on trust to the hosts they link
-to; hosts whose pages are mostly blocked pass on distrust to the hosts that
-link to them. Both are personalised PageRanks over the same weighted edges,
+Each page that the rules allow gives its host trust, which passes on to the
+hosts it links to; each blocked page gives its host as much distrust, which
+passes on to the hosts that link to it. Both are personalised PageRanks over the same weighted edges,
 the second against their direction. A host with more distrust than trust is
 blocked. Everything is a DataFrame expression.
 """
@@ -71,8 +71,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """host, trust, distrust: personalised PageRanks along and against the edges.
 
-    `seeds` has a host, trust and distrust, each column adding up to one or
-    nothing. Hosts that neither reaches are absent.
+    `seeds` has a host, trust and distrust, on one scale. Hosts that neither reaches are absent.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     ways = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight").union(
@@ -107,12 +106,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], margin: float = 1.0) ->
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(rules))
     ruled = judged.where("host != ''").groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if("fit.allow").alias("allowed"), F.count_if(~F.col("fit.allow")).alias("blocked")
+        F.count_if("fit.allow").alias("trust"), F.count_if(~F.col("fit.allow")).alias("distrust")
     )
-    mostly = {"trust": "allowed", "distrust": "blocked"}
-    seeds = ruled.select("host", *(F.when(2 * F.col(n) > F.col("pages"), F.col(n)).otherwise(0).alias(kind) for kind, n in mostly.items()))
-    sums = seeds.agg(*(F.sum(kind).alias(f"all_{kind}") for kind in mostly))
-    seeds = seeds.join(F.broadcast(sums)).select("host", *((F.col(kind) / F.greatest(F.col(f"all_{kind}"), F.lit(1))).alias(kind) for kind in mostly))
+    # One scale for both: where few pages are blocked, each must not weigh more than an allowed one.
+    total = ruled.agg(F.greatest(F.sum(F.col("trust") + F.col("distrust")), F.lit(1)).alias("total"))
+    seeds = ruled.join(F.broadcast(total)).select("host", *((F.col(kind) / F.col("total")).alias(kind) for kind in ("trust", "distrust")))
     scores = spread(host_edges(pages), seeds)
     verdict = F.coalesce(F.col("fit.allow"), F.coalesce("distrust", F.lit(0.0)) <= margin * F.coalesce("trust", F.lit(0.0)))
     return judged.join(scores, "host", "left").select(

@@ -94,6 +94,16 @@ def test_distrust_flows_back_and_trust_forward(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_every_blocked_page_counts(spark):
+    """Made up: a third of part.org is blocked and none allowed; mixed.com has one blocked page and three allowed ones."""
+    rules = [Rule(False, "org", "/es/"), Rule(False, "com", "/es/"), Rule(True, "com", "/en/")]
+    urls = ["part.org/es/1", "part.org/2", "part.org/3", "farm.net/", "mixed.com/es/1", "mixed.com/en/2", "mixed.com/en/3", "mixed.com/en/4", "mixed.com/5", "far.net/"]
+    urls += [f"good.com/en/{i}" for i in range(20)]
+    rows = [(i, f"http://{url}", '<a href="http://part.org/2">' if url == "farm.net/" else None) for i, url in enumerate(urls)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
+    assert {r.host + r.path for r in found.where("verdict = 'block'").collect()} == {"part.org/es/1", "part.org/2", "part.org/3", "farm.net/", "mixed.com/es/1"}
+
+
 def test_spread_matches_plain_iteration(spark):
     edges = [("a", "b", 3.0), ("a", "a", 1.0), ("b", "c", 1.0), ("c", "a", 1.0)]
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
