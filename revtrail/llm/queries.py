@@ -11,11 +11,14 @@ from revtrail.llm.compression import learn_quality, quality_of
 from revtrail.llm.embeddings import near_vectors
 from revtrail.llm.fertility import quality_rules
 from revtrail.llm.language import language_of, learn_languages
+from revtrail.llm.mixing import mix_documents, taken_words
 from revtrail.llm.packing import pack_documents
+from revtrail.llm.phrases import collocations
 from revtrail.llm.simhash import near_duplicates
 from revtrail.llm.texts import fold
 from revtrail.llm.toxicity import learn_toxicity, toxicity_of
 from revtrail.llm.trust import Rule, judge_urls
+from revtrail.operators.preview import number_rows
 
 URL_RULES = (
     Rule(True, "com", "/"),
@@ -90,3 +93,24 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's number of near-duplicates and its group of them."""
     return near_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+# Weights of the sources in order of name, again and again.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = number_rows(sources, [F.col("source").asc_nulls_last()])
+        weights = F.array(*map(F.lit, SOURCE_WEIGHTS))
+        return numbered.withColumn("weight", F.get(weights, ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int"))).drop("position")
+
+    mixed = mix_documents(_table(spark, tables_dir, "documents"), weigh=weigh, share=1.5, repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", taken_words(F.col("takes")).alias("taken"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's first 2,000 phrases of two to four words, by how firmly their words hold together."""
+    return collocations(_table(spark, tables_dir, "documents"), longest=4, least=30, top=2_000)
