@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.llm.alignment import align_documents
 from revtrail.llm.bpe import token_digests
 from revtrail.llm.chat import format_turns, read_back, text_parts
 from revtrail.llm.compression import learn_quality, quality_of
@@ -114,3 +115,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's first 2,000 phrases of two to four words, by how firmly their words hold together."""
     return collocations(_table(spark, tables_dir, "documents"), longest=4, least=30, top=2_000)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, and the links between them."""
+    return align_documents(spark, _table(spark, tables_dir, "documents"))
