@@ -32,7 +32,7 @@ from revtrail.llm.vocabularies import rank_encoding, vocabulary_path
 from revtrail.workspace import fresh_folder
 
 # Characters of a batch whose documents advance together.
-BATCH = 1 << 22
+BATCH = 1 << 21
 # A tokens after which a long document counts as another one.
 LANE = 256
 # Runs of letters that a worker remembers, and the longest of them.
@@ -64,10 +64,26 @@ class TwoVocabularies:
         return self._b.encode(run[1:]) or [self._blank]
 
     def _learn(self, runs: list[str]) -> None:
-        for run, a in zip(runs, self._a.encode_ordinary_batch(runs, num_threads=1)):
-            b = self._pieces(run)
-            same = b"".join(map(self.bytes_b.__getitem__, b)) == run.encode()
-            self._known[run] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
+        """Encode runs that may follow each other in a text, all at once."""
+        if not runs:
+            return
+        whole = "".join(runs)
+        ids = self._a.encode_ordinary(whole), self._pieces(whole)
+        if b"".join(map(self.bytes_b.__getitem__, ids[1])) != whole.encode():
+            if len(runs) == 1:
+                self._known[whole] = None
+            else:
+                self._learn(runs[: len(runs) // 2])
+                self._learn(runs[len(runs) // 2 :])
+            return
+        ends = np.cumsum([len(run.encode()) for run in runs])
+        parts = []
+        for lengths, own in zip(self.lengths, ids):
+            data = np.array(own, "<u4")
+            stops = np.searchsorted(np.cumsum(lengths[data]), ends, side="right") * 4
+            data, stops = data.tobytes(), stops.tolist()
+            parts.append([data[i:j] for i, j in zip([0, *stops], stops)])
+        self._known.update(zip(runs, zip(*parts)))
 
     def encode(self, texts: Sequence[str | None]) -> list[tuple[bytes, bytes]]:
         """Ids of A and of B for a space and each text; none where B doesn't give back the text."""
@@ -78,7 +94,10 @@ class TwoVocabularies:
         if len(self._known) > KEPT_RUNS:
             self._known.clear()
         new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._learn(new)
+        self._learn([run for run in new if not run[-1].isspace()])
+        for run in new:
+            if run[-1].isspace():
+                self._learn([run])
         coded = []
         for runs in split:
             parts = list(map(self._known.__getitem__, runs))

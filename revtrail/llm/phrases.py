@@ -24,7 +24,9 @@ from revtrail.operators.preview import number_rows
 from revtrail.workspace import ensure_checkpoint_dir, fresh_folder
 
 # Bytes of text that a shard counts together.
-SHARD = 1 << 24
+SHARD = 1 << 23
+# Entries of a filter that are handed on at once.
+ENTRIES = 1 << 18
 # Of a quotient, the first bits that the table of frequent phrases goes by.
 TABLE_BITS = 27
 PUNCTUATION = b".,;:!?\n\x0b\x0c\r"
@@ -178,7 +180,7 @@ def count_phrases(numbered: DataFrame, longest: int, least: int) -> DataFrame:
             for batch in batches:
                 for lang, data in zip(batch["lang"], batch["ids"]):
                     ids = np.frombuffer(data, "<u4")
-                    at = np.flatnonzero(ids[: len(ids) - length + 1])
+                    at = np.flatnonzero(ids[: max(len(ids) - length + 1, 0)])
                     for k in range(1, length):
                         at = at[ids[at + k] > 0]
                     if table is not None:
@@ -187,7 +189,9 @@ def count_phrases(numbered: DataFrame, longest: int, least: int) -> DataFrame:
                             at = at[table.value[part >> np.uint64(3)] >> (part & np.uint64(7)).astype(np.uint8) & 1 > 0]
                     if len(at):
                         q, r, n = merge(*pack([ids[at + i] for i in range(length)]))
-                        yield pd.DataFrame({"lang": lang, "quotient": q.view(np.int64), "remainder": r.view(np.int64), "n": n})
+                        for i in range(0, len(q), ENTRIES):
+                            own = slice(i, i + ENTRIES)
+                            yield pd.DataFrame({"lang": lang, "quotient": q[own].view(np.int64), "remainder": r[own].view(np.int64), "n": n[own]})
 
         filters = numbered.mapInPandas(counted, FILTER)
         merged = filters.groupBy("lang", "quotient", "remainder").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
