@@ -39,7 +39,7 @@ def parse_utc_text(text: str, name: str = "time") -> _dt.datetime:
 def utc_literal(text: str, name: str = "time") -> Column:
     """A validated UTC text argument as a TIMESTAMP_NTZ literal column."""
     value = parse_utc_text(text, name)
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
 def epoch_micros(ts: Column | str) -> Column:

@@ -32,8 +32,8 @@ def revision_state_aggregates():
     ]
 
 
-def state_columns(grouped: DataFrame) -> DataFrame:
-    """Flatten the aggregated state into revision_id, last_kind, live, article_id, ts."""
+def state_columns(grouped: DataFrame, *more: str) -> DataFrame:
+    """Flatten the aggregated state into revision_id, last_kind, live, article_id, ts, and any ``more`` columns."""
     live = F.col("last_create").isNotNull() & F.col("last_change.kind").isin("create", "restore")
     return grouped.select(
         "revision_id",
@@ -41,6 +41,7 @@ def state_columns(grouped: DataFrame) -> DataFrame:
         live.alias("live"),
         F.col("last_create.article_id").alias("article_id"),
         F.col("last_create.ts").alias("ts"),
+        *more,
     )
 
 

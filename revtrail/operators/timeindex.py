@@ -11,6 +11,9 @@ generation of every day and the delivery bound the index reflects.  A
 write only ever adds folders and a new manifest version, which is the
 commit point; readers follow the newest manifest, so a refresh replaces
 the days it touches without deleting or rewriting anything else.
+
+``<index>/_revision_days`` tells, by revision id, the days on which a revision
+has ever been, so a refresh finds the rows it replaces without a search.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revtrail.functions.timecols import parse_utc_text, utc_day, utc_literal
+from revtrail.sinks.batches import append_batch, buckets_of, id_bucket, read_batches
 from revtrail.sources.schemas import TIME_INDEX
 from revtrail.workspace import ensure_checkpoint_dir
 
@@ -110,20 +114,48 @@ def write_time_index(revs: DataFrame, path: str, ingested_before: str | None = N
     gen = new_generation()
     rows = index_rows(revs)
     write_index_days(rows, path, gen)
+    written = _written_rows(spark, path, gen)
+    if written is not None:
+        _add_revision_days(written, path, 0)
     write_manifest(spark, path, 0, written_days(spark, path, gen), ingested_before)
     return path
 
 
-def written_days(spark: SparkSession, path: str, gen: str) -> DataFrame:
-    """The days that a generation has folders for, read from the folders' names."""
+REVISION_DAYS = "_revision_days"
+REVISION_DAYS_SCHEMA = "revision_id long, day date"
+
+
+def _add_revision_days(rows: DataFrame, path: str, version: int) -> None:
+    """Note the days of revisions; always done before a version that puts them there is committed."""
+    noted = rows.select("revision_id", "day")
+    append_batch(noted, version, f"{path.rstrip('/')}/{REVISION_DAYS}", id_bucket("revision_id"))
+
+
+def days_of_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> set[_dt.date]:
+    """All days that can hold index rows of the revisions, at most one for each calendar day."""
+    buckets = buckets_of(revisions, id_bucket("revision_id"))
+    noted = read_batches(spark, f"{path.rstrip('/')}/{REVISION_DAYS}", REVISION_DAYS_SCHEMA, buckets)
+    found = noted.join(revisions.select("revision_id"), "revision_id", "left_semi")
+    return {r["day"] for r in found.select("day").distinct().collect()}
+
+
+def _written_rows(spark: SparkSession, path: str, gen: str) -> DataFrame | None:
+    """The rows of a generation, or None if it has no folders."""
     root = path.rstrip("/")
     schema = StructType([*TIME_INDEX.fields, StructField("gen", StringType())])
     try:
-        rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/day=*/gen={gen}")
+        return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/day=*/gen={gen}")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], "day date, gen string")
+            return None
         raise
+
+
+def written_days(spark: SparkSession, path: str, gen: str) -> DataFrame:
+    """The days that a generation has folders for, read from the folders' names."""
+    rows = _written_rows(spark, path, gen)
+    if rows is None:
+        return spark.createDataFrame([], "day date, gen string")
     return rows.select("day", "gen").distinct()
 
 
@@ -184,23 +216,19 @@ def update_index(
     states: DataFrame,
     version: int,
     ingested_before: str | None = None,
-    earlier_days: Iterable[_dt.date] | None = None,
 ) -> None:
     """Commit a version in which some revisions have new rows, or none.
 
     ``states`` has one row per revision: revision_id and ``now``, a struct of ts
     and article_id, null for a revision that leaves.  Only days on which a row
-    changes are written, complete and as a new generation.  ``earlier_days``
-    are those that can hold the revisions' present rows; without them the
-    whole index is searched.
+    changes are written, complete and as a new generation, and only the days on
+    which the revisions ever were are read.
     """
     ensure_checkpoint_dir(spark)
-    if earlier_days is None:
-        searched = read_time_index(spark, path)
-    else:
-        searched = read_index_folders(spark, path, folders_of_days(spark, path, earlier_days))
+    states = states.checkpoint()
+    earlier = days_of_revisions(spark, path, states)
     indexed = (
-        searched
+        read_index_folders(spark, path, folders_of_days(spark, path, earlier))
         .join(states.select("revision_id"), "revision_id", "left_semi")
         .select("revision_id", F.struct("ts", "article_id").alias("was"))
     )
@@ -220,6 +248,7 @@ def update_index(
         )
         new_rows = index_rows(altered.where("now is not null").select("revision_id", "now.*"))
         gen = new_generation()
+        _add_revision_days(new_rows, path, version)
         write_index_days(kept.unionByName(new_rows), path, gen)
         day_list = spark.createDataFrame([(d,) for d in sorted(days)], "day date")
         untouched = manifest.join(day_list, "day", "left_anti")

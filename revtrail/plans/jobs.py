@@ -7,8 +7,6 @@ it has one, a text report in key order.  Jobs return the paths they wrote.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.functions.args import check_count, check_nonnegative
@@ -29,7 +27,6 @@ from revtrail.sinks.reports import (
 )
 from revtrail.sinks.results import write_table
 from revtrail.sources.feed import read_revision_feed, revision_quarantine, clean_history
-from revtrail.streaming import keyed
 
 
 def load_revisions_job(spark: SparkSession, feed_path: str, out_dir: str) -> dict:
@@ -40,27 +37,6 @@ def load_revisions_job(spark: SparkSession, feed_path: str, out_dir: str) -> dic
     return {"history": history, "quarantine": quarantine}
 
 
-LISTS_SCHEMA = "article_id long, revision_count long, revision_ids array<long>"
-COUNTS_SCHEMA = "article_id long, revision_count long"
-
-
-def _store_by_article(rows: DataFrame, schema: str, lines, out_dir: str) -> dict:
-    """Store a run's rows under their articles and report what is stored then.
-
-    A run replaces the stored rows of its articles and leaves those of others.
-    Read them with ``read_stored``; every run's report has its own folder.
-    """
-    spark, stored = rows.sparkSession, f"{out_dir}/result"
-    keyed.append(rows, stored, ["article_id"])
-    report = f"{out_dir}/reports/{uuid.uuid4().hex[:12]}"
-    return {"result": stored, "report": write_report(lines(read_stored(spark, stored, schema)), report)}
-
-
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The latest row of every article in a table of stored results."""
-    return keyed.read_latest(spark, path, ["article_id"], schema)
-
-
 def _range_source(spark, history_path, start, end, raw_feed, index_path):
     """History rows for a range query: the full history, or a pruned index scan."""
     if index_path is not None:
@@ -94,10 +70,12 @@ def revision_lists_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Per article, the count and ascending list of its revisions in the range; replaces older lists."""
+    """Per article, the count and ascending list of its revisions in the range, as a table and a report."""
     check_range(start, end)
     revs = _range_source(spark, history_path, start, end, raw_feed, index_path)
-    return _store_by_article(agg.revision_lists(revs, start, end), LISTS_SCHEMA, list_lines, out_dir)
+    result = write_table(agg.revision_lists(revs, start, end), f"{out_dir}/result")
+    report = write_report(list_lines(spark.read.parquet(result)), f"{out_dir}/report")
+    return {"result": result, "report": report}
 
 
 def frequent_articles_job(
@@ -110,12 +88,13 @@ def frequent_articles_job(
     raw_feed: bool = True,
     index_path: str | None = None,
 ) -> dict:
-    """Articles with at least min_count revisions in the range; their counts replace older ones."""
+    """Articles with at least min_count revisions in the range, as a table and a report."""
     check_range(start, end)
     check_count(min_count, "min_count")
     revs = _range_source(spark, history_path, start, end, raw_feed, index_path)
-    frequent = agg.frequent_articles(revs, start, end, min_count)
-    return _store_by_article(frequent, COUNTS_SCHEMA, count_lines, out_dir)
+    result = write_table(agg.frequent_articles(revs, start, end, min_count), f"{out_dir}/result")
+    report = write_report(count_lines(spark.read.parquet(result)), f"{out_dir}/report")
+    return {"result": result, "report": report}
 
 
 def top_articles_job(

@@ -64,13 +64,33 @@ def refresh_time_index(spark: SparkSession, feed: DataFrame, index_path: str) ->
         return None
     # Later deliveries all postdate the indexed ones, so the latest new
     # delivery of a revision is its current state (possibly without a time).
-    current = latest_deliveries(new)
-    valid = F.col("article_id").isNotNull() & F.col("ts").isNotNull()
-    states = current.select("revision_id", F.when(valid, F.struct("ts", "article_id")).alias("now"))
-    update_index(spark, index_path, states, version + 1, next_bound)
+    update_index(spark, index_path, _states(latest_deliveries(new)), version + 1, next_bound)
     return next_bound
 
 
+def _states(current: DataFrame) -> DataFrame:
+    """Revisions with the index row that their latest delivery gives them, null for none."""
+    valid = F.col("article_id").isNotNull() & F.col("ts").isNotNull()
+    return current.select("revision_id", F.when(valid, F.struct("ts", "article_id")).alias("now"))
+
+
+def index_deliveries(
+    spark: SparkSession, feed: DataFrame, new: DataFrame, index_path: str
+) -> None:
+    """Bring the index up to date with some new rows of the feed, whenever they were delivered.
+
+    ``feed`` holds ``new`` and all other deliveries.  A new row can be older than
+    one that the index reflects, so the current state of its revision is
+    worked out from all of the revision's deliveries.
+    """
+    version, manifest = latest_manifest(spark, index_path)
+    bound = manifest.agg(F.max("ingested_before")).first()[0]
+    touched = new.select("revision_id").distinct()
+    states = _states(latest_deliveries(feed.join(touched, "revision_id", "left_semi")))
+    bounds = [b for b in (bound, _next_bound(new)) if b is not None]
+    update_index(spark, index_path, states, version + 1, max(bounds, default=None))
+
+
 def refresh_report(feed: DataFrame, ingested_before: str) -> DataFrame:
     """What a refresh alters in an index of the deliveries before a bound, per day that it rewrites.
 

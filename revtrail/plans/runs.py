@@ -91,14 +91,14 @@ def revision_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.revision_lists_job(
         spark, feed_path(tables_dir), START, END, fresh_folder(spark, "q2")
     )
-    return jobs.read_stored(spark, out["result"], jobs.LISTS_SCHEMA)
+    return spark.read.parquet(out["result"])
 
 
 def frequent_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.frequent_articles_job(
         spark, feed_path(tables_dir), START, END, MIN_COUNT, fresh_folder(spark, "q3")
     )
-    return jobs.read_stored(spark, out["result"], jobs.COUNTS_SCHEMA)
+    return spark.read.parquet(out["result"])
 
 
 def top_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,8 +218,9 @@ def _current_index(spark: SparkSession, tables_dir: str) -> str:
     """The feed's time index for the indexed queries, brought up to date with the feed.
 
     The first indexed query in a process builds it.  Later ones use it as it
-    is, refresh it if the feed has new files, and build it anew if files were
-    replaced.  Rows and times come from the files' footers and the listing.
+    is, take in the feed's new files, however old the deliveries in them, and build
+    it anew if files were replaced.  Rows and times come from the files'
+    footers and the listing.
     """
     check_range(START, END)
     key = (checkpoint_root(spark), feed_path(tables_dir))
@@ -233,7 +234,9 @@ def _current_index(spark: SparkSession, tables_dir: str) -> str:
     else:
         path = known.path
         if rows > old_rows:
-            _refresh.refresh_time_index(spark, read_revision_feed(spark, feed_path(tables_dir)), path)
+            feed = read_revision_feed(spark, feed_path(tables_dir))
+            new = feed.where(changed > F.lit(known.changed).cast("timestamp"))
+            _refresh.index_deliveries(spark, feed, new, path)
     _INDEXES[key] = _FeedIndex(path, rows, latest)
     return path
 
@@ -269,7 +272,7 @@ def revision_lists_indexed_job(spark: SparkSession, tables_dir: str) -> DataFram
     out = jobs.revision_lists_job(
         spark, None, START, END, fresh_folder(spark, "q2-indexed"), index_path=index_path
     )
-    return jobs.read_stored(spark, out["result"], jobs.LISTS_SCHEMA)
+    return spark.read.parquet(out["result"])
 
 
 def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +280,7 @@ def frequent_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataF
     out = jobs.frequent_articles_job(
         spark, None, START, END, MIN_COUNT, fresh_folder(spark, "q3-indexed"), index_path=index_path
     )
-    return jobs.read_stored(spark, out["result"], jobs.COUNTS_SCHEMA)
+    return spark.read.parquet(out["result"])
 
 
 def top_articles_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ and drop a change whose id they hold, however late it or its replay comes.
 
 Every job runs with a checkpoint folder, so a stopped job resumes from its
 last committed micro-batch.  Sinks are exactly once: the Parquet file sink
-(its own commit log) for append-only outputs, and the keyed table of
-``revtrail.streaming.keyed`` for per-key state emitted in update mode.
+(its own commit log) for append-only outputs, and for per-key rows a table to which every
+micro-batch adds a folder of its number (``revtrail.sinks.batches``).
 
 Per-revision state is a streaming aggregation on revision_id: its last
 change by (ts, change_id) and its last create.  Because the order is taken
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revtrail.functions.timecols import as_instant, as_wall_clock, utc_day, utc_hour
+from revtrail.functions.timecols import as_instant, as_wall_clock, utc_hour
 from revtrail.operators.changes import (
     apply_changes,
     current_revisions,
@@ -35,15 +35,23 @@ from revtrail.operators.changes import (
     state_columns,
 )
 from revtrail.operators.timeindex import latest_manifest, start_index, update_index
+from revtrail.sinks.batches import (
+    append_batch,
+    buckets_of,
+    hash_bucket,
+    id_bucket,
+    read_batches,
+    read_latest,
+)
 from revtrail.sources.changes import is_valid_kind, normalise_changes, normalised_kind
 from revtrail.sources.schemas import CHANGES
-from revtrail.streaming import keyed
 
 STATE_SCHEMA = (
     "revision_id long, last_change struct<ts: timestamp_ntz, change_id: long, kind: string>, "
     "last_create struct<ts: timestamp_ntz, change_id: long, article_id: long>, "
     "create_articles array<long>"
 )
+ARTICLE_REVISIONS_SCHEMA = "article_id long, revision_id long, ts timestamp_ntz"
 CURRENT_SCHEMA = "article_id long, revision_id long, ts timestamp_ntz"
 MERGED_SCHEMA = "revision_id long, article_id long, ts timestamp_ntz"
 COUNTS_SCHEMA = "article_id long, live_revisions long"
@@ -121,54 +129,52 @@ def maintain_revision_states(
     changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
     writer = states.writeStream.outputMode("update").foreachBatch(
-        keyed.batch_writer(states_path, ["revision_id"])
+        lambda batch, batch_id: append_batch(batch, batch_id, states_path)
     )
     return _run(writer, checkpoint)
 
 
 def read_revision_states(spark: SparkSession, states_path: str) -> DataFrame:
     """The current state of every revision: revision_id, last_kind, live, article_id, ts."""
-    return state_columns(keyed.read_latest(spark, states_path, ["revision_id"], STATE_SCHEMA))
+    return state_columns(read_latest(spark, states_path, ["revision_id"], STATE_SCHEMA))
+
 
+def article_revisions(states: DataFrame) -> DataFrame:
+    """(article_id, revision_id, ts) for every article that a create of a revision named.
 
-def compact_revision_states(spark: SparkSession, states_path: str) -> None:
-    """Write the current revision states as a base so later reads skip older batches."""
-    keyed.compact(spark, states_path, ["revision_id"], STATE_SCHEMA)
+    ``ts`` is null where the revision is not live, or now belongs to another article.
+    """
+    named = state_columns(states, "create_articles").withColumn("named", F.explode("create_articles"))
+    here = F.col("live") & (F.col("article_id") == F.col("named"))
+    return named.select(F.col("named").alias("article_id"), "revision_id", F.when(here, F.col("ts")).alias("ts"))
 
 
-def _current_batch_writer(states_path: str, current_path: str, counts_path: str | None = None):
-    """foreachBatch: record the revision states, then upsert the touched articles' answers.
+def _current_batch_writer(revisions_path: str, current_path: str, counts_path: str | None = None):
+    """foreachBatch: store the batch's revisions by article, then the touched articles' answers.
 
-    The articles a batch can alter are those its revisions' creates named.
-    Their current revision (and, with ``counts_path``, their live-revision
-    count) is recomputed from the revision states (which now include the
-    batch) and written as one keyed batch; an article left without a live
-    revision gets a row with nulls, which removes it.
-    Both writes skip a batch they already committed, and the recomputation
-    gives the same rows when a batch is replayed, so a restart between the
-    two commits is safe.
+    Revisions lie in buckets by article, so only the buckets of touched articles
+    are read again.  An article left without a live revision gets a row with
+    nulls, which removes it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        keyed.write_batch(batch, batch_id, states_path, ["revision_id"])
-        touched = batch.select(F.explode("create_articles").alias("article_id")).distinct()
-        states = read_revision_states(spark, states_path)
-        current = current_revisions(states).join(touched, "article_id", "left_semi")
-        rows = touched.join(current, "article_id", "left").select(
-            "article_id", "revision_id", "ts"
+        rows = article_revisions(batch.persist()).persist()
+        by_article = hash_bucket("article_id")
+        append_batch(rows, batch_id, revisions_path, by_article)
+        stored = read_latest(
+            spark, revisions_path, ["article_id", "revision_id"], ARTICLE_REVISIONS_SCHEMA, buckets_of(rows, by_article)
         )
-        keyed.write_batch(rows, batch_id, current_path, ["article_id"])
+        latest = F.max(F.when(F.col("ts").isNotNull(), F.struct("ts", "revision_id"))).alias("latest")
+        touched = rows.select("article_id").distinct()
+        answers = stored.join(touched, "article_id", "left_semi").groupBy("article_id").agg(latest, F.count("ts").alias("live"))
+        answers = answers.persist()
+        append_batch(answers.select("article_id", "latest.revision_id", "latest.ts"), batch_id, current_path)
         if counts_path is not None:
-            counts = live_revision_counts(states).join(touched, "article_id", "left_semi")
-            keyed.write_batch(
-                touched.join(counts, "article_id", "left").select("article_id", "live_revisions"),
-                batch_id,
-                counts_path,
-                ["article_id"],
-            )
-        batch.unpersist()
+            counts = answers.select("article_id", F.nullif("live", F.lit(0)).alias("live_revisions"))
+            append_batch(counts, batch_id, counts_path)
+        for frame in (answers, rows, batch):
+            frame.unpersist()
 
     return write
 
@@ -176,33 +182,33 @@ def _current_batch_writer(states_path: str, current_path: str, counts_path: str
 def maintain_current_revisions(
     spark: SparkSession,
     landing: str,
-    states_path: str,
+    revisions_path: str,
     current_path: str,
     checkpoint: str,
     files_per_trigger=None,
     counts_path: str | None = None,
 ) -> StreamingQuery:
-    """Keep the revision states and, upserted per batch, each article's current revision.
+    """Keep each article's revisions and, upserted per batch, its current one.
 
     With ``counts_path``, each article's number of live revisions is upserted too.
     """
     changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
     states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
     writer = states.writeStream.outputMode("update").foreachBatch(
-        _current_batch_writer(states_path, current_path, counts_path)
+        _current_batch_writer(revisions_path, current_path, counts_path)
     )
     return _run(writer, checkpoint)
 
 
 def read_current_revisions(spark: SparkSession, current_path: str) -> DataFrame:
     """The upserted current revision of every article that has one."""
-    latest = keyed.read_latest(spark, current_path, ["article_id"], CURRENT_SCHEMA)
+    latest = read_latest(spark, current_path, ["article_id"], CURRENT_SCHEMA)
     return latest.where(F.col("revision_id").isNotNull())
 
 
 def read_live_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The upserted live-revision count of every article that has live revisions."""
-    latest = keyed.read_latest(spark, counts_path, ["article_id"], COUNTS_SCHEMA)
+    latest = read_latest(spark, counts_path, ["article_id"], COUNTS_SCHEMA)
     return latest.where(F.col("live_revisions").isNotNull())
 
 
@@ -218,13 +224,9 @@ def current_revision_view(spark: SparkSession, states_path: str) -> DataFrame:
 
 
 def _run_on_states(spark: SparkSession, landing: str, checkpoint: str, files_per_trigger, write) -> StreamingQuery:
-    """Hand ``write`` the aggregated states of the revisions that each micro-batch changes.
-
-    They include ``create_days``, the days of all creates of a revision so far.
-    """
+    """Hand ``write`` the aggregated states of the revisions that each micro-batch changes."""
     changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
-    create_days = F.collect_set(F.when(F.col("kind") == "create", utc_day("ts"))).alias("create_days")
-    states = changes.groupBy("revision_id").agg(*revision_state_aggregates(), create_days)
+    states = changes.groupBy("revision_id").agg(*revision_state_aggregates())
 
     def write_states(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -239,7 +241,7 @@ def maintain_time_index(
 ) -> StreamingQuery:
     """Keep a day-partitioned index of the live revisions; a micro-batch writes only the days it alters.
 
-    It also reads no more than the days on which its revisions were ever created.
+    It also reads no more than the days on which its revisions ever were.
     Each batch commits the index version after its own number, so one that is
     replayed after a stop finds its version and is skipped.
     """
@@ -251,8 +253,7 @@ def maintain_time_index(
             return
         now = F.when(F.col("live"), F.struct("ts", "article_id")).alias("now")
         states = state_columns(batch).select("revision_id", now)
-        days = batch.select(F.explode("create_days").alias("day")).distinct().collect()
-        update_index(session, index_path, states, batch_id + 1, earlier_days=[r["day"] for r in days])
+        update_index(session, index_path, states, batch_id + 1)
 
     return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
 
@@ -267,26 +268,31 @@ def maintain_merged_history(
 ) -> StreamingQuery:
     """Keep the history with the stream merged in; a micro-batch writes only the revisions it changes.
 
-    The history is the first batch of a keyed table.  A deleted revision gets a
+    The history is the first batch of the table, in buckets of revision ids, of which
+    a micro-batch reads those that it touches.  A deleted revision gets a
     row with nulls; one that no create in the stream describes has the values
     of ``history`` again once it is restored.
     """
     columns = ["revision_id", "article_id", "ts"]
-    keyed.write_batch(history.select(*columns), 0, merged_path)
+    by_id = id_bucket("revision_id")
+    if read_batches(spark, merged_path, MERGED_SCHEMA).where(F.col("batch") > 0).isEmpty():
+        append_batch(history.select(*columns), 0, merged_path, by_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         states = state_columns(batch)
         touched = states.select("revision_id")
-        before = history.join(touched, "revision_id", "left_semi")
+        stored = read_batches(batch.sparkSession, merged_path, MERGED_SCHEMA, buckets_of(touched, by_id))
+        # A stop before the first micro-batch leaves rows of the history twice.
+        before = stored.where(F.col("batch") == 0).join(touched, "revision_id", "left_semi").distinct()
         rows = touched.join(apply_changes(before, states), "revision_id", "left")
-        keyed.write_batch(rows.select(*columns), batch_id + 1, merged_path, ["revision_id"])
+        append_batch(rows.select(*columns), batch_id + 1, merged_path, by_id)
 
     return _run_on_states(spark, landing, checkpoint, files_per_trigger, write)
 
 
 def read_merged_history(spark: SparkSession, merged_path: str) -> DataFrame:
     """The history with all changes so far: (revision_id, article_id, ts)."""
-    latest = keyed.read_latest(spark, merged_path, ["revision_id"], MERGED_SCHEMA)
+    latest = read_latest(spark, merged_path, ["revision_id"], MERGED_SCHEMA)
     return latest.where(F.col("ts").isNotNull())
 
 
@@ -313,13 +319,13 @@ def count_creates_by_hour(
         .agg(F.count(F.lit(1)).alias("creates"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        keyed.batch_writer(counts_path, ["article_id", "hour"])
+        lambda batch, batch_id: append_batch(batch, batch_id, counts_path)
     )
     return _run(writer, checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return keyed.read_latest(spark, counts_path, ["article_id", "hour"], HOURLY_SCHEMA)
+    return read_latest(spark, counts_path, ["article_id", "hour"], HOURLY_SCHEMA)
 
 
 def count_creates_by_hour_watermarked(

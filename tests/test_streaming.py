@@ -44,7 +44,6 @@ def test_states_survive_a_restart_and_match_the_batch_answer(spark):
     _land(spark, landing, "a", FIRST)
     stream.maintain_revision_states(spark, files, states, ckpt)
     _land(spark, landing, "b", SECOND)
-    stream.compact_revision_states(spark, states)
     stream.maintain_revision_states(spark, files, states, ckpt)  # a restart
     stream.maintain_revision_states(spark, files, states, ckpt)  # nothing new
     got = sorted(tuple(r) for r in stream.read_revision_states(spark, states).collect())
