@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from revtrail.functions.args import check_count
 from revtrail.functions.timecols import utc_day
 from revtrail.operators.aggregates import rank_top, revision_counts
+from revtrail.operators.contributors import normalised_name
 from revtrail.operators.ranges import filter_between
 
 # HyperLogLog++ relative standard deviations: about 1 in 100 for the whole
@@ -31,6 +32,27 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
+# Size of a day's summary as a power of two: a relative standard deviation of 0.4 percent.
+SUMMARY_BITS = 16
+
+
+def daily_contributor_summaries(revs: DataFrame) -> DataFrame:
+    """(day, summary): a sketch of each day's contributors that can be merged with those of other days."""
+    named = revs.select(utc_day("ts").alias("day"), normalised_name(F.col("contributor")).alias("contributor"))
+    return named.where("contributor is not null").groupBy("day").agg(F.hll_sketch_agg("contributor", F.lit(SUMMARY_BITS)).alias("summary"))
+
+
+def contributors_in_last_days(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """(day, contributors_estimate) for every summarised day and the ``days`` - 1 calendar days before it.
+
+    Reads only the summaries.  Each is handed to the days that include it, and merged there.
+    """
+    reached = F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("until")
+    merged = summaries.select(reached, "summary").groupBy(F.col("until").alias("day")).agg(F.hll_union_agg("summary").alias("all"))
+    estimate = F.hll_sketch_estimate("all").cast("double").alias("contributors_estimate")
+    return merged.join(summaries.select("day"), "day", "left_semi").select("day", estimate)
+
+
 def approx_active_articles(revs: DataFrame, start: str, end: str) -> DataFrame:
     """One row: articles_estimate, the estimated number of distinct articles in the range."""
     return filter_between(revs, start, end).agg(

@@ -10,7 +10,7 @@ map-side partial aggregation, so a busy article does not make a large group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.timecols import epoch_micros
@@ -131,3 +131,58 @@ def live_article_sizes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.groupBy("article_id").agg(latest.alias("_v")).select(
         "article_id", "_v.revision_id", "_v.ts", "_v.byte_len"
     )
+
+
+def consolidate_history(changes: DataFrame, feed: DataFrame, cells: DataFrame, index: DataFrame) -> DataFrame:
+    """(revision_id, article_id, ts, source): each revision once, from the first source that has it.
+
+    ``changes`` are clean changes, the other three histories.  Within a source
+    the greatest ts wins, then the greatest article_id.  A revision whose last change
+    is a delete is in no source.
+    """
+    states = revision_states(changes)
+    sources = {"changes": states.where(F.col("ts").isNotNull()), "feed": feed, "cells": cells, "index": index}
+    merged = None
+    for place, (name, rows) in enumerate(sources.items()):
+        own = rows.select("revision_id", F.struct(F.lit(-place).alias("first"), "ts", "article_id", F.lit(name).alias("source")).alias("v"))
+        merged = own if merged is None else merged.unionByName(own)
+    best = merged.groupBy("revision_id").agg(F.max("v").alias("v"))
+    deleted = states.where("last_kind = 'delete'").select("revision_id")
+    return best.join(deleted, "revision_id", "left_anti").select("revision_id", "v.article_id", "v.ts", "v.source")
+
+
+def revision_lifetimes(events: DataFrame) -> DataFrame:
+    """(revision_id, article_id, created_at, deleted_at, lifetime_us) from each revision's first create and all its deletes.
+
+    The first delete after the create counts, by ts, then change_id.
+    """
+    after = F.filter("deletes", lambda d: (d["ts"] > F.col("created.ts")) | ((d["ts"] == F.col("created.ts")) & (d["change_id"] > F.col("created.change_id"))))
+    deleted_at = F.array_min(after)["ts"]
+    return events.where("created is not null").select(
+        "revision_id",
+        F.col("created.article_id").alias("article_id"),
+        F.col("created.ts").alias("created_at"),
+        deleted_at.alias("deleted_at"),
+        (epoch_micros(deleted_at) - epoch_micros("created.ts")).alias("lifetime_us"),
+    )
+
+
+def article_bursts(creates: DataFrame, gap_micros: int = 3_600_000_000) -> DataFrame:
+    """(article_id, burst_start, burst_end, creates): runs of creates at most ``gap_micros`` apart.
+
+    A run is found within each day first; then the runs of neighbouring days are
+    joined, so no task sorts all creates of an article.
+    """
+
+    def runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+        own = Window.partitionBy(*keys).orderBy("burst_start", "burst_end")
+        quiet = epoch_micros("burst_start") - epoch_micros(F.lag("burst_end").over(own)) > gap_micros
+        begins = F.coalesce(quiet, F.lit(True)).cast("int")
+        numbered = rows.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(own))
+        return numbered.groupBy(*keys, "_run").agg(
+            F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("creates").alias("creates")
+        ).drop("_run")
+
+    same_instant = creates.groupBy("article_id", "ts").agg(F.count("*").alias("creates"))
+    single = same_instant.select("article_id", F.to_date("ts").alias("day"), F.col("ts").alias("burst_start"), F.col("ts").alias("burst_end"), "creates")
+    return runs(runs(single, ["article_id", "day"]).drop("day"), ["article_id"])

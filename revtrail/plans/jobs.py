@@ -270,3 +270,51 @@ def export_result_cells_job(
             spark.read.parquet(stored_path), new, ["row_key", "family", "qualifier"]
         )
     return {"result": write_table(cells, f"{out_dir}/result")}
+
+
+def restated_monthly_counts_job(spark: SparkSession, feed_path: str, out_dir: str) -> dict:
+    """Write the monthly counts that changed after they were reported."""
+    from revtrail.operators.restatements import restated_monthly_counts
+
+    restated = restated_monthly_counts(read_revision_feed(spark, feed_path))
+    return {"result": write_table(restated, f"{out_dir}/result")}
+
+
+def contributor_summaries_job(spark: SparkSession, feed_path: str, out_dir: str) -> dict:
+    """Store one summary of contributors for each day, from which any range of days can be answered."""
+    from revtrail.operators.approx import daily_contributor_summaries
+    from revtrail.sources.feed import clean_history_with_details
+
+    summaries = daily_contributor_summaries(clean_history_with_details(read_revision_feed(spark, feed_path)))
+    return {"summaries": write_table(summaries, f"{out_dir}/summaries")}
+
+
+def consolidate_history_job(
+    spark: SparkSession, feed_path: str, changes_path: str, revision_cells_path: str, index_cells_path: str, out_dir: str
+) -> dict:
+    """Write one history from four sources, and beside it the cells that can't be decoded."""
+    from revtrail.operators.cells import cell_key_quarantine, decode_revisions, index_entry_quarantine, list_index_entries
+    from revtrail.operators.changes import consolidate_history
+    from revtrail.sources.cells import read_cells
+    from revtrail.sources.changes import clean_changes, read_changes
+
+    revision_cells, index_cells = read_cells(spark, revision_cells_path), read_cells(spark, index_cells_path)
+    history = consolidate_history(
+        clean_changes(read_changes(spark, changes_path)),
+        open_history(spark, feed_path),
+        decode_revisions(revision_cells),
+        list_index_entries(index_cells),
+    )
+    return {
+        "history": write_table(history, f"{out_dir}/history"),
+        "cell_quarantine": write_table(cell_key_quarantine(revision_cells), f"{out_dir}/cell-quarantine"),
+        "index_quarantine": write_table(index_entry_quarantine(index_cells), f"{out_dir}/index-quarantine"),
+    }
+
+
+def month_states_job(spark: SparkSession, index_path: str, out_dir: str) -> dict:
+    """Store every article's state at the start of each month, for snapshots and counts that read few days."""
+    from revtrail.operators.monthstates import month_states
+
+    states = month_states(read_time_index(spark, index_path)).repartition("month")
+    return {"states": write_table(states, f"{out_dir}/states", partition_by=["month"])}

@@ -23,8 +23,12 @@ from revtrail.operators import periods
 from revtrail.operators.chains import chain_roots
 from revtrail.operators import requests as reqops
 from revtrail.operators import timeindex as tix
+from revtrail.operators.communities import article_communities as _article_communities
+from revtrail.operators.monthstates import counts_from_months, snapshot_from_months
 from revtrail.operators.ranges import check_range
 from revtrail.operators.related import related_articles as _related_articles
+from revtrail.operators.reverts import edit_wars as _edit_wars
+from revtrail.operators.reverts import undone_revisions
 from revtrail.operators.snapshot import snapshot_as_of
 from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
 from revtrail.plans import jobs
@@ -36,6 +40,7 @@ from revtrail.sources.feed import delivery_corrections as _delivery_corrections
 from revtrail.sources.feed import read_revision_feed
 from revtrail.sources.feed import revision_quarantine as _revision_quarantine
 from revtrail.sources.requests import read_requests
+from revtrail.sources.schemas import CONTENTS
 from revtrail.sources import changes as changesrc
 from revtrail.sources.feed import clean_history_with_details, clean_history_with_parents
 from revtrail.workspace import checkpoint_root, fresh_folder
@@ -572,3 +577,64 @@ def approx_top_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_revision_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_revision_count_quantiles(history(spark, tables_dir), START, END)
+
+
+# --- texts that return, restated months, shared contributors ----------------------
+
+
+def _undone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return undone_revisions(spark.read.schema(CONTENTS).parquet(table_path(tables_dir, "revision_contents")))
+
+
+def reverted_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["article_id", "revision_id", "ts", "undone_by", "undone_at", "restored_revision_id"]
+    return _undone(spark, tables_dir).select(*columns)
+
+
+def edit_wars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _edit_wars(_undone(spark, tables_dir))
+
+
+def restated_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.restated_monthly_counts_job(spark, feed_path(tables_dir), fresh_folder(spark, "restated"))
+    return spark.read.parquet(out["result"])
+
+
+def revision_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.revision_cube(_detailed_history(spark, tables_dir))
+
+
+def article_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _article_communities(_detailed_history(spark, tables_dir), START, END)
+
+
+def approx_active_contributors_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.contributor_summaries_job(spark, feed_path(tables_dir), fresh_folder(spark, "summaries"))
+    return approx.contributors_in_last_days(spark.read.parquet(out["summaries"]), 30)
+
+
+def consolidate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("revision_changes", "revision_cells", "index_cells")
+    paths = [table_path(tables_dir, name) for name in names]
+    out = jobs.consolidate_history_job(spark, feed_path(tables_dir), *paths, fresh_folder(spark, "consolidated"))
+    return spark.read.parquet(out["history"])
+
+
+# --- answers from stored months -----------------------------------------------
+
+# A range of years and an instant that don't begin or end with a month.
+LONG_START = "2021-06-10T12:00:00Z"
+LONG_END = "2024-05-20T06:00:00Z"
+
+
+def _month_states(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    index_path = _current_index(spark, tables_dir)
+    return jobs.month_states_job(spark, index_path, fresh_folder(spark, "months"))["states"], index_path
+
+
+def revision_counts_from_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts_from_months(spark, *_month_states(spark, tables_dir), LONG_START, LONG_END)
+
+
+def snapshot_as_of_from_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_from_months(spark, *_month_states(spark, tables_dir), LONG_END)

@@ -82,3 +82,14 @@ REQUESTS = StructType(
         StructField("submitted_at", TimestampNTZType()),
     ]
 )
+
+# Fingerprints of the articles' texts after each revision.
+CONTENTS = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("article_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("contributor", StringType()),
+        StructField("sha1", StringType()),
+    ]
+)

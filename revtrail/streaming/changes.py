@@ -28,9 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from revtrail.functions.timecols import as_instant, as_wall_clock, utc_hour
 from revtrail.operators.changes import (
     apply_changes,
+    article_bursts,
     current_revisions,
     late_changes,
     live_revision_counts,
+    revision_lifetimes,
     revision_state_aggregates,
     state_columns,
 )
@@ -361,3 +363,63 @@ def count_creates_by_hour_watermarked(
     )
     writer = result.writeStream.format("parquet").outputMode("append")
     return _run(writer, checkpoint, out)
+
+
+# --- lifetimes and bursts ------------------------------------------------------
+
+LIFETIME_SCHEMA = (
+    "revision_id long, created struct<ts: timestamp_ntz, change_id: long, article_id: long>, "
+    "deletes array<struct<ts: timestamp_ntz, change_id: long>>"
+)
+
+
+def maintain_revision_lifetimes(
+    spark: SparkSession, landing: str, events_path: str, checkpoint: str, files_per_trigger=None
+) -> StreamingQuery:
+    """Keep each revision's first create and its deletes, which replays and late changes don't upset."""
+    changes = normalise_changes(read_change_stream(spark, landing, files_per_trigger))
+    created = F.min(F.when(F.col("kind") == "create", F.struct("ts", "change_id", "article_id"))).alias("created")
+    deletes = F.collect_set(F.when(F.col("kind") == "delete", F.struct("ts", "change_id"))).alias("deletes")
+    events = changes.groupBy("revision_id").agg(created, deletes)
+    writer = events.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: append_batch(batch, batch_id, events_path, id_bucket("revision_id"))
+    )
+    return _run(writer, checkpoint)
+
+
+def read_revision_lifetimes(spark: SparkSession, events_path: str) -> DataFrame:
+    """How long each created revision lasted; a deletion that hasn't come is null."""
+    return revision_lifetimes(read_latest(spark, events_path, ["revision_id"], LIFETIME_SCHEMA))
+
+
+BURSTS_SCHEMA = "article_id long, bursts array<struct<burst_start: timestamp_ntz, burst_end: timestamp_ntz, creates: long>>"
+CREATES_SCHEMA = "change_id long, article_id long, ts timestamp_ntz"
+
+
+def maintain_article_bursts(
+    spark: SparkSession, landing: str, creates_path: str, bursts_path: str, checkpoint: str, files_per_trigger=None
+) -> StreamingQuery:
+    """Keep every article's bursts of creates; a late one can extend a burst or join two.
+
+    A micro-batch stores its creates by article and works out the bursts of the articles
+    it touches anew, from the buckets that hold them.
+    """
+    creates = normalise_changes(read_change_stream(spark, landing, files_per_trigger)).where("kind = 'create'")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, by_article = batch.sparkSession, hash_bucket("article_id")
+        rows = batch.select("change_id", "article_id", "ts").distinct().persist()
+        append_batch(rows, batch_id, creates_path, by_article)
+        stored = read_batches(session, creates_path, CREATES_SCHEMA, buckets_of(rows, by_article)).drop("batch").distinct()
+        touched = stored.join(rows.select("article_id"), "article_id", "left_semi")
+        found = F.collect_list(F.struct("burst_start", "burst_end", "creates")).alias("bursts")
+        append_batch(article_bursts(touched).groupBy("article_id").agg(found), batch_id, bursts_path)
+        rows.unpersist()
+
+    return _run(creates.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_article_bursts(spark: SparkSession, bursts_path: str) -> DataFrame:
+    """(article_id, burst_start, burst_end, creates) of every burst so far."""
+    latest = read_latest(spark, bursts_path, ["article_id"], BURSTS_SCHEMA)
+    return latest.select("article_id", F.inline("bursts"))

@@ -12,6 +12,7 @@ TABLES = (
     "revision_cells",
     "index_cells",
     "revision_changes",
+    "revision_contents",
     "range_requests",
 )
 
