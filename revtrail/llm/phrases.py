@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +98,7 @@ def _numbered_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = distinct.index(BREAK)
             counts[at] = 0
             distinct[at] = b""
-        return pd.DataFrame({"lang": [lang], "words": [[w.decode() for w in distinct]], "counts": [counts], "places": [places.astype("<i4").tobytes()]})
+        return pd.DataFrame({"lang": [lang], "words": [[w.decode() for w in distinct]], "counts": [counts], "places": [zstandard.compress(places.astype("<i4").tobytes())]})
 
     def shards() -> Iterator[pd.DataFrame]:
         for lang, texts in held.items():
@@ -139,12 +140,12 @@ def _with_numbers(shards: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     @F.pandas_udf("binary")
     def renumbered(places: pd.Series, known: pd.Series, ids: pd.Series) -> pd.Series:
         def one(places: bytes, known: np.ndarray, ids: np.ndarray) -> bytes:
-            old = np.frombuffer(places, "<i4")
+            old = np.frombuffer(zstandard.decompress(places), "<i4")
             if len(ids) and max(ids) >> 32:
                 raise ValueError("more than 2^32 frequent words")
             new = np.zeros(old.max() + 1, "<u4")
             new[known] = ids
-            return new[old].tobytes()
+            return zstandard.compress(new[old].tobytes())
 
         return pd.Series(map(one, places, known, ids))
 
@@ -179,7 +180,7 @@ def count_phrases(numbered: DataFrame, longest: int, least: int) -> DataFrame:
         def counted(batches: Iterator[pd.DataFrame], length: int = length, table=table) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for lang, data in zip(batch["lang"], batch["ids"]):
-                    ids = np.frombuffer(data, "<u4")
+                    ids = np.frombuffer(zstandard.decompress(data), "<u4")
                     at = np.flatnonzero(ids[: max(len(ids) - length + 1, 0)])
                     for k in range(1, length):
                         at = at[ids[at + k] > 0]
