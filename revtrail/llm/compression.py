@@ -8,7 +8,7 @@ logistic curve fitted to other labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtrail.llm.texts import bounded_sample, sections
+from revtrail.workspace import ensure_checkpoint_dir
 
-# Labelled texts to learn from, at most about, and the characters used of each, from anywhere in it.
+# Labelled texts to learn from, at most about; each is used whole.
 SAMPLE = 3_000
-EXCERPT = 2_000
-DICTIONARY = 1 << 20
 SECTION = 4_000
 LEVEL = 9
 # Differences beyond this say no more; copies of learned text reach far beyond.
@@ -45,7 +44,11 @@ class CompressionClassifier:
         made = []
         for content in (self.good, self.bad):
             held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            held.precompute_compress(level=LEVEL)
+            # The level's own window and tables would forget the beginning of a large dictionary.
+            reach = min(27, max(18, (len(content) + SECTION).bit_length()))
+            held.precompute_compress(
+                compression_params=zstandard.ZstdCompressionParameters.from_level(LEVEL, window_log=reach, chain_log=reach, hash_log=reach)
+            )
             made.append(zstandard.ZstdCompressor(dict_data=held, write_content_size=False, write_dict_id=False))
         return made
 
@@ -61,9 +64,8 @@ class CompressionClassifier:
         differences = np.fromiter(map(self.difference, texts), float, len(texts))
         return 1 / (1 + np.exp(-np.clip(self.slope * (differences - self.middle), -30, 30)))
 
-    def calibrate(self, texts: Sequence[str], good: np.ndarray, good_share: float) -> None:
-        """Fit the curve by Newton's method; `good_share` is that of all texts, not of these."""
-        x = np.fromiter(map(self.difference, texts), float, len(texts))
+    def calibrate(self, x: np.ndarray, good: np.ndarray, good_share: float) -> None:
+        """Fit the curve to the differences `x` by Newton's method; `good_share` is that of all texts, not of these."""
         spread = x.std() or 1.0
         design = np.column_stack([np.ones(len(x)), (x - x.mean()) / spread])
         weight = np.where(good == 1, good_share / max(good.mean(), 1e-9), (1 - good_share) / max(1 - good.mean(), 1e-9))
@@ -77,30 +79,32 @@ class CompressionClassifier:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CompressionClassifier:
-    """Learn from excerpts of a bounded sample of `labels` (doc_id, quality: 1 good, 0 bad).
+    """Learn from the whole texts of a bounded sample of `labels` (doc_id, quality: 1 good, 0 bad).
 
-    Half of the sample fills the dictionaries, half fits the curve. Null labels
-    and texts are left out. Without texts of both kinds every text gets 0.5.
+    Half of the sample fills the dictionaries, half fits the curve, of which
+    the driver gets only the differences. Null labels and texts are left out.
+    Unless both halves have texts of both kinds, every text gets 0.5.
     """
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)")
-    # The same place in every run, and no text's beginning rather than its end.
-    begin = 1 + F.pmod(F.xxhash64(F.lit("begin"), "doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1)
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
     chosen = bounded_sample(labels.where("quality = 1"), "doc_id", sample // 2).union(bounded_sample(labels.where("quality = 0"), "doc_id", sample // 2))
-    texts = (
-        documents.where("text is not null")
-        .select("doc_id", F.substring("text", begin.cast("int"), F.lit(EXCERPT)).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text", "quality", F.xxhash64(F.lit("order"), "doc_id").alias("order"))
-        .toPandas()
-        .sort_values(["order", "text"])
-    )
-    half = np.arange(len(texts)) % 2 == 0
-    good, bad = ("\n".join(texts[half & (texts["quality"] == q)]["text"]).encode("utf-8", "replace")[:DICTIONARY] for q in (1, 0))
+    order = F.xxhash64(F.lit("order"), "doc_id")
+    texts = documents.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "quality", order.alias("order")).checkpoint()
+    filling = texts.where("order % 2 = 0").toPandas().sort_values(["order", "text"])
+    good, bad = ("\n".join(filling[filling["quality"] == q]["text"]).encode("utf-8", "replace") for q in (1, 0))
     model = CompressionClassifier(good or b"good text", bad or b"bad text")
-    rest = texts[~half]
-    if good and bad and rest["quality"].nunique() == 2:
-        model.calibrate(rest["text"].tolist(), rest["quality"].to_numpy(), share)
+    if good and bad:
+        shared = spark.sparkContext.broadcast(model)
+
+        def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame({"x": batch["text"].map(shared.value.difference).astype(float), "quality": batch["quality"]})
+
+        rest = texts.where("order % 2 != 0").mapInPandas(compared, "x double, quality int").toPandas().sort_values(["x", "quality"])
+        if rest["quality"].nunique() == 2:
+            model.calibrate(rest["x"].to_numpy(), rest["quality"].to_numpy(), share)
     return model
 
 
