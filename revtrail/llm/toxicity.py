@@ -1,10 +1,12 @@
 """Toxicity by a factorization machine over hashed terms.
 
-Terms are a text's words and the beginnings of its words, as hashes. The
-machine has a weight for each term and a short vector for each, whose
-products weigh every pair of terms that a text has: an insult can count for
-more beside the mention of a group. Only terms whose share of toxic texts
-stands out are learned, so a long text's many neutral words add nothing.
+Terms are a text's words, the beginnings of its words and, in scripts without
+blanks, pairs of neighbouring characters, all as hashes. The machine has a
+weight for each term and a short vector for each, whose products weigh every
+pair of terms that a text has: an insult can count for more beside the mention
+of a group. All labelled texts tell which terms stand out by their share of toxic
+texts, and give each a first weight, so rare insults count too; a long text's
+many neutral words add nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from pyspark.sql import functions as F
 
 from revtrail.llm.texts import blocks, bounded_sample, sections
 
-# Labelled texts to learn from, at most about; half of them toxic, if there are as many.
+# Labelled texts that the weights are fitted to, at most about; half of them toxic, if there are as many.
 SAMPLE = 8_000
-TERMS = 1_000
-# A term is learned from this value of the chi-squared statistic on.
+# A term is learned from this value of the chi-squared statistic on, over all labelled texts.
 STANDS_OUT = 25.0
 BEGINNINGS = (4, 5, 6)
 FACTORS = 4
 SLICE = 1 << 19
+# Terms that a task counts before it hands them on.
+HELD_TERMS = 1 << 20
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 SIEVE = 20
 
@@ -56,6 +59,11 @@ def term_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         ends = stops if not length else at + length
         places.append(at)
         hashes.append(((sums[ends] - sums[at]) * down[at] + np.uint64(length)) * np.uint64(0xBF58476D1CE4E5B9))
+    # Characters of three bytes: scripts from the Indic ones on, of which many have no blanks.
+    wide = (points >= 0xE0) & (points < 0xF0)
+    at = np.flatnonzero(wide[:-5] & wide[3:-2])
+    places.append(at)
+    hashes.append(((sums[at + 6] - sums[at]) * down[at] + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9))
     hashes = np.concatenate(hashes)
     return np.concatenate(places), hashes ^ (hashes >> np.uint64(29))
 
@@ -107,57 +115,88 @@ class FactorizationMachine:
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.margin(*self.presence(texts), len(texts)), -30, 30)))
 
-    def fit(self, has: np.ndarray, toxic: np.ndarray, toxic_share: float, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> None:
-        """Learn from a 0/1 matrix of texts by terms; `toxic_share` is that of all texts, not of the sample."""
-        has, toxic = has.astype(np.float32), toxic.astype(np.float32)
-        values = [np.zeros(1, np.float32), np.zeros(has.shape[1], np.float32), np.random.default_rng(5).normal(0, 0.05, self.factors.shape).astype(np.float32)]
+    def fit(self, rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, toxic_share: float, first_weights: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> None:
+        """Learn from the (text, term) pairs of a sample, sorted; `toxic_share` is that of all texts.
+
+        Weights are drawn towards `first_weights`, which those of terms that the sample lacks keep.
+        """
+        n, width = len(toxic), len(self.terms)
+        own = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
+        share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
+        values = [np.zeros(1), first_weights.copy(), np.random.default_rng(5).normal(0, 0.05, self.factors.shape)]
         first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+
+        def by_term(each: np.ndarray) -> np.ndarray:
+            return np.bincount(columns, each, width)
+
         for step in range(1, steps + 1):
             bias, weights, factors = values
-            sums = has @ factors
-            margin = bias + has @ weights + (sums**2 - has @ factors**2).sum(axis=1) / 2
-            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / len(toxic)
-            each = has.T @ error
-            slopes = [error.sum(keepdims=True), each + decay * weights, has.T @ (error[:, None] * sums) - factors * each[:, None] + decay * factors]
+            sums = np.stack([np.bincount(rows, factor[columns], n) for factor in factors.T], axis=1)
+            margin = bias + np.bincount(rows, (weights - (factors**2).sum(axis=1) / 2)[columns], n) + (sums**2).sum(axis=1) / 2
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / n
+            each = by_term(error[rows])
+            paired = np.stack([by_term(side[rows]) for side in (error[:, None] * sums).T], axis=1)
+            slopes = [error.sum(keepdims=True), each + decay * (weights - first_weights), paired - factors * each[:, None] + decay * factors]
             for i, slope in enumerate(slopes):
                 first[i] = 0.9 * first[i] + 0.1 * slope
                 second[i] = 0.999 * second[i] + 0.001 * slope**2
                 values[i] = values[i] - rate * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.999**step)) + 1e-8)
-        own = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-        share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
         self.bias = float(values[0][0] + np.log(share / (1 - share)) - np.log(own / (1 - own)))
-        self.weights, self.factors = values[1].astype(float), values[2].astype(float)
+        self.weights, self.factors = values[1], values[2]
+
+
+def term_counts(texts: DataFrame) -> DataFrame:
+    """term, n and bad: how many texts, and how many toxic ones, have each term."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+
+        def added() -> pd.DataFrame:
+            return pd.concat(held).groupby("term", as_index=False, sort=False).sum()
+
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy()
+            data = batch["text"].fillna("").tolist()
+            for start, stop in blocks(data, 8 * SLICE):
+                found = [(start + first + owner, hashes) for first, owner, hashes in text_terms(data[start:stop])]
+                if not found:
+                    continue
+                owner, hashes = (np.concatenate(side) for side in zip(*found))
+                order = np.lexsort((owner, hashes))
+                owner, hashes = owner[order], hashes[order]
+                new = np.ones(len(owner), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+                term, at, n = np.unique(hashes[new], return_inverse=True, return_counts=True)
+                held.append(pd.DataFrame({"term": term.view(np.int64), "n": n, "bad": np.bincount(at, toxic[owner[new]], len(term)).astype(np.int64)}))
+                if sum(map(len, held)) > HELD_TERMS:
+                    held = [added()]
+                    if len(held[0]) > HELD_TERMS // 2:
+                        yield held.pop()
+        if held:
+            yield added()
+
+    return texts.mapInPandas(counted, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
-    """Learn from the texts of a bounded sample of `labels` (doc_id, toxic: 0 or 1).
+    """Learn from `labels` (doc_id, toxic: 0 or 1) and the texts they belong to.
 
-    Null labels are left out. The driver gets at most TERMS terms, and which of
+    Terms are counted in all labelled texts; weights are fitted to a bounded
+    sample. Null labels are left out. The driver gets the terms that stand out, and which of
     them each sampled text has. Without toxic texts every text gets the same low score.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
-    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    chosen = bounded_sample(labels.where("toxic = 1"), "doc_id", sample // 2).union(bounded_sample(labels.where("toxic = 0"), "doc_id", sample // 2))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy()
-            for start, stop in blocks(batch["text"].fillna("").tolist(), 8 * SLICE):
-                found = [np.unique(np.rec.fromarrays([start + first + owner, hashes])) for first, owner, hashes in text_terms(batch["text"].iloc[start:stop].tolist())]
-                pairs = np.unique(np.concatenate(found)) if found else np.rec.fromarrays([np.empty(0, np.int64), np.empty(0, np.uint64)])
-                term, at, n = np.unique(pairs["f1"], return_inverse=True, return_counts=True)
-                yield pd.DataFrame({"term": term.view(np.int64), "n": n, "toxic": np.bincount(at, toxic[pairs["f0"]], len(term)).astype(np.int64)})
-
-    size = chosen.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
-    bad, good = float(size.get(1, 0)), float(size.get(0, 0))
-    by_term = texts.mapInPandas(counted, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad"))
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    bad, good = float(sizes.get(1, 0)), float(sizes.get(0, 0))
     total = bad + good
     miss = F.col("bad") * F.lit(good) - (F.col("n") - F.col("bad")) * F.lit(bad)
-    outstanding = (miss * miss * total / (F.lit(max(bad * good, 1.0)) * F.col("n") * (total - F.col("n") + 1))).alias("stands_out")
-    terms = by_term.select("term", outstanding).where(F.col("stands_out") >= STANDS_OUT).orderBy(F.desc("stands_out"), "term").limit(TERMS).toPandas()
+    outstanding = miss * miss * total / (F.lit(max(bad * good, 1.0)) * F.col("n") * (total - F.col("n") + 1))
+    labelled = documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    terms = term_counts(labelled).where(outstanding >= STANDS_OUT).toPandas().sort_values("term", key=lambda t: t.to_numpy().view(np.uint64))
     model = FactorizationMachine(terms["term"].to_numpy(np.int64).view(np.uint64))
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    chosen = bounded_sample(labels.where("toxic = 1"), "doc_id", sample // 2).union(bounded_sample(labels.where("toxic = 0"), "doc_id", sample // 2))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,13 +205,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
             yield pd.DataFrame({"toxic": batch["toxic"], "terms": parts[: len(batch)]})
 
     seen = texts.mapInPandas(present, "toxic int, terms array<long>").toPandas()
-    has = np.zeros((len(seen), len(model.terms)), bool)
-    for i, own in enumerate(seen["terms"]):
-        has[i, own] = True
     if len(seen):
         # Rows arrive in any order; sorted, they give the same sums in every run.
-        order = np.lexsort((seen["toxic"].to_numpy(), *np.packbits(has, axis=1).T))
-        model.fit(has[order], seen["toxic"].to_numpy()[order], share)
+        seen = sorted(zip(seen["toxic"], map(tuple, seen["terms"])))
+        columns = np.array([term for _, own in seen for term in own], np.int64)
+        rows = np.repeat(np.arange(len(seen)), [len(own) for _, own in seen])
+        odds = np.log((terms["bad"] + 0.5) / (bad + 1)) - np.log((terms["n"] - terms["bad"] + 0.5) / (good + 1))
+        # A word and its beginnings say the same thing, so each has its part of the odds.
+        model.fit(rows, columns, np.array([toxic for toxic, _ in seen], float), bad / total, odds.to_numpy(float) / (1 + len(BEGINNINGS)))
     return model
 
 
