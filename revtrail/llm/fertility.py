@@ -40,37 +40,46 @@ class Band(NamedTuple):
 
 
 # Numbers of tokens.
-ENTROPY_AT = (64, 128, 256, 512, 1024, 2048, 4096)
+ENTROPY_AT = (16, 24, 32, 48, 64, 128, 256, 512, 1024, 2048, 4096)
 # Four standard deviations below the mean of good labelled texts of about that many tokens.
-LATIN_ENTROPY = (4.87, 5.43, 5.8, 6.11, 6.3, 6.44, 6.54)
+LATIN_ENTROPY = (3.0, 3.5, 3.8, 4.25, 4.87, 5.43, 5.8, 6.11, 6.3, 6.44, 6.54)
 # By the script of most letters, with its first and last code point.
 SCRIPTS = {
     "latin": (0x41, 0x24F),
     "greek": (0x370, 0x3FF),
     "cyrillic": (0x400, 0x52F),
     "semitic": (0x590, 0x77F),
-    "indic": (0x900, 0xDFF),
+    "devanagari": (0x900, 0x97F),
+    "indic": (0x980, 0xDFF),
+    "thai": (0xE00, 0xE7F),
     "east_asian": (0x2E80, 0xD7FF),
 }
+# Between what prose reaches and what random words of the same letters do. In the scripts of "indic" and
+# "other" both fall apart into bytes, so there only the entropy tells.
 BANDS = {
-    "latin": Band(1.95, 12.0, 0.15, LATIN_ENTROPY),
-    "greek": Band(0.8, 12.0, 0.6, 5.0),
-    "cyrillic": Band(0.8, 12.0, 0.6, 5.0),
-    "semitic": Band(0.6, 12.0, 0.7, 5.0),
-    "indic": Band(0.3, 12.0, 0.9, 4.5),
-    "east_asian": Band(0.3, 8.0, 0.9, 4.5),
+    "latin": Band(1.75, 12.0, 0.15, LATIN_ENTROPY),
+    "greek": Band(1.45, 12.0, 0.1, 5.0),
+    "cyrillic": Band(1.8, 12.0, 0.1, 5.0),
+    "semitic": Band(1.5, 12.0, 0.2, 5.0),
+    "devanagari": Band(0.82, 12.0, 0.35, 4.4),
+    "indic": Band(0.3, 12.0, 0.9, 4.4),
+    "thai": Band(1.07, 12.0, 0.2, 4.5),
+    "east_asian": Band(0.68, 8.0, 0.35, 4.5),
     "other": Band(0.25, 16.0, 1.0, 4.0),
 }
-# Texts with fewer tokens are too short to be measured and pass.
-LEAST_TOKENS = 64
+# Texts with fewer tokens vary more, so their tokens may be shorter and more of them bytes.
+SHORT = 64
+SLACK = 4.0
 
 
 def script_of(text: str) -> str:
-    """The script that most letters of the text belong to, by code point."""
+    """The script that most letters of the text belong to, by code point; without letters, latin."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     counts = {name: int(np.count_nonzero((points >= first) & (points <= last))) for name, (first, last) in SCRIPTS.items()}
     best = max(counts, key=counts.get)
-    return best if 2 * counts[best] >= np.count_nonzero(points > 0x40) else "other"
+    small = points | np.uint32(0x20)
+    letters = np.count_nonzero((points >= 0x80) | ((small >= 0x61) & (small <= 0x7A)))
+    return best if 2 * counts[best] >= letters else "other"
 
 
 def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
@@ -128,18 +137,20 @@ def token_measures(text: str, encoding: tiktoken.Encoding, byte_ids: np.ndarray)
 def least_entropy(n_tokens: int, band: Band) -> float:
     """The bits that a text of so many tokens needs; short texts need fewer, as they cannot have more."""
     if isinstance(band.entropy, tuple):
-        return float(np.interp(np.log2(n_tokens), np.log2(ENTROPY_AT), band.entropy))
+        return min(float(np.interp(np.log2(n_tokens), np.log2(ENTROPY_AT), band.entropy)), 0.8 * float(np.log2(n_tokens)))
     return min(band.entropy, 0.72 * float(np.log2(n_tokens)))
 
 
 def in_band(tokens: dict, band: Band) -> bool:
-    """Whether the measures lie in the band; texts of fewer than LEAST_TOKENS always do."""
-    if tokens["n_tokens"] < LEAST_TOKENS:
-        return True
+    """Whether the measures lie in the band; a text without tokens has none."""
+    n = tokens["n_tokens"]
+    if not n:
+        return False
+    slack = SLACK * max(0.0, n**-0.5 - SHORT**-0.5)
     return bool(
-        band.shortest <= tokens["token_chars"] <= band.longest
-        and tokens["byte_share"] <= band.bytes_share
-        and tokens["entropy"] >= least_entropy(tokens["n_tokens"], band)
+        band.shortest * (1 - slack) <= tokens["token_chars"] <= band.longest
+        and tokens["byte_share"] <= band.bytes_share + slack
+        and tokens["entropy"] >= least_entropy(n, band)
     )
 
 
