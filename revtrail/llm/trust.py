@@ -3,8 +3,10 @@
 Each page that the rules allow gives its host trust, which passes on to the
 hosts it links to; each blocked page gives its host as much distrust, which
 passes on to the hosts that link to it. Both are personalised PageRanks over the same weighted edges,
-the second against their direction. A host with more distrust than trust is
-blocked. Everything is a DataFrame expression.
+the second against their direction. What a host would have if every page
+were blocked is its reach, so distrust by reach is the share of blocked pages
+among those that the host has or leads to. A host is blocked if that share is
+large and it has more distrust than trust. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ STEPS = 12
 DAMPING = 0.8
 # Steps between two writes to the checkpoint folder.
 WRITE_EVERY = 4
+# A host with less distrust by reach is not blocked: a few blocked pages among many, or bad hosts some links away.
+LEAST_SHARE = 0.15
+# Whether each score passes along the links, or against them.
+ALONG = {"trust": True, "distrust": False, "reach": False}
 
 
 class Rule(NamedTuple):
@@ -69,50 +75,52 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """host, trust, distrust: personalised PageRanks along and against the edges.
+    """host and its scores: personalised PageRanks along or against the edges.
 
-    `seeds` has a host, trust and distrust, on one scale. Hosts that neither reaches are absent.
+    `seeds` has a host and one or more of the columns in ALONG, on one scale. Hosts that none reaches are absent.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    ways = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight").union(
-        edges.select(F.lit("distrust"), "target", "source", "weight")
+    kinds = [kind for kind in ALONG if kind in seeds.columns]
+    ways = edges.select(F.lit(True).alias("along"), F.col("source").alias("host"), F.col("target").alias("to"), "weight").union(
+        edges.select(F.lit(False), "target", "source", "weight")
     )
-    total = ways.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
-    ways = ways.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    total = ways.groupBy("along", "host").agg(F.sum("weight").alias("total"))
+    ways = ways.join(total, ["along", "host"]).select("along", "host", "to", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    # One row for each direction holds all scores that pass that way.
     start = (
-        seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "score"))
-        .where("score > 0")
-        .select("kind", "host", "score")
+        seeds.select("host", F.explode(F.array(F.lit(True), F.lit(False))).alias("along"), *kinds)
+        .select("along", "host", *(F.when(F.col("along") == ALONG[kind], F.col(kind)).otherwise(0.0).alias(kind) for kind in kinds))
+        .where(" + ".join(kinds) + " > 0")
         .checkpoint()
     )
     scores = start
     for step in range(1, STEPS + 1):
-        passed = ways.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
-        kept = start.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-        scores = passed.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        passed = ways.join(scores, ["along", "host"]).select("along", F.col("to").alias("host"), *((DAMPING * F.col("share") * F.col(kind)).alias(kind) for kind in kinds))
+        kept = start.select("along", "host", *(((1 - DAMPING) * F.col(kind)).alias(kind) for kind in kinds))
+        scores = passed.union(kept).groupBy("along", "host").agg(*(F.sum(kind).alias(kind) for kind in kinds))
         if step % WRITE_EVERY == 0:
             scores = scores.checkpoint()
-    return scores.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")))
+    return scores.groupBy("host").agg(*(F.sum(kind).alias(kind) for kind in kinds))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], margin: float = 1.0) -> DataFrame:
-    """page_id, host, path, rule, verdict, trust and distrust for every row of `pages` (page_id, url, html).
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], margin: float = 1.0, least_share: float = LEAST_SHARE) -> DataFrame:
+    """page_id, host, path, rule, verdict, trust, distrust and reach for every row of `pages` (page_id, url, html).
 
     The longest rule that fits a url decides; otherwise its host is blocked if
-    its distrust exceeds `margin` times its trust. Hosts without evidence,
+    its distrust exceeds `margin` times its trust and `least_share` of its reach. Hosts without evidence,
     and urls without a host, are allowed. Null html has no links. Repeated
     rows are judged alike; other columns are not read.
     """
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(rules))
     ruled = judged.where("host != ''").groupBy("host").agg(
-        F.count_if("fit.allow").alias("trust"), F.count_if(~F.col("fit.allow")).alias("distrust")
+        F.count_if("fit.allow").alias("trust"), F.count_if(~F.col("fit.allow")).alias("distrust"), F.count("*").alias("reach")
     )
-    # One scale for both: where few pages are blocked, each must not weigh more than an allowed one.
-    total = ruled.agg(F.greatest(F.sum(F.col("trust") + F.col("distrust")), F.lit(1)).alias("total"))
-    seeds = ruled.join(F.broadcast(total)).select("host", *((F.col(kind) / F.col("total")).alias(kind) for kind in ("trust", "distrust")))
+    # One scale for all, a page: where few are blocked, each must not weigh more than an allowed one.
+    seeds = ruled.select("host", *(F.col(kind).cast("double").alias(kind) for kind in ALONG))
     scores = spread(host_edges(pages), seeds)
-    verdict = F.coalesce(F.col("fit.allow"), F.coalesce("distrust", F.lit(0.0)) <= margin * F.coalesce("trust", F.lit(0.0)))
+    blocked = (F.col("distrust") > margin * F.col("trust")) & (F.col("distrust") > least_share * F.col("reach"))
+    verdict = F.coalesce(F.col("fit.allow"), ~blocked, F.lit(True))
     return judged.join(scores, "host", "left").select(
-        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.when(verdict, "allow").otherwise("block").alias("verdict"), "trust", "distrust"
+        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.when(verdict, "allow").otherwise("block").alias("verdict"), *ALONG
     )

@@ -104,6 +104,39 @@ def test_every_blocked_page_counts(spark):
     assert {r.host + r.path for r in found.where("verdict = 'block'").collect()} == {"part.org/es/1", "part.org/2", "part.org/3", "farm.net/", "mixed.com/es/1"}
 
 
+def test_a_trace_of_distrust_blocks_no_host(spark):
+    """Made up: one of 200 pages is blocked; far.org is three links from a blocked host; farm0 to farm4 link to it and to each other."""
+    link = "<a href='http://{}/'>".format
+    rows = [("big.org/es/1", None), *((f"big.org/en/{i}", None) for i in range(199)), ("bad.org/es/1", None), ("bad.org/es/2", None)]
+    rows += [("near.org/1", link("bad.org")), *((f"near.org/{i}", None) for i in range(2, 12))]
+    rows += [("next.org/1", link("near.org")), ("far.org/1", link("next.org"))]
+    rows += [(f"farm{i}.org/", link("bad.org") + link(f"farm{(i + 1) % 5}.org")) for i in range(5)]
+    pages = spark.createDataFrame([(i, "http://" + url, html) for i, (url, html) in enumerate(rows)], "page_id long, url string, html string")
+    found = judge_urls(pages, [Rule(False, "org", "/es/")]).where("rule is null").select("host", "verdict").distinct().collect()
+    assert {r.host: r.verdict for r in found} == {
+        "big.org": "allow", "near.org": "allow", "next.org": "allow", "far.org": "allow", **{f"farm{i}.org": "block" for i in range(5)},
+    }
+
+
+@pytest.mark.parametrize("kind, forward", [("trust", True), ("distrust", False), ("reach", False)])
+def test_each_score_follows_its_direction(spark, kind, forward):
+    edges = [("a", "b", 3.0), ("a", "a", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "a", 2.0)]
+    seeds = spark.createDataFrame([("a", 1.0, 0.5, 1.5), ("c", 0.0, 1.0, 1.0)], "host string, trust double, distrust double, reach double")
+    start = {r.host: r[kind] for r in seeds.collect()}
+    ways = edges if forward else [(b, a, w) for a, b, w in edges]
+    out = Counter()
+    for a, _, w in ways:
+        out[a] += w
+    scores = start
+    for _ in range(12):
+        after = {host: 0.2 * score for host, score in start.items()}
+        for a, b, w in ways:
+            after[b] = after.get(b, 0) + 0.8 * scores.get(a, 0) * w / out[a]
+        scores = after
+    found = {r.host: r[kind] for r in spread(spark.createDataFrame(edges, "source string, target string, weight double"), seeds).collect()}
+    assert {host: score for host, score in found.items() if score} == pytest.approx({host: score for host, score in scores.items() if score})
+
+
 def test_spread_matches_plain_iteration(spark):
     edges = [("a", "b", 3.0), ("a", "a", 1.0), ("b", "c", 1.0), ("c", "a", 1.0)]
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
