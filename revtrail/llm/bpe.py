@@ -32,7 +32,9 @@ WORDS = regex.compile(WORD_PATTERN)
 # A text without other blanks can first be cut into runs of these, each with the characters after it.
 RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_BLANKS = re.compile(r"[^\S \n]")
-KEPT_RUNS = 500_000
+# What a worker keeps of the runs that it has met, with about ENTRY bytes for each besides its characters and ids.
+KEPT_BYTES = 100_000_000
+ENTRY = 150
 
 
 def byte_letters() -> list[str]:
@@ -76,6 +78,7 @@ class ForcedBoundaryEncoder:
             json.dumps(spec | {"pre_tokenizer": None, "post_processor": None, "decoder": None, "added_tokens": [], "truncation": None, "padding": None})
         )
         self._known: dict[str, bytes] = {}
+        self.kept_bytes = 0
 
     def fragments(self, words: Sequence[str]) -> list[list[str]]:
         """Each word's bytes, as letters, cut between bytes that no token holds side by side."""
@@ -103,7 +106,8 @@ class ForcedBoundaryEncoder:
         start = 0
         for run, own in zip(runs, words):
             pieces = chain.from_iterable(cut[start : start + len(own)])
-            self._known[run] = b"".join(map(ids.__getitem__, pieces))
+            known = self._known[run] = b"".join(map(ids.__getitem__, pieces))
+            self.kept_bytes += ENTRY + len(known) + (len(run) if run.isascii() else 4 * len(run))
             start += len(own)
 
     def _split(self, text: str) -> list[str]:
@@ -121,8 +125,9 @@ class ForcedBoundaryEncoder:
         """The ids of each text, in order, as little-endian 32-bit integers."""
         for start, stop in blocks(texts):
             split = [self._split(text) for text in texts[start:stop]]
-            if len(self._known) > KEPT_RUNS:
+            if self.kept_bytes > KEPT_BYTES:
                 self._known.clear()
+                self.kept_bytes = 0
             self._known.update((token, np.array([i], "<u4").tobytes()) for token, i in self._added.items())
             if unseen := list(set(chain.from_iterable(split)).difference(self._known)):
                 self._learn(unseen)

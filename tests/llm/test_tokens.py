@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from revtrail.llm import bpe
 from revtrail.llm.bpe import encode_documents, token_digests
 from revtrail.llm.packing import pack_documents, plan_sequences
 from tests.llm.rows import documents, odd_documents, prose
@@ -66,3 +67,13 @@ def test_plan_uses_exact_complements():
     plan = plan_sequences({7: 4, 3: 4, 5: 2, 4: 1, 2: 3}, 10)
     assert sum(times for _, times in plan) == 6
     assert sum(sum(held) * times for held, times in plan) == 60
+
+
+def test_long_lines_fill_no_cache(library, monkeypatch):
+    """Made up: lines without blanks, which hardly ever recur, are kept up to a number of bytes."""
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 50_000)
+    own, rows = bpe.ForcedBoundaryEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read()), random.Random(6)
+    for _ in range(100):
+        line = "".join(chr(rows.randint(0x4E00, 0x4FFF)) for _ in range(300))
+        assert next(own.encode([line])).tolist() == ids_of(library, line)
+        assert own.kept_bytes < 50_000 + 8_000
