@@ -31,6 +31,7 @@ from revtrail.operators.reverts import edit_wars as _edit_wars
 from revtrail.operators.reverts import undone_revisions
 from revtrail.operators.snapshot import snapshot_as_of
 from revtrail.operators.snapshot import snapshot_diff as _snapshot_diff
+from revtrail.operators.undorisk import learn_undo_risk, undo_risk
 from revtrail.plans import jobs
 from revtrail.plans import refresh as _refresh
 from revtrail.plans.history import open_history
@@ -595,6 +596,18 @@ def edit_wars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _edit_wars(_undone(spark, tables_dir))
 
 
+# Reverts before this instant are learned from; revisions from it on are scored.
+LEARNED_UNTIL = "2024-01-01T00:00:00Z"
+
+
+def undo_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newer revisions with their risk of being undone, for patrollers to sort by."""
+    contents = spark.read.schema(CONTENTS).parquet(table_path(tables_dir, "revision_contents"))
+    model_path = fresh_folder(spark, "undo-risk-model")
+    learn_undo_risk(contents, LEARNED_UNTIL, model_path)
+    return undo_risk(spark, contents, LEARNED_UNTIL, model_path)
+
+
 def restated_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.restated_monthly_counts_job(spark, feed_path(tables_dir), fresh_folder(spark, "restated"))
     return spark.read.parquet(out["result"])
