@@ -77,12 +77,14 @@ def write_manifest(
 
     A row without a day carries the bound, so an index without days is one
     too.  Each attempt has its own folder: one that a stop left half-written
-    shows no rows and is no obstacle to the next.
+    shows no rows and is no obstacle to the next.  Only the finished rows, one
+    for each day, meet in the task that writes them; the search for the days
+    stays spread over many.
     """
     head = spark.createDataFrame([(None, None)], "day date, gen string")
     head.unionByName(days.select("day", "gen")).withColumn(
         "ingested_before", F.lit(ingested_before).cast("string")
-    ).coalesce(1).write.json(
+    ).repartition(1).write.json(
         f"{path.rstrip('/')}/{MANIFEST}/v{version:08d}-{uuid.uuid4().hex[:8]}"
     )
 

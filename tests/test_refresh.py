@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from revtrail.operators.timeindex import (
@@ -13,6 +14,7 @@ from revtrail.operators.timeindex import (
     read_time_index,
     scan_time_index,
     write_index_days,
+    write_manifest,
 )
 from revtrail.plans.refresh import build_indexed_history, refresh_report, refresh_time_index
 from revtrail.sources.feed import clean_history, read_revision_feed
@@ -131,3 +133,14 @@ def test_report_names_the_rewritten_days(spark):
     refresh_time_index(spark, feed, index)
     after = dict(latest_manifest(spark, index)[1].where("day is not null").select("day", "gen").collect())
     assert {day.day for day in before | after if before.get(day) != after.get(day)} == set(report)
+
+
+def test_a_version_is_written_apart_from_the_search_for_its_days(spark, scratch):
+    """The days' folders are searched by several tasks, and only the found days meet in one."""
+    task = F.udf(lambda day: str(TaskContext.get().partitionId()))
+    days = spark.range(0, 8, 1, 4).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    write_manifest(spark, scratch, 3, days.withColumn("gen", task("day")), None)
+    version, rows = latest_manifest(spark, scratch)
+    found = rows.where("day is not null").collect()
+    assert version == 3 and len(found) == 8 and len({r["gen"] for r in found}) == 4
+    assert len(rows.inputFiles()) == 1
