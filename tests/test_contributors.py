@@ -66,3 +66,16 @@ def test_overlap_counts_names_active_in_both_months(spark):
     rows = [*ROWS, (7, 9, D(2024, 2, 3), "Bo", 1), (8, 9, D(2024, 4, 3), "bo", 1), (9, 9, D(2024, 4, 4), "ana", 1)]
     got = {(r.month.month, r.later_month.month): r.contributors for r in people.contributor_overlap_by_month(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(1, 2): 1, (1, 4): 1, (2, 4): 2}
+
+
+def test_cube_adds_up_each_kind_of_subtotal_on_its_own(spark):
+    cube = people.revision_cube(spark.createDataFrame(ROWS, SCHEMA))
+    rows = [tuple(r) for r in cube.collect()]
+    kinds = {flags: sorted((r[3:] for r in rows if r[:3] == flags), key=str) for flags in {r[:3] for r in rows}}
+    assert len(kinds) == 8 and all(sum(r[-1] for r in own) == len(ROWS) for own in kinds.values())
+    assert kinds[False, False, False] == [(None, None, None, 6)]
+    assert kinds[False, True, False] == [(None, "ana", None, 3), (None, "tidyrobot-7", None, 1), (None, None, None, 2)]
+    assert kinds[True, False, True] == [(7, None, dt.date(2024, m, 1), n) for m, n in ((1, 1), (2, 2), (4, 1))] + [(8, None, dt.date(2024, m, 1), 1) for m in (2, 4)]
+    assert people.revision_cube(spark.createDataFrame([], SCHEMA)).isEmpty()
+    # One step that expands every row to all eight kinds would hold all their groups in each task.
+    assert "Expand" not in cube._jdf.queryExecution().toString()
