@@ -11,7 +11,7 @@ many neutral words add nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,9 @@ FACTORS = 4
 SLICE = 1 << 19
 # Terms that a task counts before it hands them on.
 HELD_TERMS = 1 << 20
+# Slots for each label, and slots at most, that tell the texts their labels; a slot has four bits.
+SLOTS_PER_LABEL = 64
+MOST_SLOTS = 1 << 26
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 SIEVE = 20
 
@@ -145,37 +148,79 @@ class FactorizationMachine:
         self.weights, self.factors = values[1], values[2]
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """term, n and bad: how many texts, and how many toxic ones, have each term."""
+def told_labels(documents: DataFrame, labels: DataFrame, n_labels: int) -> tuple[DataFrame, Callable[[pd.DataFrame], pd.DataFrame], DataFrame]:
+    """Bring the labels to the texts: (text, slot) of all documents, what labels a batch of them, and the others.
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-
-        def added() -> pd.DataFrame:
-            return pd.concat(held).groupby("term", as_index=False, sort=False).sum()
-
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy()
-            data = batch["text"].fillna("").tolist()
-            for start, stop in blocks(data, 8 * SLICE):
-                found = [(start + first + owner, hashes) for first, owner, hashes in text_terms(data[start:stop])]
-                if not found:
-                    continue
-                owner, hashes = (np.concatenate(side) for side in zip(*found))
-                order = np.lexsort((owner, hashes))
-                owner, hashes = owner[order], hashes[order]
-                new = np.ones(len(owner), bool)
-                new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-                term, at, n = np.unique(hashes[new], return_inverse=True, return_counts=True)
-                held.append(pd.DataFrame({"term": term.view(np.int64), "n": n, "bad": np.bincount(at, toxic[owner[new]], len(term)).astype(np.int64)}))
-                if sum(map(len, held)) > HELD_TERMS:
-                    held = [added()]
-                    if len(held[0]) > HELD_TERMS // 2:
-                        yield held.pop()
-        if held:
-            yield added()
-
-    return texts.mapInPandas(counted, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    A hash of its id gives each document a slot. Where all documents of a slot have the same
+    single label, or none, the slot tells it, and their texts stay where they are read. Only texts of
+    the other slots are joined with the labels by id. The slots are of bounded size. A batch keeps the
+    documents whose label is told, and like the others they have text and toxic, once for each label.
+    """
+    slots = min(MOST_SLOTS, 1 << max(10, (SLOTS_PER_LABEL * n_labels).bit_length()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")
+    documents = documents.where("doc_id is not null")
+    # Bits of a slot: 1 a document without label, 2 a clean one, 4 a toxic one; 2 and 4 one with several labels.
+    kinds = labels.groupBy("doc_id").agg(F.when(F.count("*") > 1, 6).otherwise(2 + 2 * F.max("toxic")).cast("long").alias("kind"))
+    found = documents.select("doc_id").join(kinds, "doc_id", "left").select(slot, F.coalesce("kind", F.lit(1).cast("long")).alias("kind"))
+    words = found.groupBy(F.shiftright("slot", 4).alias("word")).agg(F.expr("bit_or(shiftleft(kind, cast(4 * (slot % 16) as int)))").alias("bits"))
+    words = words.where(F.col("bits").bitwiseAND(F.lit(0x6666666666666666)) != 0).toPandas()
+    table = np.zeros(slots // 16, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def kinds_of(slot: pd.Series) -> np.ndarray:
+        places = slot.to_numpy(np.int64)
+        return shared.value[places >> 4] >> 4 * (places & 15) & 7
+
+    def labelled(batch: pd.DataFrame) -> pd.DataFrame:
+        kind = kinds_of(batch["slot"])
+        told = (kind == 2) | (kind == 4)
+        return pd.DataFrame({"text": batch["text"][told], "toxic": (kind[told] == 4).astype(np.int32)})
+
+    @F.pandas_udf("boolean")
+    def mixed(slot: pd.Series) -> pd.Series:
+        return pd.Series(~np.isin(kinds_of(slot), (0, 1, 2, 4)))
+
+    others = documents.select("doc_id", "text", slot).where(mixed("slot")).select("doc_id", "text")
+    return documents.select("text", slot), labelled, others.join(labels, "doc_id").select("text", "toxic")
+
+
+def count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """term, n and bad of batches of text and toxic; a term may come more than once."""
+    held: list[pd.DataFrame] = []
+
+    def added() -> pd.DataFrame:
+        return pd.concat(held).groupby("term", as_index=False, sort=False).sum()
+
+    for batch in batches:
+        toxic = batch["toxic"].to_numpy()
+        data = batch["text"].fillna("").tolist()
+        for start, stop in blocks(data, 8 * SLICE):
+            found = [(start + first + owner, hashes) for first, owner, hashes in text_terms(data[start:stop])]
+            if not found:
+                continue
+            owner, hashes = (np.concatenate(side) for side in zip(*found))
+            order = np.lexsort((owner, hashes))
+            owner, hashes = owner[order], hashes[order]
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+            term, at, n = np.unique(hashes[new], return_inverse=True, return_counts=True)
+            held.append(pd.DataFrame({"term": term.view(np.int64), "n": n, "bad": np.bincount(at, toxic[owner[new]], len(term)).astype(np.int64)}))
+            if sum(map(len, held)) > HELD_TERMS:
+                held = [added()]
+                if len(held[0]) > HELD_TERMS // 2:
+                    yield held.pop()
+    if held:
+        yield added()
+
+
+def term_counts(documents: DataFrame, labels: DataFrame, n_labels: int) -> DataFrame:
+    """term, n and bad: how many labelled texts, and how many toxic ones, have each term."""
+    texts, labelled, others = told_labels(documents, labels, n_labels)
+    columns = "term long, n long, bad long"
+    # Labelled and counted in one step, so that a task needs one Python worker.
+    counts = texts.mapInPandas(lambda batches: count_terms(map(labelled, batches)), columns).union(others.mapInPandas(count_terms, columns))
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
@@ -191,8 +236,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     total = bad + good
     miss = F.col("bad") * F.lit(good) - (F.col("n") - F.col("bad")) * F.lit(bad)
     outstanding = miss * miss * total / (F.lit(max(bad * good, 1.0)) * F.col("n") * (total - F.col("n") + 1))
-    labelled = documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
-    terms = term_counts(labelled).where(outstanding >= STANDS_OUT).toPandas().sort_values("term", key=lambda t: t.to_numpy().view(np.uint64))
+    terms = term_counts(documents, labels, int(total)).where(outstanding >= STANDS_OUT).toPandas().sort_values("term", key=lambda t: t.to_numpy().view(np.uint64))
     model = FactorizationMachine(terms["term"].to_numpy(np.int64).view(np.uint64))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     chosen = bounded_sample(labels.where("toxic = 1"), "doc_id", sample // 2).union(bounded_sample(labels.where("toxic = 0"), "doc_id", sample // 2))

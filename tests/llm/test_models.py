@@ -1,5 +1,8 @@
 """Learned operators: accuracy on texts held back, and odd rows."""
 
+import pytest
+
+from revtrail.llm import toxicity
 from revtrail.llm.compression import learn_quality, quality_of
 from revtrail.llm.language import language_of, learn_languages
 from revtrail.llm.toxicity import learn_toxicity, toxicity_of
@@ -47,6 +50,22 @@ def test_toxicity_learns_pairs(spark):
     assert table.select(empty("text").alias("p")).where("p >= 0.5").count() == 0
 
 
+@pytest.mark.parametrize("most_slots", [1 << 26, 1 << 10])
+def test_texts_get_their_labels_in_place(spark, monkeypatch, most_slots):
+    """Few texts are joined by id; with few slots more are, and the rows stay those of the join."""
+    monkeypatch.setattr(toxicity, "MOST_SLOTS", most_slots)
+    rows = [(i, f"text {i}") for i in range(2000)] + [(7, "again"), (None, "no id"), (8, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = [(i, int(i % 9 == 0)) for i in range(0, 2400, 2)] + [(10, 1), (12, 0)]
+    marks = spark.createDataFrame(marks, "doc_id long, toxic int")
+    texts, labelled, others = toxicity.told_labels(table, marks, marks.count())
+    told = texts.mapInPandas(lambda batches: map(labelled, batches), "text string, toxic int")
+    whole = table.join(marks, "doc_id").select("text", "toxic")
+    assert sorted(map(str, told.union(others).collect())) == sorted(map(str, whole.collect()))
+    if most_slots > 1 << 10:
+        assert others.count() <= 0.1 * whole.count()
+
+
 def test_quality_by_compression(spark):
     """Made up: bad texts are words with signs behind them."""
     texts = [prose(i, 120) if i % 3 else prose(i, 120).replace(" ", "### ") for i in range(300)]
