@@ -46,9 +46,9 @@ class CompressionClassifier:
             held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             # The level's own window and tables would forget the beginning of a large dictionary.
             reach = min(27, max(18, (len(content) + SECTION).bit_length()))
-            held.precompute_compress(
-                compression_params=zstandard.ZstdCompressionParameters.from_level(LEVEL, window_log=reach, chain_log=reach, hash_log=reach)
-            )
+            # With its size, a small dictionary is searched for shorter matches.
+            settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, dict_size=len(content), window_log=reach, chain_log=reach, hash_log=reach)
+            held.precompute_compress(compression_params=settings)
             made.append(zstandard.ZstdCompressor(dict_data=held, write_content_size=False, write_dict_id=False))
         return made
 
